@@ -9,19 +9,19 @@ SCORE_DECIMALS = 12
 COSINE_DECIMALS = 9
 
 
-def in_last_places(column: str, decimals: int) -> Column:
+def in_last_places(value: Column, decimals: int) -> Column:
     """A value rounded half up, as a whole number of units of its last decimal.
 
     It orders like ``round`` and avoids the per-row decimal conversion that ``round`` makes.
     """
-    return F.floor(F.col(column) * 10.0**decimals + 0.5)
+    return F.floor(value * 10.0**decimals + 0.5)
 
 
 def falling(column: str, decimals: int = SCORE_DECIMALS) -> Column:
     """Sort order by descending rounded value."""
-    return in_last_places(column, decimals).desc()
+    return in_last_places(F.col(column), decimals).desc()
 
 
 def reaches(column: str, threshold: float, decimals: int = SCORE_DECIMALS) -> Column:
     """Whether the rounded value is at least ``threshold``."""
-    return in_last_places(column, decimals) >= math.floor(threshold * 10.0**decimals + 0.5)
+    return in_last_places(F.col(column), decimals) >= math.floor(threshold * 10.0**decimals + 0.5)

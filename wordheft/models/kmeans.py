@@ -6,18 +6,17 @@ sums the members' vectors per word and sends the sums back to the documents.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordheft.functions.rounding import COSINE_DECIMALS, in_last_places
 from wordheft.operators.joins import balanced_join, join_by_size
 from wordheft.operators.links import Links
 from wordheft.operators.ordering import top_k
 from wordheft.sources.scratch import snapshot
 
-# A document only moves for a gain that rounding cannot explain.
-_MIN_GAIN = 1e-10
-
 
 @dataclass(frozen=True)
 class SphericalKMeans:
@@ -46,14 +45,16 @@ class SphericalKMeans:
         members = self._deal(docs.select(*by, "doc_id", "twins"), by)
         word = [*by, "term"]
         with Links(edges, ["doc_id"], word) as up, Links(edges, word, ["doc_id"]) as down:
-            for step in range(1, self.max_steps + 1):
-                is_free = step <= self.free_steps
-                judged = self._judge(members, up, down, by, leave_out=is_free)
-                if not is_free and self._restless_share(judged) <= self.tolerance:
-                    return judged.select(*members.columns, "cosine")
-                members = judged.withColumn("cluster_no", F.col("next_no")).select(*members.columns)
-                if self.tolerance is None and step >= self.free_steps:
-                    return members
+            iteration = _Iteration(self.k, by, up, down)
+            for step in range(self.free_steps):
+                members = iteration.move(iteration.measure(members, step), iteration.best_without)
+            if self.tolerance is None:
+                return members
+            for step in range(self.free_steps, self.max_steps):
+                measured = iteration.measure(members, step)
+                if iteration.restless_share(measured) <= self.tolerance:
+                    return measured.select(*members.columns, iteration.own_cosine.alias("cosine"))
+                members = iteration.move(measured, iteration.best)
         raise RuntimeError(f"k-means did not settle within {self.max_steps} iterations")
 
     def _deal(self, docs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -64,57 +65,86 @@ class SphericalKMeans:
         dealt = join_by_size(docs, founders, ["doc_id"], "left")
         return dealt.withColumn("cluster_no", cluster_no).drop("rank_no")
 
-    def _judge(
-        self, members: DataFrame, up: Links, down: Links, by: Sequence[str], leave_out: bool
-    ) -> DataFrame:
-        """Add the ``cosine`` to the own centre, the ``best_no`` and the cluster to go to next."""
-        own = F.col("cluster_no")
-        columns = [f"cluster_{no}" for no in range(self.k)]
-        shares = {
-            name: F.when(own == no, F.col("weight") * F.col("twins")).otherwise(0.0)
-            for no, name in enumerate(columns)
-        }
-        centres = up.send(members.drop(*by), **shares)
-        dots = down.multiply(centres, columns).select("doc_id", F.array(*columns).alias("dots"))
-        measured = snapshot(dots.join(members.hint("shuffle_hash"), "doc_id")).frame
 
-        def cosine(centre: Column, without_self: bool) -> Column:
-            dot = F.col("dots")[centre["cluster_no"]]
-            share = F.when(F.lit(without_self) & (centre["cluster_no"] == own), F.col("twins"))
-            share = F.coalesce(share, F.lit(0))
-            squared_norm = centre["squared_norm"] - share * (2 * dot - share)
-            # A centre with any member at all has at least length 1.
-            return (dot - share) / F.sqrt(F.greatest(squared_norm, F.lit(1.0)))
-
-        def offer(centre: Column) -> Column:
-            loyalty = F.when(centre["cluster_no"] == own, _MIN_GAIN).otherwise(0.0)
-            return F.struct(cosine(centre, leave_out) + loyalty, centre["cluster_no"].alias("no"))
-
-        home = F.filter("centres", lambda centre: centre["cluster_no"] == own)[0]
-        best_no = F.array_max(F.transform("centres", offer))["no"]
-        # The member closest to a centre always stays, so that no cluster runs empty.
-        next_no = F.when(home["keeper"] == F.col("doc_id"), own).otherwise(F.col("best_no"))
-        return (
-            self._with_centres(measured, by)
-            .withColumns({"cosine": cosine(home, False), "best_no": best_no})
-            .withColumn("next_no", next_no)
+class _Iteration:
+    """The steps of one iteration, with their expressions built only once."""
+
+    def __init__(self, k: int, by: Sequence[str], up: Links, down: Links):
+        self._clusters, self._by, self._up, self._down = range(k), by, up, down
+
+    def measure(self, members: DataFrame, step: int) -> DataFrame:
+        """Add every centre's ``dot`` product with the document, ``squared_norm`` and ``keeper``."""
+        centres = self._up.send(members.drop(*self._by), **self._contributions)
+        dots = self._down.multiply(centres, list(self._contributions))
+        measured = snapshot(dots.join(members.hint("shuffle_hash"), "doc_id")).frame
+        measured = measured.withColumn("lot", F.xxhash64("doc_id", F.lit(step)))
+        totals = measured.groupBy(*self._by).agg(self._totals)
+        if self._by:
+            return balanced_join(measured, totals, self._by)
+        return measured.withColumn("centres", totals.scalar())
+
+    def move(self, measured: DataFrame, choice: Column) -> DataFrame:
+        """Reassign all documents but each cluster's keeper, drawn by lot, so none runs empty."""
+        own = F.col("cluster_no")
+        is_keeper = F.col("centres")[own]["keeper"] == F.col("lot")
+        cluster_no = F.when(is_keeper, own).otherwise(choice).alias("cluster_no")
+        return snapshot(measured.select(*self._by, "doc_id", "twins", cluster_no)).frame
+
+    def restless_share(self, measured: DataFrame) -> float:
+        """The share of documents that are closer to another centre than to their own."""
+        restless = F.when(self.best != F.col("cluster_no"), F.col("twins"))
+        return measured.select(F.sum(restless) / F.sum("twins")).first()[0] or 0.0
+
+    @cached_property
+    def best(self) -> Column:
+        """The cluster with the closest centre."""
+        return self._closest([self._cosine(no, F.lit(0)) for no in self._clusters])
+
+    @cached_property
+    def best_without(self) -> Column:
+        """The cluster with the closest centre, once the document has left its own."""
+        return self._closest([self._cosine(no, self._twins_in(no)) for no in self._clusters])
+
+    @cached_property
+    def own_cosine(self) -> Column:
+        """The cosine between the document and its cluster's centre."""
+        return F.array(*(self._cosine(no, F.lit(0)) for no in self._clusters))[F.col("cluster_no")]
+
+    @cached_property
+    def _contributions(self) -> dict[str, Column]:
+        return {f"dot_{no}": F.col("weight") * self._twins_in(no) for no in self._clusters}
+
+    @cached_property
+    def _totals(self) -> Column:
+        # A centre's dot products with its members add up to its squared length.
+        centres = (
+            F.struct(
+                F.sum(F.col(f"dot_{no}") * self._twins_in(no)).alias("squared_norm"),
+                F.min(F.when(F.col("cluster_no") == no, F.col("lot"))).alias("keeper"),
+            )
+            for no in self._clusters
         )
+        return F.array(*centres).alias("centres")
 
     @staticmethod
-    def _with_centres(measured: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add ``centres``: the length and the closest member of each cluster of the group."""
-        own_dot = F.col("dots")[F.col("cluster_no")]
-        clusters = measured.groupBy(*by, "cluster_no").agg(
-            F.sum(own_dot * F.col("twins")).alias("squared_norm"),
-            F.max(F.struct(F.round(own_dot, 9), "doc_id"))["doc_id"].alias("keeper"),
-        )
-        centres = F.collect_list(F.struct("cluster_no", "squared_norm", "keeper"))
-        per_group = clusters.groupBy(*by).agg(centres.alias("centres"))
-        if by:
-            return balanced_join(measured, per_group, by)
-        return measured.withColumn("centres", per_group.scalar())
+    def _twins_in(no: int) -> Column:
+        return F.when(F.col("cluster_no") == no, F.col("twins")).otherwise(0)
 
     @staticmethod
-    def _restless_share(judged: DataFrame) -> float:
-        restless = F.when(F.col("next_no") != F.col("cluster_no"), F.col("twins"))
-        return judged.select(F.sum(restless) / F.sum("twins")).first()[0] or 0.0
+    def _cosine(no: int, taken_out: Column) -> Column:
+        dot = F.col(f"dot_{no}")
+        squared_norm = F.col("centres")[no]["squared_norm"] - taken_out * (2 * dot - taken_out)
+        # A centre with any member at all has at least length 1.
+        return (dot - taken_out) / F.sqrt(F.greatest(squared_norm, F.lit(1.0)))
+
+    @staticmethod
+    def _closest(cosines: list[Column]) -> Column:
+        offers = (
+            F.struct(
+                in_last_places(cosine, COSINE_DECIMALS).alias("cosine"),
+                (F.col("cluster_no") == no).alias("is_own"),
+                F.lit(no).alias("cluster_no"),
+            )
+            for no, cosine in enumerate(cosines)
+        )
+        return F.array_max(F.array(*offers))["cluster_no"]

@@ -23,6 +23,7 @@ def balanced_join(
     on: Sequence[str],
     how: str = "inner",
     load: str | None = None,
+    load_is_guess: bool = False,
 ) -> DataFrame:
     """Join the large side ``rows`` with ``table``. Null keys match, as they do in a grouping.
 
@@ -32,15 +33,24 @@ def balanced_join(
     * Otherwise, if its column ``load`` tells how many rows each key has, the busiest keys that
       fit are broadcast and only the rows of the long tail are shuffled.
     * Otherwise the keys are counted, and each hot one is salted over as many tasks as it needs.
+      With ``load_is_guess``, so are those of the long tail.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     table = snapshot(table)
     if _fits_broadcast(table):
         return _join(rows, F.broadcast(table.frame), on, how)
-    if load is not None:
-        return _join_head_and_tail(rows, table.frame, on, how, load)
-    return _join_salted(rows, table.frame, on, how)
+    if load is None:
+        return _join_salted(rows, table.frame, on, how)
+
+    in_head = _busiest_that_fit(table.frame, load)
+    head, tail = table.frame.where(in_head), table.frame.where(~in_head)
+    tail_rows = _join(rows, F.broadcast(head.select(*on)), on, "left_anti")
+    joined_tail = (_join_salted if load_is_guess else _join)(tail_rows, tail, on, how)
+    if how == "left_anti":
+        return joined_tail
+    joined_head = _join(rows, F.broadcast(head), on, "inner" if how == "left" else how)
+    return joined_head.unionByName(joined_tail)
 
 
 def join_by_size(
@@ -61,19 +71,6 @@ def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> Dat
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _join_head_and_tail(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, load: str
-) -> DataFrame:
-    in_head = _busiest_that_fit(table, load)
-    head = table.where(in_head)
-    tail_rows = _join(rows, F.broadcast(head.select(*on)), on, "left_anti")
-    joined_tail = _join(tail_rows, table.where(~in_head), on, how)
-    if how == "left_anti":
-        return joined_tail
-    joined_head = _join(rows, F.broadcast(head), on, "inner" if how == "left" else how)
-    return joined_head.unionByName(joined_tail)
-
-
 def _join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     hot = _hot_keys(rows, table, on)
     if hot.rows == 0:

@@ -49,10 +49,14 @@ def word_dictionary(docs: DataFrame, profile: Profile = PLAIN) -> DataFrame:
 
 
 def in_both_scopes(rows: DataFrame) -> DataFrame:
-    """Every row twice: in ``scope`` "corpus" as it is, and in "all" with an empty ``corpus``."""
-    scoped = rows.withColumn("scope", F.explode(F.array(F.lit("corpus"), F.lit("all"))))
+    """Every row twice: in ``scope`` "corpus" as it is, and in "all" with an empty ``corpus``.
+
+    One more row of nulls keeps the scope "all" in a report on an empty table.
+    """
+    scoped = rows.withColumn("scope", F.explode(F.lit(["corpus", "all"])))
     corpus = F.when(F.col("scope") == "corpus", F.col("corpus")).otherwise("")
-    return scoped.withColumn("corpus", corpus)
+    blank = rows.sparkSession.sql("SELECT 'all' AS scope, '' AS corpus")
+    return scoped.withColumn("corpus", corpus).unionByName(blank, allowMissingColumns=True)
 
 
 def summarize_corpora(docs: DataFrame, profile: Profile = PLAIN) -> DataFrame:
@@ -83,7 +87,7 @@ def summarize_corpora(docs: DataFrame, profile: Profile = PLAIN) -> DataFrame:
         .groupBy(*scope, "word")
         .agg((F.sum("word_count") == 1).alias("is_single"))
         .groupBy(*scope)
-        .agg(F.count("*").alias("vocabulary"), F.count_if("is_single").alias("single_words"))
+        .agg(F.count("word").alias("vocabulary"), F.count_if("is_single").alias("single_words"))
     )
     return lengths.join(vocabulary, scope, "left").fillna(0)
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wordheft.functions.dates import utc_date, utc_week_start
 from wordheft.functions.profiles import PLAIN, Profile
-from wordheft.operators.counting import count_documents, count_words, doc_frequencies
+from wordheft.operators.counting import count_words, distinct_words, doc_frequencies
 from wordheft.operators.joins import balanced_join
 from wordheft.operators.ordering import with_running_totals
 from wordheft.operators.statistics import word_totals
+from wordheft.settings import rows_per_task
 from wordheft.sources.scratch import snapshot
 
 
@@ -60,21 +61,44 @@ def score_weeks(docs: DataFrame, history_weeks: int = 4, profile: Profile = PLAI
     return balanced_join(words, weeks, ["week_start"]).withColumn("score", score)
 
 
-def score_on_arrival(docs: DataFrame, by: Sequence[str] = (), profile: Profile = PLAIN):
+def score_on_arrival(
+    docs: DataFrame, by: Sequence[str] = (), profile: Profile = PLAIN
+) -> DataFrame:
     """Score each document against those of its corpus that are no younger than itself.
 
-    Documents of one instant are counted together before the running totals are taken, so that
-    neither a common word nor a bulk load with one timestamp lands in a single task.
+    Time is cut into periods of a bounded number of documents. A word's holders are counted by a
+    window within each period and added to those of all earlier ones, so the rows of a common
+    word never meet in one task.
     """
-    moment = [*by, "modified_at"]
-    counts = snapshot(count_words(docs, profile)).frame
+    dated = balanced_join(docs, _instants(docs, by), [*by, "modified_at"], load="arrived")
+    in_period = [*by, "word", "period"]
+    is_bulk = F.col("is_bulk")
 
-    def so_far(arrivals: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-        arrivals = arrivals.withColumnRenamed(name, "arrived")
-        return with_running_totals(arrivals, group, ["modified_at"], **{name: F.col("arrived")})
+    holders = doc_frequencies(distinct_words(dated, profile), [*by, "period", "is_bulk"])
+    so_far = F.sum("doc_freq").over(Window.partitionBy(*by, "word").orderBy("period"))
+    settled = (so_far - F.when(is_bulk, 0).otherwise(F.col("doc_freq"))).alias("settled")
+    offsets = holders.select(*in_period, settled, F.col("doc_freq").alias("holders"))
 
-    holders = so_far(doc_frequencies(counts, moment), [*by, "word"], "doc_freq")
-    sizes = so_far(count_documents(docs, moment), by, "num_docs")
-    known = balanced_join(counts, holders, [*moment, "word"], load="arrived").drop("arrived")
-    known = balanced_join(known, sizes, moment, load="arrived").drop("arrived")
-    return known.withColumn("score", profile.tf() * profile.icf())
+    # The documents of a bulk load all see its whole period, and need not meet in the window.
+    peers = Window.partitionBy(*in_period, F.when(is_bulk, F.col("doc_id"))).orderBy("modified_at")
+    counts = count_words(dated, profile).withColumn("running", F.count_if(~is_bulk).over(peers))
+    return (
+        balanced_join(counts, offsets.where("settled > 0"), in_period, "left", load="holders")
+        .withColumn("doc_freq", F.coalesce("settled", F.lit(0)) + F.col("running"))
+        .withColumn("score", profile.tf() * profile.icf())
+        .drop("arrived", "is_bulk", "period", "running", "settled", "holders")
+    )
+
+
+def _instants(docs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each corpus's distinct times, with ``num_docs`` up to then and their ``period``.
+
+    An instant with more documents than fit a period is a *bulk load* and a period of its own.
+    """
+    period_size = rows_per_task(docs.sparkSession)
+    arrivals = docs.groupBy(*by, "modified_at").agg(F.count("*").alias("arrived"))
+    instants = with_running_totals(arrivals, by, ["modified_at"], num_docs=F.col("arrived"))
+    is_bulk = F.col("arrived") > period_size
+    # A bulk load crosses a period's start, so it precedes the other instants that end there.
+    period = F.floor((F.col("num_docs") - 1) / period_size) * 2 + F.when(is_bulk, 0).otherwise(1)
+    return instants.withColumns({"is_bulk": is_bulk, "period": period})

@@ -52,7 +52,7 @@ def group_twins(vectors: DataFrame) -> Snapshot:
     One row per ``doc_id``, with the lowest id of its group as ``vector_id``, the group's size as
     ``twins``, and the dot product between any two of its members as ``twin_cosine``.
     """
-    weight = in_last_places("weight", SCORE_DECIMALS)
+    weight = in_last_places(F.col("weight"), SCORE_DECIMALS)
     halves = {name: F.bit_xor(F.xxhash64(F.lit(name), "term", weight)) for name in ("hi", "lo")}
     prints = snapshot(
         vectors.groupBy("doc_id").agg(

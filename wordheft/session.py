@@ -3,11 +3,12 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
     # Remove a checkpoint's files once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An iteration generates more classes than the default cache of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

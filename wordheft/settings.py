@@ -1,6 +1,6 @@
 """Tuning knobs, read from the Spark session so that ``--conf`` can set them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -25,13 +25,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a setting for the length of a block, unless the session has made its own choice."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for the length of a block, except those that the session has chosen itself."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in open_keys:
+            spark.conf.unset(key)

@@ -42,6 +42,15 @@ class Location:
         """Create an empty file; fails if there already is one."""
         self._files.create(self._path, False).close()
 
+    def claim_for_output(self) -> None:
+        """Mark a new or empty folder as an output, by a hidden file next to it."""
+        claim = self._path.getParent().suffix(f"/.{self._path.getName()}.wordheft")
+        if self._files.exists(claim):
+            return
+        if self._files.exists(self._path) and self.count_entries():
+            raise FileExistsError(f"{self.qualified()} holds data that wordheft did not write")
+        self._files.create(claim).close()
+
 
 class OwnFolder(Location):
     """A folder that this process has just created, and may therefore remove again."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wordheft.sources.filesystem import literal_glob
+from wordheft.sources.filesystem import Location, literal_glob
 
 # The columns that jobs read from each table of a data folder.
 SCHEMAS = {
@@ -73,8 +73,7 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     into few files and splits large ones over many tasks.
     """
     packed = table.hint("rebalance", *partition_by) if partition_by else table
-    writer = packed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replace_output(packed, path, "parquet", partition_by)
     stored = table.sparkSession.read.schema(table.schema).parquet(literal_glob(path))
     return restore_empty_names(stored, partition_by).select(*table.columns)
 
@@ -82,12 +81,24 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def write_report(findings: DataFrame, path: str, what: str) -> int:
     """Replace the table at ``path`` with rows that need attention; log and return their number."""
     seen = Observation()
-    findings.observe(seen, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    replace_output(findings.observe(seen, F.count("*").alias("rows")), path, "parquet")
     if rows := seen.get["rows"]:
         _log.warning("%d %s; see %s", rows, what, path)
     return rows
 
 
+def replace_output(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options
+) -> None:
+    """Write to a new folder, or over what this library wrote there before, finished or not.
+
+    A folder that holds anything else is refused with ``FileExistsError``.
+    """
+    Location(rows.sparkSession, path).claim_for_output()
+    writer = rows.write.format(file_format).partitionBy(*partition_by).options(**options)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+
+
 def restore_empty_names(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Spark reads the folder of an empty partition value back as null; undo that."""
     return stored.fillna("", subset=list(partition_by)) if partition_by else stored
