@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordheft.settings import broadcast_bytes, rows_per_task
-from wordheft.sources.scratch import Snapshot, row_bytes, snapshot
+from wordheft.sources.scratch import Snapshot, snapshot, total_bytes
 
 # Floating-point sums can change when a lost task is redone, so they must not decide a salt.
 _STABLE_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampType)
@@ -67,7 +67,7 @@ def _fits_broadcast(table: Snapshot) -> bool:
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in on}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -102,7 +102,7 @@ def _busiest_that_fit(table: DataFrame, load: str) -> Column:
     It is found from a histogram of bytes by the bit length of the load: at most 64 rows.
     """
     magnitude = F.length(F.bin(F.coalesce(load, F.lit(0))))
-    histogram = table.groupBy(magnitude).agg(F.sum(row_bytes(table))).collect()
+    histogram = table.groupBy(magnitude).agg(total_bytes(table)).collect()
     room = broadcast_bytes(table.sparkSession)
     for bits, size_bytes in sorted(histogram, reverse=True):
         room -= size_bytes

@@ -21,12 +21,15 @@ _MAX_PLACES_PER_BYTE = 128
 
 
 def unit_vectors(scores: DataFrame) -> DataFrame:
-    """The positive scores, with a ``weight`` that scales each document to Euclidean length 1.
+    """The non-zero scores, with a ``weight`` that scales each document to Euclidean length 1.
 
-    For documents that came in one row each, whose words therefore fit one task.
+    Documents without a positive score are left out. A score is negative if a background gives
+    a word more holders than it has documents. Meant for documents that came in one row each,
+    whose words therefore fit one task.
     """
-    length = F.sqrt(F.sum(F.col("score") * F.col("score")).over(Window.partitionBy("doc_id")))
-    return scores.where(F.col("score") > 0).withColumn("weight", F.col("score") / length)
+    score, doc = F.col("score"), Window.partitionBy("doc_id")
+    length = F.when(F.max(score).over(doc) > 0, F.sqrt(F.sum(score * score).over(doc)))
+    return scores.where(score != 0).withColumn("weight", score / length).dropna(subset="weight")
 
 
 def term_vocabulary(docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str] = ()) -> Snapshot:

@@ -88,29 +88,31 @@ def release_folders() -> None:
         _own_folders.popitem()[1].remove()
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """The bytes that one row of ``table`` takes in memory, rounded up."""
-    sizes = [_value_bytes(table[field.name], field.dataType) for field in table.schema]
-    fixed = 8 + sum(size for size in sizes if isinstance(size, int))
-    return sum((size for size in sizes if not isinstance(size, int)), F.lit(fixed).cast("bigint"))
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate: the bytes that the rows of ``table`` take in memory, rounded up."""
+    values = (_bytes_sql(_quoted(field.name), field.dataType) for field in table.schema)
+    return F.expr(f"coalesce(sum({' + '.join(['8L', *values])}), 0) AS size_bytes")
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 16)
+        fields = (_bytes_sql(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
     if isinstance(kind, T.MapType):
         entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return _value_bytes(F.map_entries(value), T.ArrayType(entry))
+        return _bytes_sql(f"map_entries({value})", T.ArrayType(entry))
     if isinstance(kind, T.ArrayType):
-        header = F.lit(24).cast("bigint")
-        total = F.aggregate(value, header, lambda n, item: n + _value_bytes(item, kind.elementType))
-        return F.coalesce(total, header)
-    return 24 if isinstance(kind, T.DecimalType) else 8
+        item = _bytes_sql("item", kind.elementType)
+        return f"24 + coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+    return "24" if isinstance(kind, T.DecimalType) else "8"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _measuring(table: DataFrame) -> tuple[DataFrame, Observation]:
     size = Observation()
-    total_bytes = F.coalesce(F.sum(row_bytes(table)), F.lit(0))
-    return table.observe(size, F.count("*").alias("rows"), total_bytes.alias("size_bytes")), size
+    return table.observe(size, F.expr("count(*) AS rows"), total_bytes(table)), size
