@@ -83,7 +83,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
 
 def _sentence(chance: random.Random, length: int) -> str:
     theme = chance.choice("abc")
-    words = ["the"] * 9 + ["of", "The", "of,"] + [f"{theme}{letter}" for letter in "abcdefghijklmno"]
+    words = ["the"] * 9 + ["of", "The", "of,"] + [theme + letter for letter in "abcdefghijklmno"]
     return " ".join(chance.choices(words, k=length))
 
 
@@ -104,7 +104,7 @@ def _moment(chance: random.Random) -> datetime:
 
 def _lines(chance: random.Random, texts: list[str | None]) -> list[tuple]:
     files = [("hot", "huge")] * 8 + [(corpus, name) for corpus in CORPORA for name in ("a", "b@c")]
-    lines = [(*chance.choice(files), at * 7, text, _moment(chance)) for at, text in enumerate(texts)]
+    lines = [(*chance.choice(files), n * 7, text, _moment(chance)) for n, text in enumerate(texts)]
     lines += [("wordless", "a", 0, "", START), ("hot", "nothing", 0, None, START)]
     return lines + chance.sample(lines, 15)
 

@@ -21,7 +21,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles to 9 significant digits."""
     found = actual.toArrow()
     assert found.column_names == expected.column_names
-    assert [_kind(field.type) for field in found.schema] == [_kind(t) for t in expected.schema.types]
+    assert list(map(_kind, found.schema.types)) == list(map(_kind, expected.schema.types))
     assert found.num_rows == expected.num_rows
     exact = [field.name for field in found.schema if _kind(field.type) not in ("double", "list")]
     order = [(name, "ascending") for name in exact]

@@ -32,7 +32,8 @@ def test_scoring_a_table_replaces_earlier_output(spark, awkward_dir, tmp_path):
     assert main(["score-table", f"{awkward_dir}/corpus_docs.parquet", "--by=corpus", output]) == 0
     assert (tmp_path / "scores/corpus=hot").is_dir()
     assert main(["score-table", f"{awkward_dir}/documents.parquet", output]) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), run_sql(SCORE_PLAIN_SQL, awkward_dir))
+    stored = spark.read.parquet(f"{tmp_path}/scores")
+    assert_same_rows(stored, run_sql(SCORE_PLAIN_SQL, awkward_dir))
 
 
 def test_watching_a_folder(spark, awkward_dir, tmp_path):
@@ -54,7 +55,7 @@ def test_help_lists_every_job(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["score-folder", "--output=o"], ["score-folder", "a", "b", "--output=o"], ["run", "nothing"]],
+    [[], ["score-folder", "--output=o"], ["score-folder", "a", "b", "--output=o"], ["run", "x"]],
 )
 def test_wrong_arguments_fail(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -24,7 +24,8 @@ def test_vocabulary_sizes(spark, data_dir):
     for line in read_rows(data_dir, "corpus_lines"):
         for scope in (("corpus", line["corpus"]), ("all", "")):
             words[scope].update(words_of(line["text"]))
-    found = {row[:2]: row[2] for row in estimates.approx_vocabulary_sizes(spark, data_dir).collect()}
+    rows = estimates.approx_vocabulary_sizes(spark, data_dir).collect()
+    found = {(row.scope, row.corpus): row.vocabulary for row in rows}
     assert found == pytest.approx({scope: len(held) for scope, held in words.items()}, rel=0.05)
 
 

@@ -102,6 +102,7 @@ def test_running_totals_continue_across_partitions(spark, unaided):
 def test_links_split_a_hub_without_changing_the_product(spark, cramped):
     edges = [(0, n % 40, 0.5) for n in range(80)] + [(n, 0, 2.0) for n in range(1, 5)]
     values = spark.createDataFrame([(n, n + 1.0) for n in range(5)], "x long, value double")
-    with Links(spark.createDataFrame(edges, "x long, y long, weight double"), ["x"], ["y"]) as links:
+    matrix = spark.createDataFrame(edges, "x long, y long, weight double")
+    with Links(matrix, ["x"], ["y"]) as links:
         product = dict(links.multiply(values, ["value"]).collect())
     assert product == {0: 29.0} | dict.fromkeys(range(1, 40), 1.0)

@@ -53,8 +53,9 @@ def test_clusters_of_the_sample_tables(spark, small_dir, tmp_path):
     summary, centres = stored(spark, tmp_path / "clusters"), stored(spark, tmp_path / "centres")
     assert {row.cluster_no: row.size for row in summary} == Counter(row.cluster_no for row in rows)
     for cluster in summary:
-        own = [(-round(r.weight, 12), r.word) for r in centres if r.cluster_no == cluster.cluster_no]
-        assert cluster.top_words == [word for _, word in sorted(own)[:10]]
+        own = [row for row in centres if row.cluster_no == cluster.cluster_no]
+        own.sort(key=lambda row: (-round(row.weight, 12), row.word))
+        assert cluster.top_words == [row.word for row in own[:10]]
 
 
 def test_clusters_of_awkward_tables_are_the_same_on_a_rerun(spark, awkward_dir):
@@ -180,7 +181,8 @@ def test_the_classifier_never_sees_a_document_s_own_label(spark, request, tmp_pa
 
 def test_a_stored_classifier_labels_unseen_documents(spark, themed_dir, tmp_path):
     labels = spark.createDataFrame([(n, THEMES[n % 3]) for n in range(60)], ["doc_id", "topic"])
-    CentroidClassifier.train(read_table(spark, themed_dir, "corpus_docs"), labels).save(str(tmp_path))
+    docs = read_table(spark, themed_dir, "corpus_docs")
+    CentroidClassifier.train(docs, labels).save(str(tmp_path))
     chance = random.Random(12)
     unseen = [(n, themed_text(chance, theme)) for n, theme in enumerate(THEMES)] + [(9, "strange")]
     model = CentroidClassifier.load(spark, str(tmp_path))

@@ -63,8 +63,8 @@ def test_rough_neighbours_are_exact_and_nearly_complete(spark, small_dir, sample
 def test_a_flood_of_filled_in_templates_is_compared_once(spark):
     template = F.concat(F.lit("your parcel is on its way, number id"), "id")
     text = F.when(F.col("id") < 20_000, template).otherwise(F.concat(F.lit("other"), "id"))
-    index = SimilarityIndex(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")))
-    neighbours = index.nearest(2, 0.05).groupBy("neighbor_id").count()
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    neighbours = SimilarityIndex(docs).nearest(2, 0.05).groupBy("neighbor_id").count()
     assert dict(neighbours.collect()) == {0: 19_999, 1: 19_999, 2: 2}
 
 

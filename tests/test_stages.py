@@ -38,7 +38,7 @@ def test_reading_undoes_writing(spark, scores, tmp_path, layout):
 
 
 def test_a_word_that_opens_a_file_keeps_its_byte_order_mark(spark, tmp_path):
-    counts = spark.createDataFrame([("d", "\ufeffw", 1)], "doc_id string, word string, word_count long")
+    counts = spark.createDataFrame([("d", "\ufeffw", 1)], ["doc_id", "word", "word_count"])
     write_stage(counts, str(tmp_path / "stage"), WORD_COUNT)
     assert read_stage(spark, str(tmp_path / "stage"), WORD_COUNT).collect() == counts.collect()
 

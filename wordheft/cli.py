@@ -135,5 +135,5 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--output", required=True)
     for name, parameter in inspect.signature(job).parameters.items():
         if isinstance(default := parameter.default, (int, float)):
-            flag = f"--{name.replace('_', '-')}"
-            parser.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+            flag, hint = f"--{name.replace('_', '-')}", f"default {default}"
+            parser.add_argument(flag, type=type(default), default=default, help=hint)

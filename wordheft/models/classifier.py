@@ -55,7 +55,7 @@ class CentroidClassifier:
             write_table(getattr(self, part.name).frame, f"{path}/{part.name}")
 
     def closest_topics(self, docs: DataFrame) -> DataFrame:
-        """``topic`` and ``cosine`` of the closest centre, for documents that share a word with one."""
+        """``topic`` and ``cosine`` of the closest centre, if a document shares a word with any."""
         return self._closest(docs.withColumn("given_topic", F.lit(None).cast("string")))
 
     def predict_held_out(self, docs: DataFrame, labels: DataFrame | Snapshot) -> DataFrame:

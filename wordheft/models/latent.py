@@ -49,11 +49,9 @@ def fit_latent_space(docs: DataFrame, dimensions: int, tolerance: float = 0.08)
         singular = np.sqrt(values)
         loadings = snapshot(_product(directions, 1 / singular, up)).frame
     scaled = F.array(*(F.col("row")[i] * value for i, value in enumerate(singular.tolist())))
-    return LatentSpace(
-        singular.tolist(),
-        directions.select("doc_id", scaled.cast("array<double>").alias("coordinates")),
-        join_by_size(loadings.withColumnRenamed("row", "loadings"), vocabulary, ["term"]).drop("term"),
-    )
+    documents = directions.select("doc_id", scaled.cast("array<double>").alias("coordinates"))
+    words = join_by_size(loadings.withColumnRenamed("row", "loadings"), vocabulary, ["term"])
+    return LatentSpace(singular.tolist(), documents, words.drop("term"))
 
 
 def place_documents(docs: DataFrame, words: DataFrame) -> DataFrame:

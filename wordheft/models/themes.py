@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordheft.models.kmeans import SphericalKMeans
-from wordheft.operators.joins import balanced_join, join_by_size
+from wordheft.operators.joins import balanced_join, join_by_size, stack
 from wordheft.operators.keywords import top_words
 from wordheft.operators.vectors import group_twins, term_vectors, term_vocabulary, without_twins
 from wordheft.sources.scratch import Snapshot, snapshot
@@ -95,7 +94,7 @@ def grow_theme_tree(
         children = splitter.fit(entries, parents.frame, ["theme_id"])
         child_id = F.concat_ws(".", "theme_id", "cluster_no").alias("theme_id")
         current = snapshot(children.select("doc_id", "twins", child_id)).frame
-    placed = snapshot(reduce(DataFrame.unionByName, leaves, current))
+    placed = snapshot(stack(current, *leaves))
 
     in_leaves = docs.select("doc_id").join(vectors.for_all_twins(placed.frame), "doc_id", "left")
     placements = snapshot(_with_ancestors(in_leaves.fillna(ROOT_THEME, "theme_id"))).frame

@@ -7,7 +7,7 @@ Of the changes to one ``doc_id``, the latest ``changed_at`` decides, then the hi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordheft.operators.joins import join_by_size
+from wordheft.operators.joins import join_by_size, stack
 from wordheft.operators.ordering import first_row
 
 PUT, DELETE = "put", "delete"
@@ -40,4 +40,4 @@ def put_documents(deciding: DataFrame) -> DataFrame:
 def apply_changes(docs: DataFrame, deciding: DataFrame) -> DataFrame:
     """The documents after their deciding changes."""
     untouched = join_by_size(docs, deciding.select("doc_id"), ["doc_id"], "left_anti")
-    return untouched.unionByName(put_documents(deciding).select(*docs.columns))
+    return stack(untouched, put_documents(deciding).select(*docs.columns))

@@ -52,7 +52,9 @@ def estimate_vocabularies(sketches: DataFrame) -> DataFrame:
     return by_scope.agg(F.theta_sketch_estimate(merged).alias("vocabulary"))
 
 
-def estimate_doc_frequencies(lines: DataFrame, doc: Sequence[str], profile: Profile = PLAIN):
+def estimate_doc_frequencies(
+    lines: DataFrame, doc: Sequence[str], profile: Profile = PLAIN
+) -> DataFrame:
     """Every word's estimated ``doc_freq`` and ``icf``, from a sketch of bounded size per word."""
     held = distinct_words(lines.select(F.xxhash64(*doc).alias("doc_hash"), "text"), profile)
     # Hashing the word in keeps words of the same documents from sharing one error.

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordheft.operators.joins import balanced_join
+from wordheft.operators.joins import balanced_join, stack
 from wordheft.sources.scratch import parquet_snapshot, snapshot
 
 
@@ -66,7 +66,7 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
     while undecided.rows:
         preceded = undecided.frame.select(F.col("y").alias("x")).distinct()
         led = snapshot(balanced_join(undecided.frame, preceded, ["x"], "left_anti")).frame
-        following = following.unionByName(led)
+        following = stack(following, led)
 
         followers = snapshot(led.select("y").distinct())
         open_edges = undecided.frame

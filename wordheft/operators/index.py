@@ -38,7 +38,7 @@ def inverted_index(pairs: DataFrame) -> DataFrame:
 
 
 def explode_postings(postings: DataFrame) -> DataFrame:
-    """One row per list and distinct non-null ``doc_id`` in it, with their number as ``doc_freq``."""
+    """One row per list and distinct non-null ``doc_id``, with their number as ``doc_freq``."""
     doc_ids = F.array_distinct(F.array_compact("doc_ids"))
     return (
         postings.withColumn("doc_ids", doc_ids)

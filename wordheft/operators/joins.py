@@ -5,12 +5,13 @@ the rest. Every join on such a key goes through :func:`balanced_join`.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordheft.settings import broadcast_bytes, rows_per_task
+from wordheft.settings import SAFE_UNIONS, broadcast_bytes, rows_per_task
 from wordheft.sources.scratch import Snapshot, snapshot, total_bytes
 
 # Floating-point sums can change when a lost task is redone, so they must not decide a salt.
@@ -50,7 +51,7 @@ def balanced_join(
     if how == "left_anti":
         return joined_tail
     joined_head = _join(rows, F.broadcast(head), on, "inner" if how == "left" else how)
-    return joined_head.unionByName(joined_tail)
+    return stack(joined_head, joined_tail)
 
 
 def join_by_size(
@@ -61,6 +62,16 @@ def join_by_size(
     return _join(rows, F.broadcast(table.frame) if _fits_broadcast(table) else table.frame, on, how)
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """The union of tables by column name; a column that one of them lacks is null there.
+
+    Also applies ``settings.SAFE_UNIONS`` to the session, for as long as the result may be run.
+    """
+    for key, value in SAFE_UNIONS.items():
+        tables[0].sparkSession.conf.set(key, value)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def _fits_broadcast(table: Snapshot) -> bool:
     return table.size_bytes <= broadcast_bytes(table.frame.sparkSession)
 
@@ -87,8 +98,9 @@ def _join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
 def _hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Snapshot:
     """The keys that would join into too many rows for one task, with the tasks they need."""
-    sides = rows.select(*on, F.lit(True).alias("_is_row")).unionByName(
-        table.select(*on, F.lit(False).alias("_is_row"))
+    sides = stack(
+        rows.select(*on, F.lit(True).alias("_is_row")),
+        table.select(*on, F.lit(False).alias("_is_row")),
     )
     own, partners = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
     tasks = F.ceil(own / rows_per_task(rows.sparkSession) * F.greatest(partners, F.lit(1)))

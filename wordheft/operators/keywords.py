@@ -31,7 +31,7 @@ def top_word(scores: DataFrame) -> DataFrame:
 
 
 def score_phrases(docs: DataFrame, min_docs: int = 2, profile: Profile = PLAIN) -> DataFrame:
-    """Score two-word phrases as if they were words, if at least ``min_docs`` documents hold them."""
+    """Score two-word phrases like words, if at least ``min_docs`` documents hold them."""
 
     def phrases(text: Column) -> Column:
         # Mapping over an array of one element cuts the text once instead of once per use.

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from wordheft.functions.profiles import PLAIN, Profile
 from wordheft.functions.rounding import falling
-from wordheft.operators.counting import count_documents, count_words, distinct_words, doc_frequencies
-from wordheft.operators.joins import balanced_join, join_by_size
+from wordheft.operators.counting import (
+    count_documents,
+    count_words,
+    distinct_words,
+    doc_frequencies,
+)
+from wordheft.operators.joins import balanced_join, join_by_size, stack
 from wordheft.operators.links import Links
 from wordheft.operators.ordering import top_k, with_running_totals
 from wordheft.operators.scoring import weigh
@@ -24,7 +29,7 @@ def agreed_labels(topics: DataFrame) -> DataFrame:
     return topics.groupBy("doc_id").agg(agreed.alias("topic")).dropna()
 
 
-def marker_words(docs: DataFrame, labels: DataFrame, k: int, profile: Profile = PLAIN):
+def marker_words(docs: DataFrame, labels: DataFrame, k: int, profile: Profile = PLAIN) -> DataFrame:
     """Each topic's ``k`` words of highest ``chi_square`` among those it holds unusually often."""
     labelled = join_by_size(docs, labels, ["doc_id"]).select("topic", "text")
     sizes = snapshot(count_documents(labelled, ["topic"]))
@@ -48,7 +53,9 @@ def marker_words(docs: DataFrame, labels: DataFrame, k: int, profile: Profile =
     return top_k(tested, ["topic"], [falling("chi_square", _CHI_SQUARE_DECIMALS), "word"], k)
 
 
-def spread_labels(docs: DataFrame, labels: DataFrame, steps: int, profile: Profile = PLAIN):
+def spread_labels(
+    docs: DataFrame, labels: DataFrame, steps: int, profile: Profile = PLAIN
+) -> DataFrame:
     """The positive ``strength`` of each ``topic`` in each unlabelled document.
 
     In every step a word takes the score-weighted mean strength of its documents, and then an
@@ -75,7 +82,7 @@ def spread_labels(docs: DataFrame, labels: DataFrame, steps: int, profile: Profi
     reached = seeds.limit(0)
     with Links(to_words, ["doc_id"], ["term"]) as up, Links(to_docs, ["term"], ["doc_id"]) as down:
         for _ in range(steps):
-            of_words = up.multiply(seeds.unionByName(reached), columns, ["bundle"])
+            of_words = up.multiply(stack(seeds, reached), columns, ["bundle"])
             reached = snapshot(down.multiply(of_words, columns, ["bundle"])).frame
 
     strengths = F.posexplode(F.array(*columns)).alias("slot", "strength")

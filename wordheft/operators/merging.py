@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordheft.operators.joins import balanced_join
+from wordheft.operators.joins import balanced_join, stack
 from wordheft.sources.revisions import Merge
 from wordheft.sources.scratch import snapshot
 
@@ -21,7 +21,7 @@ def replacing(keys: Sequence[str], tombstone: Column | None = None) -> Merge:
         latest = snapshot(changes.groupBy(*keys).agg(F.max("revision").alias("revision")))
         untouched = balanced_join(table, latest.select(*keys), keys, "left_anti")
         current = balanced_join(changes, latest, [*keys, "revision"], "left_semi").drop("revision")
-        return untouched.unionByName(current if tombstone is None else current.where(~tombstone))
+        return stack(untouched, current if tombstone is None else current.where(~tombstone))
 
     return merge
 
@@ -30,7 +30,7 @@ def accumulating(keys: Sequence[str], **aggregates: Callable[[str], Column]) ->
     """Each revision holds partial aggregates, which the named functions combine per key."""
 
     def merge(table: DataFrame, changes: DataFrame) -> DataFrame:
-        parts = table.unionByName(changes.drop("revision"))
+        parts = stack(table, changes.drop("revision"))
         return parts.groupBy(*keys).agg(*(f(name).alias(name) for name, f in aggregates.items()))
 
     return merge

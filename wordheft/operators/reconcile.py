@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordheft.operators.joins import stack
+
 
 def diff_keys(
     left: DataFrame,
@@ -13,8 +15,9 @@ def diff_keys(
     sides: tuple[str, str] = ("left", "right"),
 ) -> DataFrame:
     """The distinct keys that only one table has, with that table's name as ``side``."""
-    tagged = left.select(*keys, F.lit(True).alias("on_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("on_left"))
+    tagged = stack(
+        left.select(*keys, F.lit(True).alias("on_left")),
+        right.select(*keys, F.lit(False).alias("on_left")),
     )
     side = F.when(F.bool_and("on_left"), sides[0]).when(~F.bool_or("on_left"), sides[1])
     return tagged.groupBy(*keys).agg(side.alias("side")).dropna(subset="side")

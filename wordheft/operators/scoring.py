@@ -30,7 +30,9 @@ def inverse_corpus_frequency(rows: DataFrame, profile: Profile = PLAIN) -> DataF
     return rows.withColumn("icf", profile.icf())
 
 
-def join_factors(tf: DataFrame, icf: DataFrame, keys: Sequence[str], how: str = "inner"):
+def join_factors(
+    tf: DataFrame, icf: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Pair two listings that have one row per key, and multiply them into ``score``."""
     return tf.join(icf, list(keys), how).withColumn("score", F.col("tf") * F.col("icf"))
 
@@ -45,7 +47,9 @@ def rarities(
     return inverse_corpus_frequency(join_num_docs(doc_frequencies(counts, by), sizes, by), profile)
 
 
-def build_vocabulary(docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str] = ()):
+def build_vocabulary(
+    docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str] = ()
+) -> DataFrame:
     """:func:`rarities` of whole documents. Only partial counts per word are shuffled."""
     held = distinct_words(docs.select(*by, "text"), profile)
     return rarities(held, count_documents(docs, by), profile, by)
@@ -72,7 +76,7 @@ def score_counts(
     return weigh(counts, rarities(counts, sizes, profile, by), profile, by)
 
 
-def score_documents(docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str] = ()):
+def score_documents(docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str] = ()) -> DataFrame:
     """Score documents that have their whole ``text`` in one row.
 
     The result keeps the other columns and adds ``word``, ``word_count``, ``doc_size``,

@@ -69,8 +69,8 @@ def find_phrases(docs: DataFrame, searches: DataFrame, profile: Profile = PLAIN)
     ).frame
 
     holders = postings.groupBy("word").agg(F.count("*").alias("holders"))
-    by_rarity = [F.col("holders").asc_nulls_first(), "word"]
-    rarest = first_row(balanced_join(terms.frame, holders, ["word"], "left"), ["search_id"], by_rarity)
+    rated = balanced_join(terms.frame, holders, ["word"], "left")
+    rarest = first_row(rated, ["search_id"], [F.col("holders").asc_nulls_first(), "word"])
     candidates = balanced_join(postings, rarest.select("search_id", "word"), ["word"])
     wanted = balanced_join(candidates.select("search_id", "doc_id"), terms, ["search_id"])
 

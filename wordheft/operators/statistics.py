@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordheft.functions.profiles import PLAIN, Profile
 from wordheft.operators.counting import count_documents, count_words, count_words_by
-from wordheft.operators.joins import balanced_join
+from wordheft.operators.joins import balanced_join, stack
 from wordheft.operators.ordering import with_running_totals
 from wordheft.sources.scratch import snapshot
 
@@ -24,11 +24,13 @@ def word_totals(docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str] = (
     )
 
 
-def stop_words(docs: DataFrame, profile: Profile, by: Sequence[str], min_share: float = 0.5):
+def stop_words(
+    docs: DataFrame, profile: Profile, by: Sequence[str], min_share: float = 0.5
+) -> DataFrame:
     """Words in at least ``min_share`` of a corpus's documents, with ``icf`` and ``token_share``."""
     words = snapshot(word_totals(docs, profile, by)).frame
     totals = (
-        words.unionByName(count_documents(docs, by), allowMissingColumns=True)
+        stack(words, count_documents(docs, by))
         .groupBy(*by)
         .agg(F.sum("occurrences").alias("tokens"), F.sum("num_docs").alias("num_docs"))
     )
@@ -56,7 +58,7 @@ def in_both_scopes(rows: DataFrame) -> DataFrame:
     scoped = rows.withColumn("scope", F.explode(F.lit(["corpus", "all"])))
     corpus = F.when(F.col("scope") == "corpus", F.col("corpus")).otherwise("")
     blank = rows.sparkSession.sql("SELECT 'all' AS scope, '' AS corpus")
-    return scoped.withColumn("corpus", corpus).unionByName(blank, allowMissingColumns=True)
+    return stack(scoped.withColumn("corpus", corpus), blank)
 
 
 def summarize_corpora(docs: DataFrame, profile: Profile = PLAIN) -> DataFrame:

@@ -45,7 +45,8 @@ def term_vectors(
     docs: DataFrame, vocabulary: Snapshot, profile: Profile = PLAIN, by: Sequence[str] = ()
 ) -> DataFrame:
     """Unit vectors as ``doc_id``, ``term``, ``doc_freq`` and ``weight``."""
-    scores = weigh(count_words(docs.select("doc_id", *by, "text"), profile), vocabulary, profile, by)
+    counts = count_words(docs.select("doc_id", *by, "text"), profile)
+    scores = weigh(counts, vocabulary, profile, by)
     return unit_vectors(scores).select("doc_id", "term", "doc_freq", "weight")
 
 
@@ -82,7 +83,9 @@ def without_twins(vectors: DataFrame, members: Snapshot) -> DataFrame:
     return join_by_size(vectors, others, ["doc_id"], "left_anti")
 
 
-def number_vocabulary(vocabulary: DataFrame, min_docs: int = 2, max_share: float = 0.5):
+def number_vocabulary(
+    vocabulary: DataFrame, min_docs: int = 2, max_share: float = 0.5
+) -> DataFrame:
     """The words that are neither too rare nor too common, as ``word_no`` from 0 in byte order."""
     kept = vocabulary.where(F.col("doc_freq").between(min_docs, F.col("num_docs") * max_share))
     numbered = with_running_totals(kept, [], ["word"], word_no=F.lit(1))

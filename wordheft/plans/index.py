@@ -21,7 +21,8 @@ INVERTED_INDEX_SQL = f"""
 
 def posting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inverted index cut by id range, for corpora whose common words outgrow one row."""
-    return index.posting_blocks(distinct_words(read_texts(spark, data_dir, "corpus_docs", "doc_id")))
+    docs = read_texts(spark, data_dir, "corpus_docs", "doc_id")
+    return index.posting_blocks(distinct_words(docs))
 
 
 POSTING_BLOCKS_SQL = f"""

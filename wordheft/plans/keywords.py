@@ -45,7 +45,8 @@ def corpus_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     """The cleaned words that set each corpus apart, found by scoring corpora as documents."""
     docs = read_texts(spark, data_dir, "corpus_docs", "corpus")
     counts = snapshot(counting.count_words_by(docs, ["corpus"], CLEANED)).frame
-    vocabulary = rarities(counts, counting.count_documents(docs.select("corpus").distinct()), CLEANED)
+    num_corpora = counting.count_documents(docs.select("corpus").distinct())
+    vocabulary = rarities(counts, num_corpora, CLEANED)
     scores = weigh(counting.with_doc_size(counts, ["corpus"]), vocabulary, CLEANED)
     best = keywords.top_keywords(scores, ["corpus"], k)
     return best.select("corpus", "rank_no", "word", "word_count", "score")
@@ -83,7 +84,8 @@ KEY_LINES_SQL = f"""
         SELECT corpus, file_name, text, min(byte_offset) AS byte_offset,
             unnest({sql.PLAIN_WORDS}) AS word
         FROM corpus_lines GROUP BY corpus, file_name, text)
-    SELECT corpus, file_name, {sql.rank("corpus, file_name", "avg(score)", "byte_offset")} AS rank_no,
+    SELECT corpus, file_name,
+        {sql.rank("corpus, file_name", "avg(score)", "byte_offset")} AS rank_no,
         byte_offset, text, avg(score) AS weight
     FROM words JOIN {sql.scores(sql.UNIQUE_LINES, "corpus, file_name", by="corpus")}
         USING (corpus, file_name, word)

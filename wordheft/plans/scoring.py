@@ -18,7 +18,7 @@ _COUNTS = ("word", "word_count", "doc_size", "doc_freq", "num_docs", "score")
 def score_table(
     docs: DataFrame, output: str, profile: Profile = PLAIN, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Score a table of ``doc_id`` and ``text``, and replace ``<output>/scores`` with all factors."""
+    """Score a table of ``doc_id`` and ``text`` into ``<output>/scores``, with all factors."""
     scores = scoring.score_documents(docs.select(*by, "doc_id", "text"), profile, by)
     return write_table(scores.select(*by, "doc_id", *_FACTORS), f"{output}/scores", by)
 

@@ -13,8 +13,8 @@ _TERMS = f"(SELECT DISTINCT search_id, word FROM {sql.tokens('saved_searches')})
 def ranked_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each search's most relevant documents, by the sum of their scores for its distinct words."""
     terms = search.search_terms(read_table(spark, data_dir, "saved_searches"))
-    scores = search.score_searched_words(read_texts(spark, data_dir, "corpus_docs", "doc_id"), terms)
-    best = search.best_documents(scores, terms, k)
+    docs = read_texts(spark, data_dir, "corpus_docs", "doc_id")
+    best = search.best_documents(search.score_searched_words(docs, terms), terms, k)
     return best.select("search_id", "rank_no", "doc_id", "matched_words", "relevance")
 
 

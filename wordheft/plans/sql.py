@@ -46,7 +46,8 @@ BACKGROUND_WORDS = """(
     SELECT word, count(*) AS shards, sum(doc_freq)::BIGINT AS doc_freq
     FROM (SELECT DISTINCT * FROM shard_words WHERE doc_freq > 0) GROUP BY word)"""
 
-BACKGROUND_DOCS = "(SELECT coalesce(sum(num_docs), 0)::BIGINT FROM vocab_shards WHERE num_docs > 0)"
+BACKGROUND_DOCS = """(
+    SELECT coalesce(sum(num_docs), 0)::BIGINT FROM vocab_shards WHERE num_docs > 0)"""
 
 
 def utc_date(column: str) -> str:

@@ -178,7 +178,8 @@ def diff_keys(spark: SparkSession, data_dir: str, output: str | None = None) ->
     has_key = F.regexp_count("text", F.lit("\t")).eqNullSafe(1)
     write_report(lines.where(~has_key), f"{output}/keyless_lines", "lines without exactly one tab")
 
-    keys = lines.where(has_key).select("run_id", F.substring_index("text", "\t", 1).alias("pair_key"))
+    pair_key = F.substring_index("text", "\t", 1).alias("pair_key")
+    keys = lines.where(has_key).select("run_id", pair_key)
     own, baseline = stored_runs.align_with_baselines(keys, _runs(spark, data_dir))
     return reconcile.diff_keys(own, baseline, ["run_id", "pair_key"], ("run", "baseline"))
 

@@ -19,7 +19,8 @@ def document_vectors(spark: SparkSession, data_dir: str, output: str | None = No
     """
     output = output or new_folder(spark, "vectors")
     docs = read_texts(spark, data_dir, "corpus_docs", "doc_id")
-    vocabulary = write_table(vectors.number_vocabulary(build_vocabulary(docs)), f"{output}/vocabulary")
+    numbered = vectors.number_vocabulary(build_vocabulary(docs))
+    vocabulary = write_table(numbered, f"{output}/vocabulary")
     weights = vectors.unit_vectors(weigh(count_words(docs), vocabulary))
     entries = snapshot(weights.select("doc_id", "word_no", "word", "weight")).frame
     write_table(vectors.sparse_rows(entries), f"{output}/vectors")
@@ -41,7 +42,8 @@ def compact_vectors(spark: SparkSession, data_dir: str, dimensions: int = 256) -
 def document_typicality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each corpus's documents from most typical to most unusual."""
     docs = read_texts(spark, data_dir, "corpus_docs", "doc_id", "corpus")
-    return vectors.typicality(vectors.unit_vectors(score_documents(docs, by=["corpus"])), ["corpus"])
+    scores = score_documents(docs, by=["corpus"])
+    return vectors.typicality(vectors.unit_vectors(scores), ["corpus"])
 
 
 DOCUMENT_TYPICALITY_SQL = f"""

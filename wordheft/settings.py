@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.wordheft.broadcastBytes"
 ROWS_PER_TASK = "spark.wordheft.rowsPerTask"
 
+# Spark 4.1 can plan on a union keeping the partitioning of its inputs and then run it without,
+# which silently splits groups. This restores the shuffle that earlier versions always made.
+SAFE_UNIONS = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed table that may be sent to every executor."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordheft.operators.changes import PUT, deciding_changes, put_documents, version
 from wordheft.operators.counting import count_words
-from wordheft.operators.joins import join_by_size
+from wordheft.operators.joins import join_by_size, stack
 from wordheft.operators.merging import replacing
 from wordheft.sources.revisions import Merge, RevisedTables
 from wordheft.sources.scratch import Snapshot, snapshot
@@ -63,7 +63,7 @@ class CountStore:
         tombstones = news.frame.select("doc_id")
         return {
             "documents": news.frame.drop("text"),
-            "counts": counts.unionByName(tombstones, allowMissingColumns=True),
+            "counts": stack(counts, tombstones),
         }
 
     def _stored_rows(self, table: str, changes: Snapshot) -> DataFrame:
@@ -83,7 +83,8 @@ class CountStore:
 
 def net_change(gained: DataFrame, lost: DataFrame, *keys: str) -> DataFrame:
     """Rows gained minus rows lost per key, as ``change``; keys that break even are left out."""
-    signed = gained.select(*keys, F.lit(1).alias("change")).unionByName(
-        lost.select(*keys, F.lit(-1).alias("change"))
+    signed = stack(
+        gained.select(*keys, F.lit(1).alias("change")),
+        lost.select(*keys, F.lit(-1).alias("change")),
     )
     return signed.groupBy(*keys).agg(F.sum("change").alias("change")).where(F.col("change") != 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordheft.operators.changes import PUT, put_documents
 from wordheft.operators.counting import count_documents, distinct_words, doc_frequencies
-from wordheft.operators.joins import balanced_join
+from wordheft.operators.joins import balanced_join, stack
 from wordheft.operators.merging import replacing
 from wordheft.sources.revisions import Merge
 from wordheft.sources.scratch import Snapshot, snapshot
@@ -68,5 +68,5 @@ def _upserts(stored: DataFrame, moves: DataFrame, count: str) -> DataFrame:
     keys = [name for name in stored.columns if name != count]
     moved = snapshot(moves)
     before = balanced_join(stored, moved, keys, "left_semi")
-    parts = before.unionByName(moved.frame.withColumnRenamed("change", count))
+    parts = stack(before, moved.frame.withColumnRenamed("change", count))
     return parts.groupBy(*keys).agg(F.sum(count).alias(count))
