@@ -1,8 +1,10 @@
-"""Every job that has a SQL statement gives the rows that DuckDB gives for it."""
+"""Every job that has a SQL statement gives the rows that DuckDB gives for it.
 
-import inspect
+On such small tables a job mostly waits for Spark's scheduler, so several run at a time.
+"""
 
-import pytest
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 from tests.sql_check import assert_same_rows, run_sql
 from wordheft.plans.catalog import jobs
@@ -14,11 +16,24 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, tiny_dir, name):
-    assert_same_rows(jobs()[name](spark, tiny_dir), run_sql(STATEMENTS[name], tiny_dir))
+def compare_all(spark, data_dir: str, subtests) -> None:
+    def compare(name: str) -> None:
+        assert_same_rows(jobs()[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+
+    with ThreadPoolExecutor(6) as pool:
+        comparisons = {name: pool.submit(compare, name) for name in STATEMENTS}
+    for name, comparison in comparisons.items():
+        with subtests.test(name):
+            comparison.result()
+
+
+def test_on_sample_tables(spark, small_dir, subtests):
+    compare_all(spark, small_dir, subtests)
+
+
+def test_on_awkward_tables(spark, awkward_dir, subtests):
+    compare_all(spark, awkward_dir, subtests)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_the_plans_for_huge_ones(spark, awkward_dir, cramped, name):
-    assert_same_rows(jobs()[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+def test_on_awkward_tables_with_the_plans_for_huge_ones(spark, awkward_dir, cramped, subtests):
+    compare_all(spark, awkward_dir, subtests)

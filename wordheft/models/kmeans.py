@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from wordheft.functions.rounding import COSINE_DECIMALS, in_last_places
 from wordheft.operators.joins import balanced_join, join_by_size
-from wordheft.operators.links import Links
+from wordheft.operators.links import Links, document_term_links
 from wordheft.operators.ordering import top_k
-from wordheft.sources.scratch import snapshot
+from wordheft.sources.scratch import Snapshot, snapshot
 
 
 @dataclass(frozen=True)
@@ -34,17 +34,18 @@ class SphericalKMeans:
     max_steps: int = 100
     seed: int = 0
 
-    def fit(self, vectors: DataFrame, docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def fit(self, vectors: Snapshot, docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Add ``cluster_no`` to ``docs``, and ``cosine`` to its centre if there is a tolerance.
 
-        ``vectors`` has ``doc_id``, ``term`` and unit-length ``weight``. ``docs`` has one row for
-        each of them, with the number of equal documents it stands for as ``twins``. Each group
-        of ``by``, a column of both, is clustered alone, and uses all clusters if it can.
+        ``vectors`` has ``doc_id``, ``term`` and unit-length ``weight``. ``docs`` names those to
+        cluster, with the number of equal documents each stands for as ``twins``. Each of its
+        groups of ``by`` is clustered alone, and uses all clusters if it can.
         """
-        edges = vectors.select(*by, "doc_id", "term", "weight")
+        entries = vectors.frame
+        if by:
+            entries = join_by_size(entries, docs.select(*by, "doc_id"), ["doc_id"])
         members = self._deal(docs.select(*by, "doc_id", "twins"), by)
-        word = [*by, "term"]
-        with Links(edges, ["doc_id"], word) as up, Links(edges, word, ["doc_id"]) as down:
+        with document_term_links(entries, by, vectors.rows) as (up, down):
             iteration = _Iteration(self.k, by, up, down)
             for step in range(self.free_steps):
                 members = iteration.move(iteration.measure(members, step), iteration.best_without)
@@ -73,22 +74,26 @@ class _Iteration:
         self._clusters, self._by, self._up, self._down = range(k), by, up, down
 
     def measure(self, members: DataFrame, step: int) -> DataFrame:
-        """Add every centre's ``dot`` product with the document, ``squared_norm`` and ``keeper``."""
+        """Add the ``dot`` product with each centre, and all ``squared_norms`` and ``keepers``."""
         centres = self._up.send(members.drop(*self._by), **self._contributions)
-        dots = self._down.multiply(centres, list(self._contributions))
-        measured = snapshot(dots.join(members.hint("shuffle_hash"), "doc_id")).frame
-        measured = measured.withColumn("lot", F.xxhash64("doc_id", F.lit(step)))
-        totals = measured.groupBy(*self._by).agg(self._totals)
+        dots = self._down.send(centres, **self._products)
+        placed = dots.join(members.hint("shuffle_hash"), "doc_id")
+        placed = placed.withColumn("lot", F.xxhash64("doc_id", F.lit(str(step))))
         if self._by:
-            return balanced_join(measured, totals, self._by)
-        return measured.withColumn("centres", totals.scalar())
+            placed = snapshot(placed).frame
+            totals = (total.alias(name) for name, total in self._totals.items())
+            return balanced_join(placed, placed.groupBy(*self._by).agg(*totals), self._by)
+        measured = snapshot(placed, **self._totals)
+        kinds = {"squared_norms": "array<double>", "keepers": "array<bigint>"}
+        return measured.frame.withColumns(
+            {name: F.lit(measured.totals[name]).cast(kind) for name, kind in kinds.items()}
+        )
 
     def move(self, measured: DataFrame, choice: Column) -> DataFrame:
         """Reassign all documents but each cluster's keeper, drawn by lot, so none runs empty."""
-        own = F.col("cluster_no")
-        is_keeper = F.col("centres")[own]["keeper"] == F.col("lot")
-        cluster_no = F.when(is_keeper, own).otherwise(choice).alias("cluster_no")
-        return snapshot(measured.select(*self._by, "doc_id", "twins", cluster_no)).frame
+        kept = F.when(F.expr("lot = keepers[cluster_no]"), F.col("cluster_no"))
+        cluster_no = kept.otherwise(choice).alias("cluster_no")
+        return measured.select(*self._by, "doc_id", "twins", cluster_no)
 
     def restless_share(self, measured: DataFrame) -> float:
         """The share of documents that are closer to another centre than to their own."""
@@ -115,16 +120,15 @@ class _Iteration:
         return {f"dot_{no}": F.col("weight") * self._twins_in(no) for no in self._clusters}
 
     @cached_property
-    def _totals(self) -> Column:
+    def _products(self) -> dict[str, Column]:
+        return {name: F.col(name) * F.col("weight") for name in self._contributions}
+
+    @cached_property
+    def _totals(self) -> dict[str, Column]:
         # A centre's dot products with its members add up to its squared length.
-        centres = (
-            F.struct(
-                F.sum(F.col(f"dot_{no}") * self._twins_in(no)).alias("squared_norm"),
-                F.min(F.when(F.col("cluster_no") == no, F.col("lot"))).alias("keeper"),
-            )
-            for no in self._clusters
-        )
-        return F.array(*centres).alias("centres")
+        norms = [F.sum(F.col(f"dot_{no}") * self._twins_in(no)) for no in self._clusters]
+        lots = [F.min(F.when(F.col("cluster_no") == no, F.col("lot"))) for no in self._clusters]
+        return {"squared_norms": F.array(norms), "keepers": F.array(lots)}
 
     @staticmethod
     def _twins_in(no: int) -> Column:
@@ -133,7 +137,7 @@ class _Iteration:
     @staticmethod
     def _cosine(no: int, taken_out: Column) -> Column:
         dot = F.col(f"dot_{no}")
-        squared_norm = F.col("centres")[no]["squared_norm"] - taken_out * (2 * dot - taken_out)
+        squared_norm = F.col("squared_norms")[no] - taken_out * (2 * dot - taken_out)
         # A centre with any member at all has at least length 1.
         return (dot - taken_out) / F.sqrt(F.greatest(squared_norm, F.lit(1.0)))
 

@@ -8,13 +8,13 @@ document; only the dot products of its columns are solved locally.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordheft.models import tall
 from wordheft.operators.counting import count_words
 from wordheft.operators.joins import join_by_size
-from wordheft.operators.links import Links
+from wordheft.operators.links import Links, document_term_links
 from wordheft.operators.scoring import weigh
 from wordheft.operators.vectors import term_vectors, term_vocabulary, unit_vectors
 from wordheft.sources.scratch import snapshot
@@ -43,14 +43,14 @@ def fit_latent_space(docs: DataFrame, dimensions: int, tolerance: float = 0.08)
     Stops once ``|A A' u - s² u| <= tolerance * s²`` for each unit direction u and its value s.
     """
     vocabulary = term_vocabulary(docs)
-    matrix = snapshot(term_vectors(docs, vocabulary).drop("doc_freq")).frame
-    with Links(matrix, ["doc_id"], ["term"]) as up, Links(matrix, ["term"], ["doc_id"]) as down:
-        values, directions = _lanczos(matrix, up, down, dimensions, tolerance)
-        singular = np.sqrt(values)
-        loadings = snapshot(_product(directions, 1 / singular, up)).frame
-    scaled = F.array(*(F.col("row")[i] * value for i, value in enumerate(singular.tolist())))
-    documents = directions.select("doc_id", scaled.cast("array<double>").alias("coordinates"))
-    words = join_by_size(loadings.withColumnRenamed("row", "loadings"), vocabulary, ["term"])
+    matrix = snapshot(term_vectors(docs, vocabulary).drop("doc_freq"))
+    with document_term_links(matrix.frame, max_degree=matrix.rows) as (up, down):
+        values, directions = _lanczos(matrix.frame, up, down, dimensions, tolerance)
+        of_terms = snapshot(_product(directions, len(values), up)).frame
+    singular = np.sqrt(values)
+    documents = directions.select("doc_id", _scaled_row(singular).alias("coordinates"))
+    loadings = of_terms.select("term", _scaled_row(1 / singular).alias("loadings"))
+    words = join_by_size(loadings, vocabulary, ["term"])
     return LatentSpace(singular.tolist(), documents, words.drop("term"))
 
 
@@ -100,7 +100,7 @@ def _lanczos(
         fresh = int(is_new.sum())
         added = basis.withColumn("row", F.slice("row", known + 1, fresh))
         known += fresh
-        mapped = _product(added, np.ones(fresh), up, down).withColumnRenamed("row", "image")
+        mapped = _product(added, fresh, up, down).withColumnRenamed("row", "image")
         joined = basis.join(mapped.hint("shuffle_hash"), "doc_id")
         state = snapshot(joined.select("doc_id", F.concat("row", "image").alias("row"))).frame
     raise RuntimeError(f"the latent dimensions did not converge within {_MAX_STEPS} passes")
@@ -118,13 +118,16 @@ def _random_start(matrix: DataFrame, width: int) -> DataFrame:
     return matrix.select("doc_id").distinct().withColumn("row", F.array(*draws))
 
 
-def _product(matrix: DataFrame, scales: np.ndarray, *factors: Links) -> DataFrame:
-    """Scale the columns of a tall matrix and multiply it by each of ``factors`` in turn."""
-    columns = {f"c{i}": F.col("row")[i] * scale for i, scale in enumerate(scales.tolist())}
-    # The spare column keeps the aggregation valid when there are no others.
-    values = matrix.withColumns(columns or {"spare": F.lit(0.0)}).drop("row")
-    names = values.columns[1:]
+def _product(matrix: DataFrame, width: int, *factors: Links) -> DataFrame:
+    """Multiply a tall matrix by each of ``factors`` in turn."""
+    # An aggregation needs a column, so a matrix without any gets one of nulls for the way.
+    names = [f"c{at}" for at in range(max(width, 1))]
+    values = matrix.selectExpr("doc_id", *(f"get(row, {at}) {c}" for at, c in enumerate(names)))
     for links in factors:
         values = links.multiply(values, names)
-    row = F.array(*columns).cast("array<double>")
-    return values.select(values.columns[0], row.alias("row"))
+    return values.withColumn("row", F.slice(F.array(names), 1, width)).drop(*names)
+
+
+def _scaled_row(scales: np.ndarray) -> Column:
+    scaled = (F.col("row")[at] * scale for at, scale in enumerate(scales.tolist()))
+    return F.array(*scaled).cast("array<double>")

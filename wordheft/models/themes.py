@@ -1,9 +1,9 @@
 """Themes of a corpus: flat clusters, and a tree of ever narrower ones."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordheft.models.kmeans import SphericalKMeans
@@ -37,10 +37,10 @@ class _DistinctVectors:
 
     def __init__(self, docs: DataFrame):
         self.vocabulary = term_vocabulary(docs)
-        vectors = snapshot(term_vectors(docs, self.vocabulary).drop("doc_freq")).frame
-        members = group_twins(vectors)
+        vectors = snapshot(term_vectors(docs, self.vocabulary).drop("doc_freq"))
+        members = group_twins(vectors.frame)
         self._members = members.frame.select("doc_id", "vector_id")
-        self.entries = without_twins(vectors, members)
+        self.entries = replace(vectors, frame=without_twins(vectors.frame, members))
         self.docs = members.frame.where("doc_id = vector_id").select("doc_id", "twins")
 
     def for_all_twins(self, placed: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ class _DistinctVectors:
 
     def centres(self, placed: Snapshot, group: str) -> DataFrame:
         """The summed ``weight`` of each group and ``term``."""
-        entries = join_by_size(self.entries, placed.select("doc_id", "twins", group), ["doc_id"])
+        members = placed.select("doc_id", "twins", group)
+        entries = join_by_size(self.entries.frame, members, ["doc_id"])
         total = F.sum(F.col("weight") * F.col("twins"))
         return entries.groupBy(group, "term").agg(total.alias("weight"))
 
@@ -88,10 +89,9 @@ def grow_theme_tree(
         if large.rows == 0:
             break
         leaves.append(balanced_join(current, large, ["theme_id"], "left_anti", load="count"))
-        parents = snapshot(balanced_join(current, large, ["theme_id"], "left_semi", load="count"))
-        entries = join_by_size(vectors.entries, parents.select("doc_id", "theme_id"), ["doc_id"])
+        parents = balanced_join(current, large, ["theme_id"], "left_semi", load="count")
         splitter = SphericalKMeans(branches, free_steps=5, tolerance=None, seed=level)
-        children = splitter.fit(entries, parents.frame, ["theme_id"])
+        children = splitter.fit(vectors.entries, parents, ["theme_id"])
         child_id = F.concat_ws(".", "theme_id", "cluster_no").alias("theme_id")
         current = snapshot(children.select("doc_id", "twins", child_id)).frame
     placed = snapshot(stack(current, *leaves))
@@ -103,11 +103,10 @@ def grow_theme_tree(
     centres = centres.groupBy("theme_id", "term").agg(F.sum("weight").alias("weight"))
     # Words that are everywhere add up in every centre; their low rarity keeps them out of names.
     telling = vectors.with_words(centres).withColumn("weight", F.col("weight") * F.col("icf") ** 2)
-    levels = F.size(F.split("theme_id", r"\.")) - 1
     themes = sizes.join(word_lists(telling, ["theme_id"], words), "theme_id", "left").select(
         "theme_id",
-        F.when(levels > 0, F.regexp_replace("theme_id", r"\.[0-9]+$", "")).alias("parent_id"),
-        levels.alias("depth"),
+        F.when(_depth() > 0, F.regexp_replace("theme_id", r"\.[0-9]+$", "")).alias("parent_id"),
+        _depth().alias("depth"),
         "theme_size",
         F.concat_ws(" ", "top_words").alias("theme_name"),
     )
@@ -122,6 +121,10 @@ def word_lists(weights: DataFrame, by: Sequence[str], length: int) -> DataFrame:
 
 def _with_ancestors(rows: DataFrame) -> DataFrame:
     """Repeat each row for every theme on the path to its ``theme_id``."""
-    steps = F.split("theme_id", r"\.")
-    paths = F.transform(steps, lambda _, at: F.array_join(F.slice(steps, 1, at + 1), "."))
-    return rows.withColumn("theme_id", F.explode(paths))
+    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), _depth())))
+    ancestor = F.expr("substring_index(theme_id, '.', level + 1)")
+    return levels.withColumn("theme_id", ancestor).drop("level")
+
+
+def _depth() -> Column:
+    return F.length("theme_id") - F.length(F.replace("theme_id", F.lit(".")))

@@ -1,7 +1,7 @@
 """Overlapping topics: latent Dirichlet allocation, fitted by expectation maximization."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -55,79 +55,94 @@ class TopicModel:
         scores = weigh(count_words(docs), vocabulary).where(F.col("doc_freq").between(2, most_docs))
         counts = snapshot(unit_vectors(scores).select("doc_id", "term", "word_count", "weight"))
 
-        of_docs, of_terms = self._tally(self._initial_split(counts.frame))
+        tally = self._tally(self._initial_split(counts))
         for _ in range(self.steps):
-            previous = of_docs, of_terms
-            of_docs, of_terms = self._tally(self._split(counts.frame, of_docs, of_terms))
-            for tally in previous:
-                tally.release()
-        return self._describe(docs, vocabulary, of_docs, of_terms, words)
+            previous, tally = tally, self._tally(self._split(counts.frame, tally))
+            previous.release()
+        return self._describe(docs, vocabulary, tally, words)
 
-    def _columns(self, prefix: str) -> list[str]:
-        return [f"{prefix}_{topic}" for topic in range(self.k)]
-
-    def _initial_split(self, counts: DataFrame) -> DataFrame:
-        docs = counts.select("doc_id").distinct().withColumn("twins", F.lit(1))
+    def _initial_split(self, counts: Snapshot) -> DataFrame:
+        docs = snapshot(counts.frame.select("doc_id", F.lit(1).alias("twins")).distinct()).frame
         clusters = SphericalKMeans(self.k, free_steps=5, tolerance=None).fit(counts, docs)
-        focus = [(F.col("cluster_no") == topic).cast("double") for topic in range(self.k)]
-        parts = [own * _INITIAL_FOCUS + (1 - _INITIAL_FOCUS) / self.k for own in focus]
-        return self._apportion(join_by_size(counts, clusters, ["doc_id"]), parts)
-
-    def _split(self, counts: DataFrame, of_docs: Snapshot, of_terms: Snapshot) -> DataFrame:
-        """Divide every count among the topics by how likely each is to have produced it."""
-        known = join_by_size(counts, of_docs, ["doc_id"])
-        known = balanced_join(known, of_terms, ["term"], load="holders")
-        in_topics = self._word_probabilities(self._topic_totals(of_terms))
-        in_doc = (F.col(name) + self.doc_prior for name in self._columns("doc"))
-        return self._apportion(known, [a * b for a, b in zip(in_doc, in_topics)])
-
-    def _apportion(self, counts: DataFrame, parts: list[Column]) -> DataFrame:
-        names = self._columns("part")
-        scale = F.col("word_count") / reduce(add, map(F.col, names))
-        return counts.withColumns(dict(zip(names, parts))).select(
-            "doc_id", "term", *((F.col(name) * scale).alias(name) for name in names)
+        focus = ((F.col("cluster_no") == topic).cast("double") for topic in range(self.k))
+        odds = F.array([own * _INITIAL_FOCUS + (1 - _INITIAL_FOCUS) / self.k for own in focus])
+        return join_by_size(counts.frame, clusters, ["doc_id"]).withColumn("odds", odds)
+
+    def _split(self, counts: DataFrame, tally: Snapshot) -> DataFrame:
+        """Add to every count the ``odds`` that each topic has produced it."""
+        known = join_by_size(counts, _of_docs(tally), ["doc_id"])
+        known = balanced_join(known, _of_terms(tally), ["term"], load="holders")
+        sized = known.withColumn("topic_sizes", F.lit(self._topic_sizes(tally)))
+        return sized.withColumn("odds", self._odds)
+
+    def _tally(self, split: DataFrame) -> Snapshot:
+        """The expected ``tokens`` of each topic per document and per term, in one pass."""
+        shares = split.withColumn("unit", self._unit)
+        groups = shares.groupingSets([["doc_id"], ["term"]], "doc_id", "term")
+        tally = groups.agg(F.count("*").alias("holders"), self._expected_tokens.alias("tokens"))
+        return parquet_snapshot(tally, terms=F.count("term"), tokens=self._tokens_of_all_terms)
+
+    def _topic_sizes(self, tally: Snapshot) -> list[float]:
+        smoothing = self.word_prior * max(tally.totals["terms"], 1)
+        return [(tokens or 0.0) + smoothing for tokens in tally.totals["tokens"]]
+
+    def _per_topic(self, array: str) -> list[Column]:
+        return [F.col(array)[topic] for topic in range(self.k)]
+
+    @cached_property
+    def _unit(self) -> Column:
+        return F.col("word_count") / reduce(add, self._per_topic("odds"))
+
+    @cached_property
+    def _expected_tokens(self) -> Column:
+        return F.array([F.sum(odds * F.col("unit")) for odds in self._per_topic("odds")])
+
+    @cached_property
+    def _tokens_of_all_terms(self) -> Column:
+        is_term = F.col("term").isNotNull()
+        return F.array([F.sum(F.when(is_term, tokens)) for tokens in self._per_topic("tokens")])
+
+    @cached_property
+    def _odds(self) -> Column:
+        return F.array([a * b for a, b in zip(self._doc_leanings, self._word_probabilities)])
+
+    @cached_property
+    def _doc_leanings(self) -> list[Column]:
+        return [F.coalesce(n, F.lit(0.0)) + self.doc_prior for n in self._per_topic("doc_tokens")]
+
+    @cached_property
+    def _word_probabilities(self) -> list[Column]:
+        pairs = zip(self._per_topic("term_tokens"), self._per_topic("topic_sizes"))
+        return [(tokens + self.word_prior) / size for tokens, size in pairs]
+
+    def _describe(self, docs: DataFrame, vocabulary: Snapshot, tally: Snapshot, n: int) -> Topics:
+        leanings = join_by_size(docs.select("doc_id"), _of_docs(tally), ["doc_id"], "left")
+        total = reduce(add, self._doc_leanings)
+        shares = F.array([leaning / total for leaning in self._doc_leanings])
+        mixtures = leanings.select("doc_id", F.posexplode(shares).alias("topic_no", "share"))
+
+        sizes = self._topic_sizes(tally)
+        uses = reduce(add, self._per_topic("term_tokens")) + self.word_prior * self.k
+        words = (
+            join_by_size(_of_terms(tally).frame, vocabulary.select("term", "word"), ["term"])
+            .withColumn("topic_sizes", F.lit(sizes))
+            .select(
+                F.posexplode(F.array(self._word_probabilities)).alias("topic_no", "probability"),
+                "word",
+                (uses / sum(sizes)).alias("overall"),
+            )
         )
+        # A topic is named by the words that set it furthest apart from the corpus as a whole.
+        divergence = F.col("probability") * F.ln(F.col("probability") / F.col("overall"))
+        summary = word_lists(words.withColumn("weight", divergence), ["topic_no"], n)
+        summary = summary.withColumn("token_share", F.lit(sizes)[F.col("topic_no")] / sum(sizes))
+        return Topics(mixtures, words.drop("overall"), summary)
 
-    def _tally(self, split: DataFrame) -> tuple[Snapshot, Snapshot]:
-        """The expected tokens of each topic per document, and per term."""
-
-        def sums(prefix: str) -> list[Column]:
-            pairs = zip(self._columns("part"), self._columns(prefix))
-            return [F.sum(part).alias(name) for part, name in pairs]
-
-        of_docs = split.groupBy("doc_id").agg(*sums("doc"))
-        of_terms = split.groupBy("term").agg(F.count("*").alias("holders"), *sums("term"))
-        return parquet_snapshot(of_docs), parquet_snapshot(of_terms)
 
-    def _topic_totals(self, of_terms: Snapshot) -> list[float]:
-        totals = of_terms.frame.select(*map(F.sum, self._columns("term"))).first()
-        return [(total or 0.0) + self.word_prior * max(of_terms.rows, 1) for total in totals]
+def _of_docs(tally: Snapshot) -> Snapshot:
+    return tally.where("term IS NULL").select("doc_id", F.col("tokens").alias("doc_tokens"))
 
-    def _word_probabilities(self, totals: list[float]) -> list[Column]:
-        tokens = self._columns("term")
-        return [(F.col(name) + self.word_prior) / total for name, total in zip(tokens, totals)]
 
-    def _describe(
-        self, docs: DataFrame, vocabulary: Snapshot, of_docs: Snapshot, of_terms: Snapshot, n: int
-    ) -> Topics:
-        in_doc = [F.coalesce(name, F.lit(0.0)) + self.doc_prior for name in self._columns("doc")]
-        shares = F.array(*(tokens / reduce(add, in_doc) for tokens in in_doc))
-        mixtures = join_by_size(docs.select("doc_id"), of_docs, ["doc_id"], "left").select(
-            "doc_id", F.posexplode(shares).alias("topic_no", "share")
-        )
-
-        totals = self._topic_totals(of_terms)
-        token_shares = [total / sum(totals) for total in totals]
-        in_topics = self._word_probabilities(totals)
-        overall = reduce(add, (p * share for p, share in zip(in_topics, token_shares)))
-        words = join_by_size(of_terms.frame, vocabulary.select("term", "word"), ["term"]).select(
-            F.posexplode(F.array(*in_topics)).alias("topic_no", "probability"),
-            "word",
-            overall.alias("overall"),
-        )
-        # A topic is named by the words that set it furthest apart from the corpus as a whole.
-        divergence = F.col("probability") * F.ln(F.col("probability") / F.col("overall"))
-        summary = word_lists(words.withColumn("weight", divergence), ["topic_no"], n).withColumn(
-            "token_share", F.lit(token_shares)[F.col("topic_no")]
-        )
-        return Topics(mixtures, words.drop("overall"), summary)
+def _of_terms(tally: Snapshot) -> Snapshot:
+    tokens = F.col("tokens").alias("term_tokens")
+    return tally.where("term IS NOT NULL").select("term", "holders", tokens)

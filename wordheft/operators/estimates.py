@@ -79,13 +79,13 @@ def heavy_words(docs: DataFrame, min_share: float, profile: Profile = PLAIN) ->
         return F.pmod(F.xxhash64(F.lit(row), "word"), F.lit(width)) + row * width
 
     touched = F.explode(F.array(*map(counter, range(_COUNTER_ROWS)))).alias("counter")
-    sketch = snapshot(tokens.select(touched).groupBy("counter").count()).frame
-    total = (sketch.select(F.sum("count")).first()[0] or 0) // _COUNTER_ROWS
+    sketch = snapshot(tokens.select(touched).groupBy("counter").count(), updates=F.sum("count"))
+    total = (sketch.totals["updates"] or 0) // _COUNTER_ROWS
 
     def is_heavy(count: str) -> Column:
         return F.try_divide(count, F.lit(total)) >= min_share
 
-    heavy_counters = snapshot(sketch.where(is_heavy("count")).select("counter"))
+    heavy_counters = sketch.where(is_heavy("count")).select("counter")
     for row in range(_COUNTER_ROWS):
         located = tokens.withColumn("counter", counter(row))
         tokens = balanced_join(located, heavy_counters, ["counter"], "left_semi")

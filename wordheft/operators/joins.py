@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordheft.settings import SAFE_UNIONS, broadcast_bytes, rows_per_task
+from wordheft.settings import broadcast_bytes, rows_per_task, use_safe_unions
 from wordheft.sources.scratch import Snapshot, snapshot, total_bytes
 
 # Floating-point sums can change when a lost task is redone, so they must not decide a salt.
@@ -63,12 +63,8 @@ def join_by_size(
 
 
 def stack(*tables: DataFrame) -> DataFrame:
-    """The union of tables by column name; a column that one of them lacks is null there.
-
-    Also applies ``settings.SAFE_UNIONS`` to the session, for as long as the result may be run.
-    """
-    for key, value in SAFE_UNIONS.items():
-        tables[0].sparkSession.conf.set(key, value)
+    """The union of tables by column name; a column that one of them lacks is null there."""
+    use_safe_unions(tables[0].sparkSession)
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 

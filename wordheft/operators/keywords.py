@@ -60,10 +60,11 @@ def key_lines(lines: DataFrame, doc: Sequence[str], by: Sequence[str], k: int) -
     occurrences = F.sum(F.col("word_count") * F.col("repeats")).alias("word_count")
     counts = snapshot(in_lines.groupBy(*doc, "word").agg(occurrences)).frame
     vocabulary = rarities(counts, count_documents(texts.select(*doc).distinct(), by), by=by)
-    scores = weigh(with_doc_size(counts, doc), vocabulary, by=by).select(*doc, "word", "score")
+    scores = weigh(with_doc_size(counts, doc), vocabulary, by=by)
+    scores = scores.select(*doc, "word", "score", F.col("word_count").alias("uses"))
 
     mean_score = F.sum(F.col("score") * F.col("word_count")) / F.sum("word_count")
-    scored = balanced_join(in_lines, scores, [*doc, "word"])
+    scored = balanced_join(in_lines, scores, [*doc, "word"], load="uses")
     weights = scored.groupBy(*line).agg(mean_score.alias("weight"))
     best = top_k(weights, doc, [falling("weight"), "byte_offset"], k)
     return texts.join(best, line).drop("repeats")

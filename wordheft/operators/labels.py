@@ -16,7 +16,7 @@ from wordheft.operators.links import Links
 from wordheft.operators.ordering import top_k, with_running_totals
 from wordheft.operators.scoring import weigh
 from wordheft.operators.vectors import term_vocabulary
-from wordheft.sources.scratch import snapshot
+from wordheft.sources.scratch import Snapshot, snapshot
 
 _CHI_SQUARE_DECIMALS = 6
 # Topics travel in bundles of so many columns, which saves rows without limiting their number.
@@ -29,10 +29,12 @@ def agreed_labels(topics: DataFrame) -> DataFrame:
     return topics.groupBy("doc_id").agg(agreed.alias("topic")).dropna()
 
 
-def marker_words(docs: DataFrame, labels: DataFrame, k: int, profile: Profile = PLAIN) -> DataFrame:
+def marker_words(
+    docs: DataFrame, labels: DataFrame | Snapshot, k: int, profile: Profile = PLAIN
+) -> DataFrame:
     """Each topic's ``k`` words of highest ``chi_square`` among those it holds unusually often."""
     labelled = join_by_size(docs, labels, ["doc_id"]).select("topic", "text")
-    sizes = snapshot(count_documents(labelled, ["topic"]))
+    sizes = snapshot(count_documents(labelled, ["topic"]), docs=F.sum("num_docs"))
     holders = snapshot(doc_frequencies(distinct_words(labelled, profile), ["topic"])).frame
     overall = holders.groupBy("word").agg(
         F.sum("doc_freq").alias("all_holders"), F.count("*").alias("topics")
@@ -42,7 +44,7 @@ def marker_words(docs: DataFrame, labels: DataFrame, k: int, profile: Profile =
         {
             "topic_docs": F.col("doc_freq"),
             "other_docs": F.col("all_holders") - F.col("doc_freq"),
-            "all_docs": sizes.frame.select(F.sum("num_docs")).scalar(),
+            "all_docs": F.lit(sizes.totals["docs"]).cast("bigint"),
         }
     )
     a, holding, in_topic, n = map(F.col, ("topic_docs", "all_holders", "num_docs", "all_docs"))
@@ -54,7 +56,7 @@ def marker_words(docs: DataFrame, labels: DataFrame, k: int, profile: Profile =
 
 
 def spread_labels(
-    docs: DataFrame, labels: DataFrame, steps: int, profile: Profile = PLAIN
+    docs: DataFrame, labels: DataFrame | Snapshot, steps: int, profile: Profile = PLAIN
 ) -> DataFrame:
     """The positive ``strength`` of each ``topic`` in each unlabelled document.
 
@@ -64,11 +66,9 @@ def spread_labels(
     labels = snapshot(labels)
     scores = weigh(count_words(docs, profile), term_vocabulary(docs, profile), profile)
     share_of_doc = F.col("score") / F.sum("score").over(Window.partitionBy("doc_id"))
-    entries = snapshot(
-        scores.where(F.col("score") > 0).select(
-            "doc_id", "term", "score", share_of_doc.alias("weight")
-        )
-    ).frame
+    positive = scores.where(F.col("score") > 0)
+    matrix = snapshot(positive.select("doc_id", "term", "score", share_of_doc.alias("weight")))
+    entries = matrix.frame
     term_totals = entries.groupBy("term").agg(F.sum("score").alias("all"), F.count("*").alias("n"))
     to_words = balanced_join(entries, term_totals, ["term"], load="n").select(
         "doc_id", "term", (F.col("score") / F.col("all")).alias("weight")
@@ -80,14 +80,17 @@ def spread_labels(
     one_hot = ((F.col("slot") == i).cast("double").alias(name) for i, name in enumerate(columns))
     seeds = balanced_join(labels.frame, slots, ["topic"]).select("doc_id", "bundle", *one_hot)
     reached = seeds.limit(0)
-    with Links(to_words, ["doc_id"], ["term"]) as up, Links(to_docs, ["term"], ["doc_id"]) as down:
+    with (
+        Links(to_words, ["doc_id"], ["term"], matrix.rows) as up,
+        Links(to_docs, ["term"], ["doc_id"], matrix.rows) as down,
+    ):
         for _ in range(steps):
             of_words = up.multiply(stack(seeds, reached), columns, ["bundle"])
             reached = snapshot(down.multiply(of_words, columns, ["bundle"])).frame
 
     strengths = F.posexplode(F.array(*columns)).alias("slot", "strength")
-    positive = reached.select("doc_id", "bundle", strengths).where(F.col("strength") > 0)
-    return balanced_join(positive, slots, ["bundle", "slot"]).select("doc_id", "topic", "strength")
+    present = reached.select("doc_id", "bundle", strengths).where(F.col("strength") > 0)
+    return balanced_join(present, slots, ["bundle", "slot"]).select("doc_id", "topic", "strength")
 
 
 def _topic_slots(labels: DataFrame) -> DataFrame:

@@ -43,11 +43,11 @@ def stop_words(
 
 def word_dictionary(docs: DataFrame, profile: Profile = PLAIN) -> DataFrame:
     """All words numbered from 1 by falling frequency, with the ``coverage`` of text up to each."""
-    words = snapshot(word_totals(docs, profile)).frame
-    order = [F.col("occurrences").desc(), "word"]
-    numbered = with_running_totals(words, [], order, word_no=F.lit(1), covered=F.col("occurrences"))
-    tokens = words.select(F.sum("occurrences")).scalar()
-    return numbered.withColumn("coverage", F.col("covered") / tokens).drop("covered")
+    uses = F.col("occurrences")
+    words = snapshot(word_totals(docs, profile), tokens=F.sum(uses))
+    order = [uses.desc(), "word"]
+    numbered = with_running_totals(words.frame, [], order, word_no=F.lit(1), coverage=uses)
+    return numbered.withColumn("coverage", F.col("coverage") / words.totals["tokens"])
 
 
 def in_both_scopes(rows: DataFrame) -> DataFrame:
@@ -139,8 +139,9 @@ def distinctive_words(docs: DataFrame, min_keyness: float = SIGNIFICANT_KEYNESS)
     per_word = counts.groupBy("word").agg(
         F.sum("word_count").alias("overall"), F.count("*").alias("corpora")
     )
-    per_corpus = snapshot(counts.groupBy("corpus").agg(F.sum("word_count").alias("size_in")))
-    tokens = per_corpus.frame.select(F.sum("size_in")).scalar()
+    sizes = counts.groupBy("corpus").agg(F.sum("word_count").alias("size_in"))
+    per_corpus = snapshot(sizes, tokens=F.sum("size_in"))
+    tokens = F.lit(per_corpus.totals["tokens"])
     table = balanced_join(counts, per_word, ["word"], load="corpora")
     table = balanced_join(table, per_corpus, ["corpus"], load="size_in").withColumns(
         {

@@ -37,7 +37,8 @@ LABELS = """(
 CHANGED_DOCS = """(
     WITH deciding AS (
         SELECT * FROM doc_changes WHERE change_kind IN ('put', 'delete')
-        QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY changed_at DESC, change_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY doc_id ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT doc_id, corpus, text FROM corpus_docs ANTI JOIN deciding USING (doc_id)
     UNION ALL
     SELECT doc_id, corpus, text FROM deciding WHERE change_kind = 'put')"""

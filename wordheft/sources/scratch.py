@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,21 @@ _own_folders: dict[str, OwnFolder] = {}
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A computed table with its measured number of rows and uncompressed size."""
+    """A computed table with its measured number of rows, uncompressed size and any ``totals``."""
 
     frame: DataFrame
     rows: int
     size_bytes: int
+    totals: dict[str, Any]
     folder: str | None = None
 
     def select(self, *columns: Column | str) -> Snapshot:
-        """Pick or rename columns. The measured size stays a valid upper bound."""
-        return Snapshot(self.frame.select(*columns), self.rows, self.size_bytes)
+        """Pick or rename columns. The measurements stay valid as upper bounds."""
+        return replace(self, frame=self.frame.select(*columns))
+
+    def where(self, condition: Column | str) -> Snapshot:
+        """Pick rows. The measurements stay valid as upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
 
     def release(self) -> None:
         """Free the space of a :func:`parquet_snapshot` that nothing will read again."""
@@ -38,27 +44,30 @@ class Snapshot:
             _own_folders.pop(self.folder).remove()
 
 
-def snapshot(table: DataFrame | Snapshot) -> Snapshot:
-    """Compute a table once, as a reliable checkpoint. A snapshot is returned as it is."""
+def snapshot(table: DataFrame | Snapshot, **totals: Column) -> Snapshot:
+    """Compute a table once, as a reliable checkpoint. A snapshot is returned as it is.
+
+    ``totals`` are aggregates over all rows, which are taken on the way and cost no further job.
+    """
     if isinstance(table, Snapshot):
         return table
     checkpoint_folder(table.sparkSession)
-    observed, size = _measuring(table)
-    return Snapshot(observed.checkpoint(), **size.get)
+    observed, observation = _measuring(table, totals)
+    return _measured(observed.checkpoint(), observation)
 
 
-def parquet_snapshot(table: DataFrame) -> Snapshot:
-    """Compute a table once, as Parquet.
+def parquet_snapshot(table: DataFrame, **totals: Column) -> Snapshot:
+    """Like :func:`snapshot`, but as Parquet.
 
-    It takes longer to start than :func:`snapshot`, but later readers can skip columns, its
-    space can be released, and it resets the size estimates that a loop of joins would inflate.
+    That takes longer to start, but later readers can skip columns, the space can be released,
+    and it resets the size estimates that a loop of joins would inflate without end.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "table")
-    observed, size = _measuring(table)
+    observed, observation = _measuring(table, totals)
     observed.write.parquet(f"{folder}/rows")
     frame = spark.read.schema(table.schema).parquet(literal_glob(f"{folder}/rows"))
-    return Snapshot(frame, folder=folder, **size.get)
+    return replace(_measured(frame, observation), folder=folder)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -113,6 +122,13 @@ def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
-def _measuring(table: DataFrame) -> tuple[DataFrame, Observation]:
-    size = Observation()
-    return table.observe(size, F.expr("count(*) AS rows"), total_bytes(table)), size
+def _measuring(table: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    aggregates = [F.expr("count(*) AS rows"), total_bytes(table)]
+    aggregates += [total.alias(name) for name, total in totals.items()]
+    return table.observe(observation, *aggregates), observation
+
+
+def _measured(frame: DataFrame, observation: Observation) -> Snapshot:
+    totals = dict(observation.get)
+    return Snapshot(frame, totals.pop("rows"), totals.pop("size_bytes"), totals)

@@ -104,7 +104,6 @@ class DailyKeywordStream(RevisingJob):
         """The complete counts of the days that a batch touches."""
         if self.tables.next_revision() == 0:
             return added
-        days = snapshot(added.select(*_DAY).distinct())
-        earliest = days.frame.select(F.min("read_date")).first()[0]
-        recent = self.tables.read("counts").where(F.col("read_date") >= earliest)
+        days = snapshot(added.select(*_DAY).distinct(), earliest=F.min("read_date"))
+        recent = self.tables.read("counts").where(F.col("read_date") >= days.totals["earliest"])
         return snapshot(self._add_up(balanced_join(recent, days, _DAY, "left_semi"), added)).frame
