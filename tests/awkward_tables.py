@@ -152,6 +152,7 @@ def _runs(chance: random.Random) -> dict[str, list[tuple]]:
     }
     layouts = ["word_count"] * 3 + ["doc_size"] * 3 + ["score"] * 3 + ["tf", "unknown"]
     lines = [(20, "doc_size", "a@d\t1/3"), (20, "doc_size", "b@d\t2/3")]
+    lines += [(1, "word_count", "a@stray\r\t1"), (3, "doc_size", "a@stray\r\t1/1")]
     for run, layout in [*enumerate(layouts), (9, "icf"), (3, "tf")]:
         for _ in range(25):
             parts = [chance.choice(words), chance.choice(["d", "d 2", "é,="])]

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordheft.settings import broadcast_bytes, rows_per_task, use_safe_unions
+from wordheft.settings import broadcast_bytes, rows_per_task, shuffle_partitions, use_safe_unions
 from wordheft.sources.scratch import Snapshot, snapshot, total_bytes
 
 # Floating-point sums can change when a lost task is redone, so they must not decide a salt.
 _STABLE_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampType)
+# Enough to even out the shuffle partitions; more salts would only make more copies.
+_SALTS_PER_PARTITION = 8
 
 
 def balanced_join(
@@ -100,7 +102,8 @@ def _hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Snapshot:
     )
     own, partners = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
     tasks = F.ceil(own / rows_per_task(rows.sparkSession) * F.greatest(partners, F.lit(1)))
-    salts = sides.groupBy(*on).agg(F.least(tasks, own).alias("_salts"))
+    most = F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = sides.groupBy(*on).agg(F.least(tasks, own, most).alias("_salts"))
     return snapshot(salts.where(F.col("_salts") > 1))
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from wordheft.functions.profiles import PLAIN, Profile
 from wordheft.functions.rounding import falling
 from wordheft.operators.counting import count_documents, count_words, distinct_words
-from wordheft.operators.joins import balanced_join
+from wordheft.operators.joins import balanced_join, join_by_size
 from wordheft.operators.keywords import top_keywords
 from wordheft.operators.ordering import first_row, top_k
-from wordheft.operators.scoring import score_counts
+from wordheft.operators.scoring import rarities, score_counts, weigh
 from wordheft.sources.scratch import Snapshot, snapshot
 
 
@@ -37,9 +37,19 @@ def best_documents(scores: DataFrame, terms: Snapshot, k: int) -> DataFrame:
     return top_k(relevance(scores, terms), ["search_id"], [falling("relevance"), "doc_id"], k)
 
 
-def suggest_words(scores: DataFrame, terms: Snapshot, documents: int, words: int) -> DataFrame:
-    """The weightiest words of each search's best documents that it does not contain yet."""
-    best = best_documents(scores, terms, documents).select("search_id", "doc_id")
+def suggest_words(
+    docs: DataFrame, terms: Snapshot, documents: int, words: int, profile: Profile = PLAIN
+) -> DataFrame:
+    """The weightiest words of each search's best documents that it does not contain yet.
+
+    Only those documents are scored in full, and only their words are counted across the corpus.
+    """
+    ranking = best_documents(score_searched_words(docs, terms, profile), terms, documents)
+    best = snapshot(ranking.select("search_id", "doc_id"))
+    counts = snapshot(count_words(join_by_size(docs, best, ["doc_id"], "left_semi"), profile)).frame
+    needed = counts.select("word").distinct()
+    held = balanced_join(distinct_words(docs, profile), needed, ["word"], "left_semi")
+    scores = weigh(counts, rarities(held, count_documents(docs), profile), profile)
     weights = (
         balanced_join(scores, best, ["doc_id"])
         .groupBy("search_id", "word")

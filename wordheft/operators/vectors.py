@@ -27,7 +27,10 @@ def unit_vectors(scores: DataFrame) -> DataFrame:
     a word more holders than it has documents. Meant for documents that came in one row each,
     whose words therefore fit one task.
     """
-    score, doc = F.col("score"), Window.partitionBy("doc_id")
+    score = F.col("score")
+    # A fixed order of addition gives equal texts equal weights, to the last bit.
+    doc = Window.partitionBy("doc_id").orderBy(score)
+    doc = doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     length = F.when(F.max(score).over(doc) > 0, F.sqrt(F.sum(score * score).over(doc)))
     return scores.where(score != 0).withColumn("weight", score / length).dropna(subset="weight")
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordheft.operators import search
-from wordheft.operators.scoring import score_documents
 from wordheft.plans import sql
 from wordheft.sources.tables import read_table, read_texts
 
@@ -53,8 +52,8 @@ def expand_searches(
 ) -> DataFrame:
     """Suggest further words for each search, taken from its best documents."""
     terms = search.search_terms(read_table(spark, data_dir, "saved_searches"))
-    scores = score_documents(read_texts(spark, data_dir, "corpus_docs", "doc_id"))
-    suggestions = search.suggest_words(scores, terms, documents, words)
+    docs = read_texts(spark, data_dir, "corpus_docs", "doc_id")
+    suggestions = search.suggest_words(docs, terms, documents, words)
     return suggestions.select("search_id", "rank_no", "word", "weight")
 
 

@@ -120,9 +120,9 @@ def _resume(spark: SparkSession, data_dir: str, layout: CountLayout, output: str
     vocabulary = scoring.rarities(counts, sizes, CLEANED, ["run_id"])
     if layout == WORD_COUNT:
         counts = with_doc_size(counts, ["run_id", "doc_id"])
-        stages.write_stage(counts, f"{output}/doc_size", DOC_SIZE, ["run_id"])
+        stages.write_stages(counts, {f"{output}/doc_size": DOC_SIZE}, ["run_id"], check_names=False)
     scores = scoring.weigh(counts, vocabulary, CLEANED, ["run_id"])
-    stages.write_scores(scores, f"{output}/score", ["run_id"])
+    stages.write_stages(scores, {f"{output}/score": SCORE}, ["run_id"], check_names=False)
     return scores.select(*RUN_KEY, "word_count", "doc_size", "doc_freq", "num_docs", "score")
 
 

@@ -10,6 +10,7 @@ class Location:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,6 +22,10 @@ class Location:
         """The absolute path with its scheme and authority."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path)
+
     def is_folder(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._files.isDirectory(self._path)
@@ -34,22 +39,19 @@ class Location:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
 
-    def make_folder(self) -> None:
-        """Create the folder and its parents."""
-        self._files.mkdirs(self._path)
-
     def create_marker(self) -> None:
         """Create an empty file; fails if there already is one."""
         self._files.create(self._path, False).close()
 
     def claim_for_output(self) -> None:
         """Mark a new or empty folder as an output, by a hidden file next to it."""
-        claim = self._path.getParent().suffix(f"/.{self._path.getName()}.wordheft")
-        if self._files.exists(claim):
+        parent, _, name = self.qualified().rpartition("/")
+        claim = Location(self._spark, f"{parent}/.{name}.wordheft")
+        if claim.exists():
             return
-        if self._files.exists(self._path) and self.count_entries():
+        if self.exists() and self.count_entries():
             raise FileExistsError(f"{self.qualified()} holds data that wordheft did not write")
-        self._files.create(claim).close()
+        claim.create_marker()
 
 
 class OwnFolder(Location):
@@ -57,9 +59,9 @@ class OwnFolder(Location):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self._files.exists(self._path):
+        if self.exists():
             raise FileExistsError(path)
-        self.make_folder()
+        self._files.mkdirs(self._path)
         self.path = path
 
     def remove(self) -> None:
