@@ -1,6 +1,7 @@
 """Clusters, themes, topics, latent dimensions and the classifier."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,8 +10,10 @@ import pytest
 from tests.awkward_tables import corpus_of, write_tables
 from tests.brute_force import labels_of, read_rows, unit_matrix
 from wordheft.models.classifier import CentroidClassifier
+from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.latent import place_documents
 from wordheft.plans import topics, vectors
+from wordheft.sources.scratch import snapshot
 from wordheft.sources.tables import read_table
 
 THEMES = ["sea", "farm", "city"]
@@ -64,13 +67,22 @@ def test_clusters_of_awkward_tables_are_the_same_on_a_rerun(spark, awkward_dir):
     assert [row[:2] for row in first] == [row[:2] for row in second]
 
 
-def test_just_enough_different_vectors_fill_all_clusters(spark, tmp_path):
+def test_just_enough_different_vectors_fill_all_clusters(spark, cramped, tmp_path):
     texts = ["a"] * 20 + ["a a", "a b", "a b b", "a a b", None]
     data_dir = write_tables(tmp_path, corpus_docs=corpus_of(texts))
     rows = sorted(topics.cluster_documents(spark, data_dir, k=4).collect())
     assert_settled_clusters(rows, data_dir, 4)
 
 
+def test_size_estimates_do_not_compound_over_iterations(spark, capsys):
+    docs = spark.range(40).selectExpr("id AS doc_id", "id % 2 AS half", "1 AS twins")
+    entries = snapshot(docs.selectExpr("doc_id", "doc_id % 5 AS term", "1.0D AS weight"))
+    SphericalKMeans(2, free_steps=3, tolerance=None).fit(entries, docs, ["half"]).explain("cost")
+    estimates = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert estimates
+    assert not any("E+" in estimate for estimate in estimates)
+
+
 def test_the_theme_tree_narrows_down_and_names_its_themes(spark, themed_dir, tmp_path):
     rows = topics.theme_tree(spark, themed_dir, str(tmp_path), branches=3, depth=2).collect()
     themes = {row.theme_id: row for row in stored(spark, tmp_path / "themes")}

@@ -15,7 +15,7 @@ from wordheft.functions.rounding import COSINE_DECIMALS, in_last_places
 from wordheft.operators.joins import balanced_join, join_by_size
 from wordheft.operators.links import Links, document_term_links
 from wordheft.operators.ordering import top_k
-from wordheft.sources.scratch import Snapshot, snapshot
+from wordheft.sources.scratch import LoopState, Snapshot
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,7 @@ class _Iteration:
 
     def __init__(self, k: int, by: Sequence[str], up: Links, down: Links):
         self._clusters, self._by, self._up, self._down = range(k), by, up, down
+        self._state = LoopState()
 
     def measure(self, members: DataFrame, step: int) -> DataFrame:
         """Add the ``dot`` product with each centre, and all ``squared_norms`` and ``keepers``."""
@@ -80,10 +81,10 @@ class _Iteration:
         placed = dots.join(members.hint("shuffle_hash"), "doc_id")
         placed = placed.withColumn("lot", F.xxhash64("doc_id", F.lit(str(step))))
         if self._by:
-            placed = snapshot(placed).frame
+            placed = self._state.advance(placed).frame
             totals = (total.alias(name) for name, total in self._totals.items())
             return balanced_join(placed, placed.groupBy(*self._by).agg(*totals), self._by)
-        measured = snapshot(placed, **self._totals)
+        measured = self._state.advance(placed, **self._totals)
         kinds = {"squared_norms": "array<double>", "keepers": "array<bigint>"}
         return measured.frame.withColumns(
             {name: F.lit(measured.totals[name]).cast(kind) for name, kind in kinds.items()}

@@ -17,7 +17,7 @@ from wordheft.operators.joins import join_by_size
 from wordheft.operators.links import Links, document_term_links
 from wordheft.operators.scoring import weigh
 from wordheft.operators.vectors import term_vectors, term_vocabulary, unit_vectors
-from wordheft.sources.scratch import snapshot
+from wordheft.sources.scratch import LoopState, snapshot
 
 # A direction whose squared length is below this share of the largest is rounding noise.
 _NOISE = 1e-10
@@ -73,6 +73,7 @@ def _lanczos(
     the ``fresh`` ones that were added last. ``projected`` is ``A A'`` within that basis.
     """
     known, fresh = 0, 2 * wanted
+    loop = LoopState()
     state = snapshot(_random_start(matrix, fresh)).frame
     projected = np.zeros((0, 0))
     for _ in range(_MAX_STEPS):
@@ -102,7 +103,7 @@ def _lanczos(
         known += fresh
         mapped = _product(added, fresh, up, down).withColumnRenamed("row", "image")
         joined = basis.join(mapped.hint("shuffle_hash"), "doc_id")
-        state = snapshot(joined.select("doc_id", F.concat("row", "image").alias("row"))).frame
+        state = loop.advance(joined.select("doc_id", F.concat("row", "image").alias("row"))).frame
     raise RuntimeError(f"the latent dimensions did not converge within {_MAX_STEPS} passes")
 
 

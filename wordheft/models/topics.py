@@ -13,7 +13,7 @@ from wordheft.operators.counting import count_words
 from wordheft.operators.joins import balanced_join, join_by_size
 from wordheft.operators.scoring import weigh
 from wordheft.operators.vectors import term_vocabulary, unit_vectors
-from wordheft.sources.scratch import Snapshot, parquet_snapshot, snapshot
+from wordheft.sources.scratch import LoopState, Snapshot, snapshot
 
 # The part of a document that starts in its cluster's topic; the rest is spread evenly.
 _INITIAL_FOCUS = 0.7
@@ -55,10 +55,10 @@ class TopicModel:
         scores = weigh(count_words(docs), vocabulary).where(F.col("doc_freq").between(2, most_docs))
         counts = snapshot(unit_vectors(scores).select("doc_id", "term", "word_count", "weight"))
 
-        tally = self._tally(self._initial_split(counts))
+        loop = LoopState()
+        tally = self._tally(self._initial_split(counts), loop)
         for _ in range(self.steps):
-            previous, tally = tally, self._tally(self._split(counts.frame, tally))
-            previous.release()
+            tally = self._tally(self._split(counts.frame, tally), loop)
         return self._describe(docs, vocabulary, tally, words)
 
     def _initial_split(self, counts: Snapshot) -> DataFrame:
@@ -75,12 +75,12 @@ class TopicModel:
         sized = known.withColumn("topic_sizes", F.lit(self._topic_sizes(tally)))
         return sized.withColumn("odds", self._odds)
 
-    def _tally(self, split: DataFrame) -> Snapshot:
+    def _tally(self, split: DataFrame, loop: LoopState) -> Snapshot:
         """The expected ``tokens`` of each topic per document and per term, in one pass."""
         shares = split.withColumn("unit", self._unit)
         groups = shares.groupingSets([["doc_id"], ["term"]], "doc_id", "term")
         tally = groups.agg(F.count("*").alias("holders"), self._expected_tokens.alias("tokens"))
-        return parquet_snapshot(tally, terms=F.count("term"), tokens=self._tokens_of_all_terms)
+        return loop.advance(tally, terms=F.count("term"), tokens=self._tokens_of_all_terms)
 
     def _topic_sizes(self, tally: Snapshot) -> list[float]:
         smoothing = self.word_prior * max(tally.totals["terms"], 1)

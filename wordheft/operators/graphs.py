@@ -1,13 +1,12 @@
 """Graph algorithms on edge tables with the ends ``x`` and ``y``."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordheft.operators.joins import balanced_join, stack
-from wordheft.sources.scratch import parquet_snapshot, snapshot
+from wordheft.sources.scratch import LoopState, snapshot
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -24,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor in expectation, so even a long chain takes logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    remaining = parquet_snapshot(edges.select("x", "y"))
+    loop = LoopState()
+    remaining = loop.advance(edges.select("x", "y"))
     mergers = []
     for step in count():
         neighbours = both_ways(remaining.frame).select(
@@ -40,17 +40,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged = balanced_join(merged, renamed, [end]).drop(end)
             merged = merged.withColumnRenamed("component", end)
         merged = merged.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-        previous, remaining = remaining, parquet_snapshot(merged.where("x != y").distinct())
-        previous.release()
+        remaining = loop.advance(merged.where("x != y").distinct())
         if remaining.rows == 0:
-            remaining.release()
-            return reduce(_follow_merger, reversed(mergers))
+            break
 
-
-def _follow_merger(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    onward = later.select(F.col("node").alias("component"), F.col("component").alias("final"))
-    followed = balanced_join(earlier, parquet_snapshot(onward), ["component"], "left")
-    return followed.select("node", F.coalesce("final", "component").alias("component"))
+    components = mergers.pop()
+    for merger in reversed(mergers):
+        onward = loop.advance(components.toDF("component", "final"))
+        followed = balanced_join(merger, onward, ["component"], "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+    return components
 
 
 def follow_leaders(edges: DataFrame) -> DataFrame:
@@ -61,7 +60,8 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
     takes logarithmically many passes (Blelloch, Fineman and Shun, SPAA 2012).
     """
     downhill = both_ways(edges).where(_lot(F.col("x")) < _lot(F.col("y")))
-    undecided = parquet_snapshot(downhill)
+    loop = LoopState()
+    undecided = loop.advance(downhill)
     following = undecided.frame.limit(0)
     while undecided.rows:
         preceded = undecided.frame.select(F.col("y").alias("x")).distinct()
@@ -73,9 +73,7 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
         for end in ("x", "y"):
             settled = followers.select(F.col("y").alias(end))
             open_edges = balanced_join(open_edges, settled, [end], "left_anti")
-        previous, undecided = undecided, parquet_snapshot(open_edges)
-        previous.release()
-    undecided.release()
+        undecided = loop.advance(open_edges)
     return following
 
 

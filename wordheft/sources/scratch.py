@@ -59,8 +59,9 @@ def snapshot(table: DataFrame | Snapshot, **totals: Column) -> Snapshot:
 def parquet_snapshot(table: DataFrame, **totals: Column) -> Snapshot:
     """Like :func:`snapshot`, but as Parquet.
 
-    That takes longer to start, but later readers can skip columns, the space can be released,
-    and it resets the size estimates that a loop of joins would inflate without end.
+    That takes longer to start, but its space can be released. And a checkpoint inherits the
+    size that Spark estimated for it, which every self-join squares; in a loop, planning would
+    soon drown in huge numbers. Loops therefore keep their state this way.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "table")
@@ -70,6 +71,20 @@ def parquet_snapshot(table: DataFrame, **totals: Column) -> Snapshot:
     return replace(_measured(frame, observation), folder=folder)
 
 
+class LoopState:
+    """The table that a loop replaces in every iteration; only the newest one takes up space."""
+
+    def __init__(self):
+        self._current: Snapshot | None = None
+
+    def advance(self, table: DataFrame, **totals: Column) -> Snapshot:
+        """Store the next state, which may be derived from the last, and release that one."""
+        previous, self._current = self._current, parquet_snapshot(table, **totals)
+        if previous is not None:
+            previous.release()
+        return self._current
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
