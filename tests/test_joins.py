@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordheft import settings
+from wordheft.operators.counting import join_doc_freq
 from wordheft.operators.joins import balanced_join
 from wordheft.operators.links import Links
 from wordheft.operators.ordering import top_k, with_running_totals
@@ -78,6 +79,15 @@ def test_a_key_with_half_of_all_rows_is_spread(spark, unaided, load):
     assert largest_partition(joined) < 4_000
 
 
+def test_a_hot_word_that_the_vocabulary_underrates_is_spread(spark, unaided):
+    counts = spark.range(20_000, numPartitions=8).withColumn("word", F.col("id") % 2 * F.col("id"))
+    vocabulary = counts.select("word", F.lit(1).alias("doc_freq")).distinct()
+    limits = {settings.BROADCAST_BYTES: "1000", settings.ROWS_PER_TASK: "100"}
+    with settings.preferring(spark, limits):
+        joined = join_doc_freq(counts, vocabulary, is_foreign=True)
+    assert largest_partition(joined) < 4_000
+
+
 def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):
     best = top_k(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
     best.explain()

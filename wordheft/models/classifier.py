@@ -73,7 +73,7 @@ class CentroidClassifier:
 
     def _closest(self, docs: DataFrame) -> DataFrame:
         counts = count_words(docs.select("doc_id", "given_topic", "text"))
-        vectors = unit_vectors(weigh(counts, self.vocabulary))
+        vectors = unit_vectors(weigh(counts, self.vocabulary, is_foreign=True))
         is_own = F.col("topic").eqNullSafe(F.col("given_topic"))
         of_others = F.col("centre") - F.when(is_own, F.col("weight")).otherwise(0.0)
         dots = (

@@ -56,7 +56,8 @@ def fit_latent_space(docs: DataFrame, dimensions: int, tolerance: float = 0.08)
 
 def place_documents(docs: DataFrame, words: DataFrame) -> DataFrame:
     """The ``coordinate`` of new documents in each ``dimension_no`` of a fitted space."""
-    vectors = unit_vectors(weigh(count_words(docs.select("doc_id", "text")), words))
+    counts = count_words(docs.select("doc_id", "text"))
+    vectors = unit_vectors(weigh(counts, words, is_foreign=True))
     return (
         vectors.select("doc_id", "weight", F.posexplode("loadings").alias("at", "loading"))
         .groupBy("doc_id", (F.col("at") + 1).alias("dimension_no"))

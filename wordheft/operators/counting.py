@@ -92,10 +92,18 @@ def join_num_docs(rows: DataFrame, sizes: DataFrame, by: Sequence[str] = ()) ->
 
 
 def join_doc_freq(
-    counts: DataFrame, vocabulary: DataFrame | Snapshot, by: Sequence[str] = ()
+    counts: DataFrame,
+    vocabulary: DataFrame | Snapshot,
+    by: Sequence[str] = (),
+    is_foreign: bool = False,
 ) -> DataFrame:
-    """Add ``doc_freq``, and whatever else the vocabulary knows, to the rows of each word."""
-    return balanced_join(counts, vocabulary, [*by, "word"], load="doc_freq")
+    """Add ``doc_freq``, and whatever else the vocabulary knows, to the rows of each word.
+
+    The vocabulary tells the join which words are hot. Mark it ``is_foreign`` if it cannot,
+    because it comes from other documents or lacks the commonest words.
+    """
+    keys = [*by, "word"]
+    return balanced_join(counts, vocabulary, keys, load="doc_freq", load_is_guess=is_foreign)
 
 
 def with_doc_freq(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -36,9 +36,11 @@ def balanced_join(
     * Otherwise, if its column ``load`` tells how many rows each key has, the busiest keys that
       fit are broadcast and only the rows of the long tail are shuffled.
     * Otherwise the keys are counted, and each hot one is salted over as many tasks as it needs.
-      With ``load_is_guess``, so are those of the long tail.
+      So are those of the long tail with ``load_is_guess``, which is also the choice if a hot key
+      may be missing from ``table``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    All rows of a key must state the same load. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
     table = snapshot(table)
     if _fits_broadcast(table):

@@ -60,13 +60,14 @@ def weigh(
     vocabulary: DataFrame | Snapshot,
     profile: Profile = PLAIN,
     by: Sequence[str] = (),
+    is_foreign: bool = False,
 ) -> DataFrame:
     """Add the vocabulary's columns, ``tf`` and ``score`` to counts with document sizes.
 
-    Words outside the vocabulary are left out.
+    Words outside the vocabulary are left out. See ``counting.join_doc_freq`` for ``is_foreign``.
     """
-    tf = profile.tf()
-    return join_doc_freq(counts, vocabulary, by).withColumns({"tf": tf, "score": tf * F.col("icf")})
+    known = join_doc_freq(counts, vocabulary, by, is_foreign)
+    return known.withColumn("tf", profile.tf()).withColumn("score", F.col("tf") * F.col("icf"))
 
 
 def score_counts(

@@ -98,7 +98,7 @@ def join_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = counting.unique_lines(read_table(spark, data_dir, "corpus_lines"))
     held = counting.distinct_words(read_texts(spark, data_dir, "corpus_docs"))
     counts = counting.count_words_by(lines, LINE_DOC)
-    return counting.join_doc_freq(counts, counting.doc_frequencies(held))
+    return counting.join_doc_freq(counts, counting.doc_frequencies(held), is_foreign=True)
 
 
 JOIN_DOC_FREQ_SQL = f"""

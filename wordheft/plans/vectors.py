@@ -21,7 +21,7 @@ def document_vectors(spark: SparkSession, data_dir: str, output: str | None = No
     docs = read_texts(spark, data_dir, "corpus_docs", "doc_id")
     numbered = vectors.number_vocabulary(build_vocabulary(docs))
     vocabulary = write_table(numbered, f"{output}/vocabulary")
-    weights = vectors.unit_vectors(weigh(count_words(docs), vocabulary))
+    weights = vectors.unit_vectors(weigh(count_words(docs), vocabulary, is_foreign=True))
     entries = snapshot(weights.select("doc_id", "word_no", "word", "weight")).frame
     write_table(vectors.sparse_rows(entries), f"{output}/vectors")
     return entries
