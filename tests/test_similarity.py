@@ -42,11 +42,14 @@ def test_a_threshold_that_every_pair_meets_is_refused(sample_index):
         sample_index.pairs(0.0)
 
 
-def test_rough_neighbours_are_exact_and_nearly_complete(spark, small_dir, sample_cosines):
-    ids, cosines = sample_cosines
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_rough_neighbours_are_exact_and_nearly_complete(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    ids, matrix = unit_matrix(data_dir)
+    cosines = matrix @ matrix.T
     place = {doc_id: at for at, doc_id in enumerate(ids)}
     found = {doc_id: [] for doc_id in ids}
-    for row in sorted(similarity.approx_nearest_documents(spark, small_dir).collect()):
+    for row in sorted(similarity.approx_nearest_documents(spark, data_dir).collect()):
         assert row.cosine == pytest.approx(cosines[place[row.doc_id], place[row.neighbor_id]])
         found[row.doc_id].append(place[row.neighbor_id])
         assert row.rank_no == len(found[row.doc_id]) <= 5

@@ -34,11 +34,6 @@ class Location:
         """The number of files and folders directly in this folder."""
         return len(self._files.listStatus(self._path))
 
-    def subfolders(self) -> list[str]:
-        """The full paths of the folders directly in this one."""
-        entries = self._files.listStatus(self._path)
-        return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
-
     def create_marker(self) -> None:
         """Create an empty file; fails if there already is one."""
         self._files.create(self._path, False).close()
