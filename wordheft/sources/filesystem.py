@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,10 @@ class Location:
         """The absolute path with its scheme and authority."""
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The qualified path with its special characters percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
@@ -34,9 +39,10 @@ class Location:
         """The number of files and folders directly in this folder."""
         return len(self._files.listStatus(self._path))
 
-    def create_marker(self) -> None:
-        """Create an empty file; fails if there already is one."""
-        self._files.create(self._path, False).close()
+    def create_file(self, content: bytes = b"") -> None:
+        """Create a small file, by default an empty marker; fails if there already is one."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(content)
 
     def claim_for_output(self) -> None:
         """Mark a new or empty folder as an output, by a hidden file next to it."""
@@ -46,7 +52,7 @@ class Location:
             return
         if self.exists() and self.count_entries():
             raise FileExistsError(f"{self.qualified()} holds data that wordheft did not write")
-        claim.create_marker()
+        claim.create_file()
 
 
 class OwnFolder(Location):
