@@ -6,12 +6,18 @@ Where SQL can state a result, a DuckDB statement of it stands beside the query,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordheft.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
 from wordheft.llm.exact_dedup import mark_exact_copies
+from wordheft.llm.labels import is_held_out
+from wordheft.llm.neighbours import nearest_neighbours
 from wordheft.llm.packing import pack_documents
+from wordheft.llm.quality import fit_quality, score_quality
 from wordheft.llm.sharding import plan_shards
+from wordheft.llm.simhash import simhash_groups
 from wordheft.llm.tables import read_whole
 from wordheft.llm.token_files import read_token_files, write_token_files
 from wordheft.llm.tokenizer import Tokenizer, vocabulary_path
+from wordheft.llm.toxicity import fit_toxicity, score_toxicity
 from wordheft.sources.scratch import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -23,6 +29,11 @@ def training_tokenizer(folder: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(vocabulary_path(TOKENIZER_FILE, folder))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but those held out for evaluation."""
+    return read_whole(spark, data_dir, "labels").where(~is_held_out())
+
+
 def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as bit-packed ids, and list each with a checksum of what is stored."""
     path = output or new_folder(spark, "tokens")
@@ -34,13 +45,13 @@ def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     docs = read_whole(spark, data_dir, "documents")
-    return piece_checksums(pack_documents(docs, training_tokenizer()))
+    return with_checksums(pack_documents(docs, training_tokenizer())).drop("ids")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the checksum of their ids."""
+    origin, checksum = ["doc_id", "piece", "start", "length"], F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*origin, checksum, "sequence_id", "offset", "ids")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +70,11 @@ FROM digests WINDOW copies AS (PARTITION BY text_sha256)
 """
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of 3-word shingles, and its group when 2 bits may differ."""
+    return simhash_groups(read_whole(spark, data_dir, "documents"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot.
 
@@ -68,3 +84,35 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     plan = plan_shards(read_whole(spark, data_dir, "documents"), shards)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read_whole(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read_whole(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    vectors = read_whole(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def bpe_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its multilingual BPE ids and of the bytes that they decode to."""
+    vocabulary = Vocabulary.from_file(vocabulary_path(RANKS_FILE))
+    encoded = encode_texts(read_whole(spark, data_dir, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
