@@ -1,7 +1,5 @@
 """Rounded comparisons, so that rankings do not depend on the order in which sums were taken."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,11 +8,12 @@ COSINE_DECIMALS = 9
 
 
 def in_last_places(value: Column, decimals: int) -> Column:
-    """A value rounded half up, as a whole number of units of its last decimal.
+    """A value as the nearest whole number of units of its last decimal.
 
-    It orders like ``round`` and avoids the per-row decimal conversion that ``round`` makes.
+    It orders like ``round`` and avoids the per-row decimal conversion that ``round`` makes. The
+    number is a double, as sums over whole clusters have more such units than 64 bits can count.
     """
-    return F.floor(value * 10.0**decimals + 0.5)
+    return F.rint(value * 10.0**decimals)
 
 
 def falling(column: str, decimals: int = SCORE_DECIMALS) -> Column:
@@ -24,4 +23,4 @@ def falling(column: str, decimals: int = SCORE_DECIMALS) -> Column:
 
 def reaches(column: str, threshold: float, decimals: int = SCORE_DECIMALS) -> Column:
     """Whether the rounded value is at least ``threshold``."""
-    return in_last_places(F.col(column), decimals) >= math.floor(threshold * 10.0**decimals + 0.5)
+    return in_last_places(F.col(column), decimals) >= float(round(threshold * 10.0**decimals))
