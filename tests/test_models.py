@@ -12,6 +12,7 @@ from tests.brute_force import labels_of, read_rows, unit_matrix
 from wordheft.models.classifier import CentroidClassifier
 from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.latent import place_documents
+from wordheft.models.themes import word_lists
 from wordheft.plans import topics, vectors
 from wordheft.sources.scratch import snapshot
 from wordheft.sources.tables import read_table
@@ -114,6 +115,26 @@ def test_the_topic_model_recovers_planted_topics_and_a_mixture(spark, themed_dir
     )
 
 
+def test_the_topic_model_keeps_common_and_unique_words(spark, tmp_path):
+    chance = random.Random(3)
+    words = ([f"{THEMES[n % 3]}{w}" for w in chance.sample(range(12), 11)] for n in range(120))
+    texts = [" ".join([*own, "the", f"unique{n}"]) for n, own in enumerate(words)] + ["the"]
+    data_dir = write_tables(tmp_path / "data", corpus_docs=corpus_of(texts))
+    shares = np.zeros((121, 3))
+    for row in topics.topic_model(spark, data_dir, str(tmp_path / "out"), k=3).collect():
+        (theme,) = {word.rstrip("0123456789") for word in row.top_words}
+        shares[row.doc_id, THEMES.index(theme)] = row.share
+    np.testing.assert_allclose(shares.sum(axis=1), 1)
+    assert (shares[:120].argmax(axis=1) == np.arange(120) % 3).all()
+    modelled = {row.word for row in stored(spark, tmp_path / "out/topic_words")}
+    assert modelled == set(" ".join(texts).split())
+
+
+def test_huge_weights_are_still_ranked(spark):
+    weights = spark.createDataFrame([("a", 1e7), ("b", 2e7), ("z", 9e7)], ["word", "weight"])
+    assert word_lists(weights, [], 2).first().top_words == ["z", "b"]
+
+
 def assert_strongest_dimensions(rows, data_dir: str) -> np.ndarray:
     ids, matrix = unit_matrix(data_dir)
     products = matrix @ matrix.T

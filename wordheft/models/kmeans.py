@@ -78,7 +78,7 @@ class _Iteration:
         """Add the ``dot`` product with each centre, and all ``squared_norms`` and ``keepers``."""
         centres = self._up.send(members.drop(*self._by), **self._contributions)
         dots = self._down.send(centres, **self._products)
-        placed = dots.join(members.hint("shuffle_hash"), "doc_id")
+        placed = dots.join(members, "doc_id")
         placed = placed.withColumn("lot", F.xxhash64("doc_id", F.lit(str(step))))
         if self._by:
             placed = self._state.advance(placed).frame

@@ -103,7 +103,7 @@ def _lanczos(
         added = basis.withColumn("row", F.slice("row", known + 1, fresh))
         known += fresh
         mapped = _product(added, fresh, up, down).withColumnRenamed("row", "image")
-        joined = basis.join(mapped.hint("shuffle_hash"), "doc_id")
+        joined = basis.join(mapped, "doc_id")
         state = loop.advance(joined.select("doc_id", F.concat("row", "image").alias("row"))).frame
     raise RuntimeError(f"the latent dimensions did not converge within {_MAX_STEPS} passes")
 

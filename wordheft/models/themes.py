@@ -77,9 +77,10 @@ def grow_theme_tree(
 ) -> ThemeTree:
     """Split the corpus into ``branches`` themes, then each of those, down to ``depth`` levels.
 
-    All themes of a level are split in the same jobs. One with fewer than ``min_split`` different
-    documents stays a leaf. A theme's id is its path, such as "0.2.1", and a document is placed
-    in every theme on its path; one without a positive score only in the root.
+    All themes of a level are split in the same jobs, until their documents have settled. One with
+    fewer than ``min_split`` different documents stays a leaf. A theme's id is its path, such as
+    "0.2.1", and a document is placed in every theme on its path; one without a positive score
+    only in the root.
     """
     vectors = _DistinctVectors(docs)
     current = vectors.docs.withColumn("theme_id", F.lit(ROOT_THEME))
@@ -90,7 +91,7 @@ def grow_theme_tree(
             break
         leaves.append(balanced_join(current, large, ["theme_id"], "left_anti", load="count"))
         parents = balanced_join(current, large, ["theme_id"], "left_semi", load="count")
-        splitter = SphericalKMeans(branches, free_steps=5, tolerance=None, seed=level)
+        splitter = SphericalKMeans(branches, free_steps=5, seed=level)
         children = splitter.fit(vectors.entries, parents, ["theme_id"])
         child_id = F.concat_ws(".", "theme_id", "cluster_no").alias("theme_id")
         current = snapshot(children.select("doc_id", "twins", child_id)).frame

@@ -1,5 +1,6 @@
 """Overlapping topics: latent Dirichlet allocation, fitted by expectation maximization."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import add
@@ -17,6 +18,8 @@ from wordheft.sources.scratch import LoopState, Snapshot, snapshot
 
 # The part of a document that starts in its cluster's topic; the rest is spread evenly.
 _INITIAL_FOCUS = 0.7
+# Keeps a word that every document holds in the model.
+_LEAST_RARITY = 0.01
 
 
 @dataclass(frozen=True)
@@ -37,36 +40,45 @@ class Topics:
 class TopicModel:
     """Learns ``k`` topics from word counts.
 
-    Words in a single document, or in more than ``max_doc_share`` of them, tell no topics apart
-    and are not modelled; there is no limit on the number of the others. Starting from a rough
-    clustering takes far fewer iterations than a random start. The priors are pseudo-counts.
+    Every word is modelled, but its counts are damped the less it can tell topics apart: if it is
+    in most documents, or in hardly any (Wilson and Chew, "Term weighting schemes for latent
+    Dirichlet allocation", NAACL 2010). Fitting ends once an iteration changes the log-likelihood
+    by less than ``tolerance`` per word. Starting from a rough clustering takes far fewer
+    iterations than a random start. The priors are pseudo-counts.
     """
 
     k: int
-    steps: int = 5
-    max_doc_share: float = 0.2
+    tolerance: float = 0.01
+    max_steps: int = 100
     doc_prior: float = 0.1
     word_prior: float = 0.1
 
     def fit(self, docs: DataFrame, words: int = 10) -> Topics:
-        """Fit the model. A document without modelled words gets equal shares of all topics."""
+        """Fit the model. A document without words gets equal shares of all topics."""
         vocabulary = term_vocabulary(docs)
-        most_docs = F.greatest(F.col("num_docs") * self.max_doc_share, F.lit(2))
-        scores = weigh(count_words(docs), vocabulary).where(F.col("doc_freq").between(2, most_docs))
-        counts = snapshot(unit_vectors(scores).select("doc_id", "term", "word_count", "weight"))
+        rarity = F.least(F.col("icf"), F.lit(1.0)) + _LEAST_RARITY
+        damped = F.col("word_count") * rarity * F.col("doc_freq") / (F.col("doc_freq") + 2)
+        scores = weigh(count_words(docs), vocabulary).withColumn("word_count", damped)
+        counts = snapshot(scores.select("doc_id", "term", "word_count", "doc_freq", "score")).frame
 
         loop = LoopState()
-        tally = self._tally(self._initial_split(counts), loop)
-        for _ in range(self.steps):
-            tally = self._tally(self._split(counts.frame, tally), loop)
-        return self._describe(docs, vocabulary, tally, words)
-
-    def _initial_split(self, counts: Snapshot) -> DataFrame:
-        docs = snapshot(counts.frame.select("doc_id", F.lit(1).alias("twins")).distinct()).frame
-        clusters = SphericalKMeans(self.k, free_steps=5, tolerance=None).fit(counts, docs)
-        focus = ((F.col("cluster_no") == topic).cast("double") for topic in range(self.k))
+        tally, before = self._tally(self._initial_split(counts), loop), math.inf
+        for _ in range(self.max_steps):
+            tally = self._tally(self._split(counts, tally), loop)
+            likelihood = tally.totals["likelihood"] or 0.0
+            if abs(likelihood - before) < self.tolerance:
+                return self._describe(docs, vocabulary, tally, words)
+            before = likelihood
+        raise RuntimeError(f"the topics did not settle within {self.max_steps} iterations")
+
+    def _initial_split(self, counts: DataFrame) -> DataFrame:
+        shared = unit_vectors(counts.where(F.col("doc_freq") > 1))
+        vectors = snapshot(shared.select("doc_id", "term", "weight"))
+        docs = snapshot(vectors.frame.select("doc_id", F.lit(1).alias("twins")).distinct()).frame
+        clusters = SphericalKMeans(self.k, free_steps=5, tolerance=None).fit(vectors, docs)
+        focus = (F.col("cluster_no").eqNullSafe(topic).cast("double") for topic in range(self.k))
         odds = F.array([own * _INITIAL_FOCUS + (1 - _INITIAL_FOCUS) / self.k for own in focus])
-        return join_by_size(counts.frame, clusters, ["doc_id"]).withColumn("odds", odds)
+        return join_by_size(counts, clusters, ["doc_id"], "left").withColumn("odds", odds)
 
     def _split(self, counts: DataFrame, tally: Snapshot) -> DataFrame:
         """Add to every count the ``odds`` that each topic has produced it."""
@@ -79,8 +91,17 @@ class TopicModel:
         """The expected ``tokens`` of each topic per document and per term, in one pass."""
         shares = split.withColumn("unit", self._unit)
         groups = shares.groupingSets([["doc_id"], ["term"]], "doc_id", "term")
-        tally = groups.agg(F.count("*").alias("holders"), self._expected_tokens.alias("tokens"))
-        return loop.advance(tally, terms=F.count("term"), tokens=self._tokens_of_all_terms)
+        count = F.col("word_count")
+        tally = groups.agg(
+            F.count("*").alias("holders"),
+            self._expected_tokens.alias("tokens"),
+            F.sum(count).alias("words"),
+            # The odds add up to a word's probability times a constant of its document.
+            F.sum(count * F.ln(count / F.col("unit"))).alias("log_likelihood"),
+        )
+        per_word = F.sum("log_likelihood") / F.sum("words")
+        totals = {"terms": F.count("term"), "tokens": self._tokens_of_all_terms}
+        return loop.advance(tally, likelihood=per_word, **totals)
 
     def _topic_sizes(self, tally: Snapshot) -> list[float]:
         smoothing = self.word_prior * max(tally.totals["terms"], 1)
