@@ -44,6 +44,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
+@pytest.fixture(params=[1, 4, 10**6], ids=["byte_splits", "small_splits", "one_split"])
+def any_split(spark, request):
+    """Text files are read in ranges of several sizes."""
+    with settings.preferring(spark, {settings.SPLIT_BYTES: str(request.param)}):
+        yield
+
+
 @pytest.fixture
 def cramped(spark):
     """Limits so low that small tables take the plans meant for huge ones."""

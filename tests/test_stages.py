@@ -37,19 +37,59 @@ def test_reading_undoes_writing(spark, scores, tmp_path, layout):
     assert sorted(restored.collect()) == sorted(scores.select(restored.columns).collect())
 
 
-def test_a_word_that_opens_a_file_keeps_its_byte_order_mark(spark, tmp_path):
+def test_a_word_that_opens_a_file_keeps_its_byte_order_mark(spark, tmp_path, any_split):
     counts = spark.createDataFrame([("d", "\ufeffw", 1)], ["doc_id", "word", "word_count"])
     write_stage(counts, str(tmp_path / "stage"), WORD_COUNT)
     assert read_stage(spark, str(tmp_path / "stage"), WORD_COUNT).collect() == counts.collect()
 
 
-def test_large_files_are_read_in_splits(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stages, "WHOLE_FILE_BYTES", 10)
+def test_files_are_read_alike_in_one_split_and_in_many(spark, tmp_path, any_split):
     (tmp_path / "part-0").write_text("d@a\t0.5\n")
-    (tmp_path / "part-1").write_text("d@b\t2.5E-1\nd@c@\t1")
+    (tmp_path / "part-1.gz").write_text("d@b\t2.5E-1\nd@c@\t1")
+    (tmp_path / "part-2").touch()
     restored = read_stage(spark, str(tmp_path), SCORE).collect()
     assert sorted(restored) == [("d", "a", 0.5), ("d", "b", 0.25), ("d", "c@", 1.0)]
 
+    (tmp_path / "part-2").write_bytes("\n\ufeffé\r\n\n\n".encode())
+    lines = stages.read_stage_lines(spark, str(tmp_path / "part-2")).collect()
+    assert sorted(row.text for row in lines) == ["", "", "", "\ufeffé\r"]
+
+
+def test_a_negative_score_is_read_back(spark, tmp_path):
+    scores = spark.createDataFrame([("d", "a", -0.25), ("d", "b", -1e-9)], ["doc_id", "word", "score"])
+    write_scores(scores, str(tmp_path / "out"))
+    assert sorted(read_stage(spark, str(tmp_path / "out"), SCORE).collect()) == scores.collect()
+
+
+def test_null_and_empty_corpora_stay_apart(spark, tmp_path):
+    names = [None, "", "__EMPTY__", "__EMPTY___", "__HIVE_DEFAULT_PARTITION__", "__", "a+b"]
+    rows = [(name, f"d{n}", "w", 1) for n, name in enumerate(names)]
+    counts = spark.createDataFrame(rows, ["corpus", "doc_id", "word", "word_count"])
+    assert set(write_table(counts, str(tmp_path / "table"), ["corpus"]).collect()) == set(rows)
+    write_stage(counts, str(tmp_path / "text"), WORD_COUNT, ["corpus"])
+    restored = read_stage(spark, str(tmp_path / "text"), WORD_COUNT, ["corpus"])
+    assert set(restored.collect()) == set(rows)
+    assert len(list(tmp_path.glob("*/corpus=*"))) == 2 * len(names)
+
+
+def test_name_order_holds_beyond_a_thousand_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "LINES_PER_FILE", 1)
+    counts = spark.range(1010).selectExpr("'d' AS doc_id", "hex(id) AS word", "1 AS word_count")
+    alone = spark.newSession()
+    alone.conf.set("spark.sql.shuffle.partitions", 1)
+    write_stage(alone.createDataFrame(counts.toArrow()), str(tmp_path / "out"), WORD_COUNT)
+    keys = keys_of(stored_lines(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/part-*"))) == len(keys) == 1010
+    assert keys == sorted(keys)
+
+
+def test_sorted_scores_take_two_passes_over_the_text(spark, awkward_dir, cramped, tmp_path):
+    docs = read_table(spark, awkward_dir, "documents").select("doc_id", "text")
+    texts_read = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda text: texts_read.add(1) or text)
+    write_scores(score_documents(docs.withColumn("text", noted("text"))), str(tmp_path / "out"))
+    assert texts_read.value == 2 * docs.count()
+
 
 def test_a_malformed_line_fails_unless_it_may_be_skipped(spark, tmp_path):
     # The log line is made up for the test.

@@ -16,11 +16,11 @@ from wordheft.plans.folders import FOLDER_RUNS, score_folders
 from wordheft.plans.scoring import score_table
 from wordheft.session import session_builder
 from wordheft.sources.filesystem import require_apart
-from wordheft.sources.folders import stream_corpus
+from wordheft.sources.folders import watch_folders
 from wordheft.sources.scratch import release_folders, snapshot
 from wordheft.sources.stages import read_stage
 from wordheft.sources.tables import spread, write_table
-from wordheft.streaming.scores import ScoreStream
+from wordheft.streaming.scores import FileScoreStream
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -36,7 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _score_folders(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score folders of text files, each on its own, into sorted text."""
-    score_folders(spark, options.folders, options.output, FOLDER_RUNS[options.profile])
+    run = FOLDER_RUNS[options.profile]
+    score_folders(spark, options.folders, options.output, run, options.unpack)
 
 
 def _score_folder(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,8 +55,8 @@ def _score_table(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score each file that lands in a subfolder of ROOT, against a background vocabulary."""
     require_apart(spark, options.output, [options.root])
-    job = ScoreStream(spark, options.output, load_background(spark, options.data_dir))
-    job.start(stream_corpus(spark, options.root), options.interval).awaitTermination()
+    job = FileScoreStream(spark, options.output, load_background(spark, options.data_dir))
+    job.start(watch_folders(spark, options.root), options.interval).awaitTermination()
 
 
 def _diff(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -97,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = command("score-folders", _score_folders)
     folders.add_argument("folders", nargs="+")
     folders.add_argument("--profile", choices=FOLDER_RUNS, default="plain")
+    folders.add_argument("--unpack", action="store_true", help="unpack .gz, .bz2 and .deflate")
 
     folder = command("score-folder", _score_folder)
     folder.add_argument("folder")

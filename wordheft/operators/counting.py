@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordheft.functions.profiles import PLAIN, Profile
-from wordheft.operators.joins import balanced_join
+from wordheft.operators.joins import balanced_join, stack
 from wordheft.sources.scratch import Snapshot, snapshot
 
 # A document that comes as lines is identified by its corpus and its name there.
@@ -65,6 +65,20 @@ def count_words_by(texts: DataFrame, keys: Sequence[str], profile: Profile = PLA
     return tokens.groupBy(*keys, "word").agg(F.count("*").alias("word_count"))
 
 
+def count_words_in_pieces(
+    pieces: DataFrame, doc: Sequence[str], profile: Profile = PLAIN
+) -> DataFrame:
+    """:func:`count_words` for documents in pieces. Those whose piece ``is_whole`` skip the shuffle."""
+    in_rows = count_words(pieces.select(*doc, "is_whole", "text"), profile)
+    counted = snapshot(in_rows, partial=F.count_if(~F.col("is_whole")))
+    whole = counted.frame.where("is_whole").drop("is_whole")
+    if not counted.totals["partial"]:
+        return whole
+    parts = counted.frame.where("NOT is_whole").groupBy(*doc, "word")
+    added = snapshot(parts.agg(F.sum("word_count").alias("word_count"))).frame
+    return stack(whole, with_doc_size(added, doc))
+
+
 def doc_sizes(counts: DataFrame, doc: Sequence[str]) -> DataFrame:
     """``doc_size``, the number of words with repeats, of every document that has any."""
     return counts.groupBy(*doc).agg(F.sum("word_count").alias("doc_size"))
@@ -96,14 +110,17 @@ def join_doc_freq(
     vocabulary: DataFrame | Snapshot,
     by: Sequence[str] = (),
     is_foreign: bool = False,
+    keep_unknown: bool = True,
 ) -> DataFrame:
     """Add ``doc_freq``, and whatever else the vocabulary knows, to the rows of each word.
 
-    The vocabulary tells the join which words are hot. Mark it ``is_foreign`` if it cannot,
-    because it comes from other documents or lacks the commonest words.
+    A word that it lacks has ``doc_freq`` 0, or is left out without ``keep_unknown``. The
+    vocabulary tells the join which words are hot. Mark it ``is_foreign`` if it cannot, because it
+    comes from other documents or lacks the commonest words.
     """
-    keys = [*by, "word"]
-    return balanced_join(counts, vocabulary, keys, load="doc_freq", load_is_guess=is_foreign)
+    how = "left" if keep_unknown else "inner"
+    joined = balanced_join(counts, vocabulary, [*by, "word"], how, "doc_freq", is_foreign)
+    return joined.fillna(0, "doc_freq") if keep_unknown else joined
 
 
 def with_doc_freq(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

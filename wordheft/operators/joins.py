@@ -36,22 +36,23 @@ def balanced_join(
     * Otherwise, if its column ``load`` tells how many rows each key has, the busiest keys that
       fit are broadcast and only the rows of the long tail are shuffled.
     * Otherwise the keys are counted, and each hot one is salted over as many tasks as it needs.
-      So are those of the long tail with ``load_is_guess``, which is also the choice if a hot key
-      may be missing from ``table``.
+      So are those of the long tail if their load calls for it, or with ``load_is_guess``, which is
+      also the choice if a hot key may be missing from ``table``.
 
     All rows of a key must state the same load. ``how`` is ``inner``, ``left``, ``left_semi`` or
     ``left_anti``.
     """
     table = snapshot(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return _join(rows, F.broadcast(table.frame), on, how)
     if load is None:
         return _join_salted(rows, table.frame, on, how)
 
-    in_head = _busiest_that_fit(table.frame, load)
+    in_head, tail_load = _busiest_that_fit(table.frame, load)
     head, tail = table.frame.where(in_head), table.frame.where(~in_head)
     tail_rows = _join(rows, F.broadcast(head.select(*on)), on, "left_anti")
-    joined_tail = (_join_salted if load_is_guess else _join)(tail_rows, tail, on, how)
+    may_be_hot = load_is_guess or tail_load > rows_per_task(rows.sparkSession)
+    joined_tail = (_join_salted if may_be_hot else _join)(tail_rows, tail, on, how)
     if how == "left_anti":
         return joined_tail
     joined_head = _join(rows, F.broadcast(head), on, "inner" if how == "left" else how)
@@ -63,7 +64,7 @@ def join_by_size(
 ) -> DataFrame:
     """Like :func:`balanced_join`, for keys that cannot be hot, such as a one-row document's id."""
     table = snapshot(table)
-    return _join(rows, F.broadcast(table.frame) if _fits_broadcast(table) else table.frame, on, how)
+    return _join(rows, F.broadcast(table.frame) if fits_broadcast(table) else table.frame, on, how)
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def _fits_broadcast(table: Snapshot) -> bool:
+def fits_broadcast(table: Snapshot) -> bool:
+    """Whether the measured size of a table allows sending it to every executor."""
     return table.size_bytes <= broadcast_bytes(table.frame.sparkSession)
 
 
@@ -86,7 +88,7 @@ def _join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     hot = _hot_keys(rows, table, on)
     if hot.rows == 0:
         return _join(rows, table, on, how)
-    salts = F.broadcast(hot.frame.where(_busiest_that_fit(hot.frame, "_salts")))
+    salts = F.broadcast(hot.frame.where(_busiest_that_fit(hot.frame, "_salts")[0]))
     num_salts = F.coalesce("_salts", F.lit(1))
     stable = [field.name for field in rows.schema if isinstance(field.dataType, _STABLE_TYPES)]
     one_salt = F.pmod(F.xxhash64(*on, *stable), num_salts)
@@ -109,10 +111,10 @@ def _hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Snapshot:
     return snapshot(salts.where(F.col("_salts") > 1))
 
 
-def _busiest_that_fit(table: DataFrame, load: str) -> Column:
-    """A filter for the rows of highest ``load`` that together fit the broadcast limit.
+def _busiest_that_fit(table: DataFrame, load: str) -> tuple[Column, int]:
+    """A filter for the rows of highest ``load`` that fit a broadcast, and a bound on the others'.
 
-    It is found from a histogram of bytes by the bit length of the load: at most 64 rows.
+    They are found from a histogram of bytes by the bit length of the load: at most 64 rows.
     """
     magnitude = F.length(F.bin(F.coalesce(load, F.lit(0))))
     histogram = table.groupBy(magnitude).agg(total_bytes(table)).collect()
@@ -120,5 +122,5 @@ def _busiest_that_fit(table: DataFrame, load: str) -> Column:
     for bits, size_bytes in sorted(histogram, reverse=True):
         room -= size_bytes
         if room < 0:
-            return magnitude > bits
-    return F.lit(True)
+            return magnitude > bits, 2**bits - 1
+    return F.lit(True), 0

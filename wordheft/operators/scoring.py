@@ -16,7 +16,8 @@ from wordheft.operators.counting import (
     join_num_docs,
     with_doc_size,
 )
-from wordheft.sources.scratch import Snapshot, snapshot
+from wordheft.operators.joins import fits_broadcast
+from wordheft.sources.scratch import Snapshot, parquet_snapshot, snapshot
 
 
 def term_frequency(counts: DataFrame, profile: Profile = PLAIN) -> DataFrame:
@@ -66,7 +67,7 @@ def weigh(
 
     Words outside the vocabulary are left out. See ``counting.join_doc_freq`` for ``is_foreign``.
     """
-    known = join_doc_freq(counts, vocabulary, by, is_foreign)
+    known = join_doc_freq(counts, vocabulary, by, is_foreign, keep_unknown=False)
     return known.withColumn("tf", profile.tf()).withColumn("score", F.col("tf") * F.col("icf"))
 
 
@@ -83,9 +84,13 @@ def score_documents(docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str]
     The result keeps the other columns and adds ``word``, ``word_count``, ``doc_size``,
     ``doc_freq``, ``num_docs``, ``tf``, ``icf`` and ``score``. One pass over the text builds the
     vocabulary and another counts and weighs, since cutting text again costs less than storing
-    or shuffling the count matrix.
+    or shuffling the count matrix. Only a vocabulary too large to broadcast needs the counts twice,
+    for its common and its rare words, and then they are stored.
     """
-    return weigh(count_words(docs, profile), build_vocabulary(docs, profile, by), profile, by)
+    vocabulary, counts = snapshot(build_vocabulary(docs, profile, by)), count_words(docs, profile)
+    if not fits_broadcast(vocabulary):
+        counts = parquet_snapshot(counts).frame
+    return weigh(counts, vocabulary, profile, by)
 
 
 def score_lines(

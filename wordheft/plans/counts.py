@@ -93,7 +93,7 @@ WITH_DOC_FREQ_SQL = f"""
 def join_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the words of line documents in the vocabulary of the whole documents.
 
-    Words that this other vocabulary lacks are left out.
+    A word that this other vocabulary lacks has the frequency 0.
     """
     lines = counting.unique_lines(read_table(spark, data_dir, "corpus_lines"))
     held = counting.distinct_words(read_texts(spark, data_dir, "corpus_docs"))
@@ -102,9 +102,9 @@ def join_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_DOC_FREQ_SQL = f"""
-    SELECT corpus, file_name, word, word_count, doc_freq
+    SELECT corpus, file_name, word, word_count, coalesce(doc_freq, 0) AS doc_freq
     FROM {sql.counts(sql.UNIQUE_LINES, "corpus, file_name")}
-    JOIN (SELECT word, count(*) AS doc_freq FROM {sql.counts("corpus_docs")} GROUP BY word)
+    LEFT JOIN (SELECT word, count(*) AS doc_freq FROM {sql.counts("corpus_docs")} GROUP BY word)
         USING (word)"""
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.wordheft.broadcastBytes"
 ROWS_PER_TASK = "spark.wordheft.rowsPerTask"
+SPLIT_BYTES = "spark.wordheft.splitBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -19,6 +20,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a text file that are meant for one task."""
+    return int(spark.conf.get(SPLIT_BYTES, str(128 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

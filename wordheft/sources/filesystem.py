@@ -3,8 +3,14 @@
 import re
 from collections.abc import Sequence
 from contextlib import closing
+from functools import cache
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Hadoop's names for the stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Location:
@@ -70,6 +76,21 @@ class OwnFolder(Location):
         self._files.delete(self._path, True)
 
 
+def open_store(qualified: str) -> tuple[fs.FileSystem, str]:
+    """For tasks, which have no Hadoop client: Arrow's store and path for a qualified path."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", qualified).groups("")
+    store, top = _store_at(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return store, top.rstrip("/") + path
+
+
+_store_at = cache(fs.FileSystem.from_uri)
+
+
+def percent_decoded(text: Column) -> Column:
+    """A path with its escapes undone. A plus stays a plus, unlike in ``url_decode``."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def literal_glob(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordheft.sources.filesystem import Location, literal_glob
@@ -30,6 +30,17 @@ SCHEMAS = {
     "saved_searches": "search_id bigint, text string",
 }
 
+STREAM_OPTIONS = {
+    # By default Spark silently skips a file that is a week older than the newest, as backfills are.
+    "maxFileAge": "36500d",
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+}
+
+# Spark stores null and the empty string in the first folder alike, so the second stands for "".
+_NULL_FOLDER, _EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__", "__EMPTY__"
+_RESERVED_FOLDERS = rf"\A({_NULL_FOLDER}|{_EMPTY_FOLDER})"
+
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 _log = logging.getLogger(__name__)
@@ -48,7 +59,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as they appear, in batches sized for the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **STREAM_OPTIONS)
+    reader = reader.schema(SCHEMAS[name])
     # A stream refuses a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{literal_glob(data_dir)}/{{{name}.parquet}}")
 
@@ -72,10 +84,12 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     Each value of ``partition_by`` gets a folder of its own. Rebalancing packs small groups
     into few files and splits large ones over many tasks.
     """
-    packed = table.hint("rebalance", *partition_by) if partition_by else table
+    folders = folder_names(table, partition_by)
+    packed = table.withColumns(folders).hint("rebalance", *partition_by) if folders else table
     replace_output(packed, path, "parquet", partition_by)
     stored = table.sparkSession.read.schema(table.schema).parquet(literal_glob(path))
-    return restore_empty_names(stored, partition_by).select(*table.columns)
+    values = {name: value_of_folder(F.col(name)) for name in _strings_among(table, partition_by)}
+    return stored.withColumns(values).select(*table.columns)
 
 
 def write_report(findings: DataFrame, path: str, what: str) -> int:
@@ -99,6 +113,26 @@ def replace_output(
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 
 
-def restore_empty_names(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Spark reads the folder of an empty partition value back as null; undo that."""
-    return stored.fillna("", subset=list(partition_by)) if partition_by else stored
+def folder_names(table: DataFrame, partition_by: Sequence[str]) -> dict[str, Column]:
+    """Partition columns as they are stored, so that every value gets a folder of its own.
+
+    The empty string becomes ``__EMPTY__``. A string that starts like that name, or like the one
+    for null, gets another underscore there.
+    """
+    names = {name: F.col(name) for name in partition_by}
+    for name in _strings_among(table, partition_by):
+        escaped = F.regexp_replace(name, _RESERVED_FOLDERS, "$1_")
+        special = F.when(names[name] == "", _EMPTY_FOLDER).when(names[name].startswith("__"), escaped)
+        names[name] = special.otherwise(names[name]).alias(name)
+    return names
+
+
+def value_of_folder(name: Column) -> Column:
+    """The string, or null, that :func:`folder_names` stored under this name."""
+    unescaped = F.regexp_replace(name, f"{_RESERVED_FOLDERS}_", "$1")
+    special = F.when(name == _EMPTY_FOLDER, "").when(name != _NULL_FOLDER, unescaped)
+    return F.when(name.startswith("__"), special).otherwise(name)
+
+
+def _strings_among(table: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name, kind in table.dtypes if name in names and kind == "string"]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wordheft.functions.profiles import PLAIN
 from wordheft.functions.rounding import reaches
 from wordheft.operators.background import Background
-from wordheft.operators.counting import count_words
+from wordheft.operators.counting import count_words, count_words_in_pieces
 from wordheft.operators.joins import balanced_join
 from wordheft.operators.search import search_terms
+from wordheft.sources.folders import CorpusFiles
 from wordheft.sources.scratch import snapshot
 from wordheft.sources.tables import spread
 from wordheft.streaming.job import RevisingJob
@@ -29,6 +30,15 @@ class ScoreStream(RevisingJob):
         return self.tables.read("scores")
 
 
+class FileScoreStream(ScoreStream):
+    """Appends the scores of every file that ``watch_folders`` reports, once, whatever its size."""
+
+    def changed_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
+        doc = ("corpus", "doc_id")
+        counts = count_words_in_pieces(CorpusFiles(batch).pieces(), doc)
+        return {"scores": self._background.weigh(counts).select(*doc, "word", "score")}
+
+
 class AlertStream(RevisingJob):
     """Appends an alert whenever a document's ``relevance`` to a search reaches the threshold."""
 
