@@ -8,11 +8,9 @@ executor can neither lose nor double a document.
 import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +19,10 @@ from wordheft.llm.bit_packing import BLOCK_IDS, TokenFile, TokenFileWriter
 from wordheft.llm.ragged import SLAB_VALUES, Ragged
 from wordheft.llm.tables import ids_and_texts, text_key
 from wordheft.llm.tokenizer import Tokenizer
-from wordheft.sources.filesystem import Location, literal_glob
+from wordheft.sources.filesystem import Location, literal_glob, open_store
 from wordheft.workers import ship_package
 
 _MANIFEST = "part int, file_name string, n_docs long, n_tokens long"
-# Hadoop's names for the stores that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_token_files(
@@ -55,7 +51,7 @@ def write_token_files(
             return
         part = TaskContext.get().partitionId()
         name = f"{part:07d}-{uuid.uuid4().hex}.bin"
-        store, folder = _token_folder(root)
+        store, folder = open_store(f"{root}/tokens")
         store.create_dir(folder)
         with store.open_output_stream(f"{folder}/{name}") as stream:
             writer = TokenFileWriter(stream, bits, block_ids)
@@ -89,7 +85,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     root = Location(spark, path).qualified()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _token_folder(root)
+        store, folder = open_store(f"{root}/tokens")
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with store.open_input_file(f"{folder}/{entry['file_name']}") as source:
                 yield from _documents(TokenFile(source), entry["start"])
@@ -112,10 +108,3 @@ def _documents(file: TokenFile, file_start: int) -> Iterator[pa.RecordBatch]:
                 "ids": ids.to_binary().cast(pa.binary()),
             }
         )
-
-
-def _token_folder(root: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = f"{root}/tokens".partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
