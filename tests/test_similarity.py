@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import corpus_of, write_tables
 from tests.brute_force import unit_matrix
+from tests.sql_check import assert_same_rows, run_sql
 from wordheft import SimilarityIndex, settings
-from wordheft.operators.cosine_join import connecting_pairs, with_rest
+from wordheft.operators.cosine_join import connecting_pairs, pairs_across_families, with_rest
+from wordheft.operators.families import Families
 from wordheft.operators.graphs import connected_components, follow_leaders
 from wordheft.operators.vectors import term_vectors, term_vocabulary
 from wordheft.plans import similarity, vectors
@@ -42,7 +44,48 @@ def test_a_threshold_that_every_pair_meets_is_refused(sample_index):
         sample_index.pairs(0.0)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def near_copies(size: int, others: int, changes: int = 2) -> list[str]:
+    """A family with a few words replaced in each member, among other texts."""
+    chance = random.Random(size)
+    texts = [" ".join(f"w{chance.randrange(4000)}" for _ in range(8)) for _ in range(others)]
+    for _ in range(size):
+        kept = chance.sample(range(60), 60 - changes)
+        added = [f"w{chance.randrange(4000)}" for _ in range(changes)]
+        texts.append(" ".join([f"core{changes}-{n}" for n in kept] + added))
+    return texts
+
+
+@pytest.fixture(scope="module")
+def families_dir(tmp_path_factory) -> str:
+    """A tight and a loose family over three corpora, and pairs with a cosine just above 0.3."""
+    texts = near_copies(150, 300) + near_copies(160, 320, changes=7)
+    for pair in range(20):
+        shared = [f"shared{pair}-{n}" for n in range(40)]
+        texts += [" ".join(shared + [f"own{pair}-{n}-{i}" for i in range(n)]) for n in (66, 70)]
+    rows = [(row[0], "aabbbbc"[row[0] % 7], *row[2:]) for row in corpus_of(texts)]
+    return write_tables(tmp_path_factory.mktemp("families"), corpus_docs=rows)
+
+
+@pytest.mark.parametrize("name", ["nearest_documents", "cross_corpus_matches"])
+def test_pruning_by_the_kth_best_stays_exact(spark, families_dir, name):
+    expected = run_sql(getattr(similarity, f"{name.upper()}_SQL"), families_dir)
+    assert_same_rows(getattr(similarity, name)(spark, families_dir), expected)
+
+
+def test_doubling_a_family_less_than_triples_the_pairs_compared(spark):
+    def compared(size: int) -> int:
+        docs = spark.createDataFrame(list(enumerate(near_copies(size, 1600))), ["doc_id", "text"])
+        entries = snapshot(with_rest(term_vectors(docs, term_vocabulary(docs))))
+        families = Families.find(entries, 0.3)
+        across = pairs_across_families(entries, families.members, 0.3)
+        return families.likely_pairs(5).count() + across.count()
+
+    smaller, larger = compared(400), compared(800)
+    assert larger < 3 * smaller
+    assert larger < 0.25 * 800 * 799 / 2
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "families_dir"])
 def test_rough_neighbours_are_exact_and_nearly_complete(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     ids, matrix = unit_matrix(data_dir)
@@ -59,8 +102,9 @@ def test_rough_neighbours_are_exact_and_nearly_complete(spark, request, tables):
         rounded = cosines[at].round(9)
         ranking = [other for other in np.argsort(-rounded, kind="stable") if other != at]
         assert found[doc_id] == [other for other in ranking if other in found[doc_id]]
-        hits += [other in found[doc_id] for other in ranking[:5] if rounded[other] >= 0.3]
-    assert np.mean(hits) >= 0.9
+        hits += [(rounded[other], other in found[doc_id]) for other in ranking[:5]]
+    assert np.mean([hit for cosine, hit in hits if cosine >= 0.3]) >= 0.9
+    assert np.mean([hit for cosine, hit in hits if 0.3 <= cosine < 0.35]) >= 0.9
 
 
 def test_a_flood_of_filled_in_templates_is_compared_once(spark):

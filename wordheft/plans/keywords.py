@@ -11,6 +11,7 @@ from wordheft.functions.rounding import falling
 from wordheft.operators import counting, keywords
 from wordheft.operators.counting import LINE_DOC
 from wordheft.operators.ordering import top_k
+from wordheft.operators.passages import find_passages
 from wordheft.operators.scoring import rarities, score_documents, weigh
 from wordheft.plans import sql
 from wordheft.sources.scratch import snapshot
@@ -135,3 +136,11 @@ COMPARE_PROFILES_SQL = f"""
         FROM {sql.scores("corpus_docs", words=sql.CLEANED_WORDS, log="ln")}
         QUALIFY {sql.rank("doc_id", "score", "word")} = 1
     ) c USING (doc_id)"""
+
+
+def segment_documents(
+    spark: SparkSession, data_dir: str, block_words: int = 40, window: int = 3
+) -> DataFrame:
+    """Cut documents that come as lines into named passages, where their word weights shift."""
+    lines = counting.unique_lines(read_table(spark, data_dir, "corpus_lines"))
+    return find_passages(lines, LINE_DOC, block_words, window)

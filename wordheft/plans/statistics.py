@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordheft.functions.profiles import CLEANED
-from wordheft.operators import statistics
+from wordheft.operators import spelling, statistics
 from wordheft.operators.scoring import score_documents
 from wordheft.plans import sql
 from wordheft.sources.tables import read_texts
@@ -97,3 +97,31 @@ DISTINCTIVE_WORDS_SQL = f"""
             sum(word_count) OVER () - doc_size AS size_b, (a + b) / (size_a + size_b) AS p
         FROM {sql.counts("corpus_docs", "corpus")})
     WHERE a * size_b > b * size_a AND keyness >= {statistics.SIGNIFICANT_KEYNESS}"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Rare spellings one edit away from a far commoner word, and the rarity they owe to that."""
+    return spelling.spelling_variants(read_texts(spark, data_dir, "corpus_docs", "doc_id"), factor)
+
+
+# Each word is cut at every place, and the four kinds of edit are matched part by part.
+SPELLING_VARIANTS_SQL = f"""
+    WITH held AS MATERIALIZED (SELECT doc_id, word FROM {sql.counts("corpus_docs")}),
+    words AS MATERIALIZED (SELECT word, count(*) AS doc_freq FROM held GROUP BY word),
+    cut AS MATERIALIZED (
+        SELECT word, left(word, n - 1) AS head, word[n] AS own, word[n + 1:] AS tail
+        FROM (SELECT word, unnest(generate_series(1, length(word))) AS n FROM words)),
+    edits AS (
+        SELECT a.word, b.word AS usual_word FROM cut a JOIN cut b USING (head, tail)
+        UNION SELECT word, head || tail FROM cut
+        UNION SELECT head || tail, word FROM cut
+        UNION SELECT word, head || tail[1] || own || tail[2:] FROM cut),
+    variants AS (
+        SELECT a.word, usual_word, a.doc_freq, b.doc_freq AS usual_freq
+        FROM edits JOIN words a USING (word) JOIN words b ON b.word = usual_word
+        WHERE length(a.word) >= 4 AND b.doc_freq >= 10 * a.doc_freq
+        QUALIFY row_number() OVER (PARTITION BY a.word ORDER BY b.doc_freq DESC, usual_word) = 1)
+    SELECT v.word, usual_word, doc_freq, usual_freq, count(DISTINCT doc_id) AS joint_freq,
+        log10((joint_freq + 1) / (doc_freq + 1)) AS excess_icf
+    FROM (SELECT *, unnest([word, usual_word]) AS either FROM variants) v
+    JOIN held ON held.word = either GROUP BY v.word, usual_word, doc_freq, usual_freq"""
