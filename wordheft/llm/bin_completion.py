@@ -2,8 +2,9 @@
 
 Best fit gives a first packing. A branch-and-bound search then looks for one with fewer bins: it
 branches on the undominated ways to fill a bin around the largest remaining item, and gives up a
-branch once it must waste as much room as the best packing so far
-(Korf, "A new algorithm for optimal bin packing", AAAI 2002).
+branch once it must waste as much room as the best packing so far (Korf, "A new algorithm for
+optimal bin packing", AAAI 2002). On the way down, best fit packs the remaining items from time to
+time, so the incumbent improves even if the search never reaches the bottom.
 """
 
 from bisect import bisect_left, insort
@@ -43,20 +44,21 @@ class _Search:
     """Depth-first search over a stock of sizes.
 
     Items of equal size are interchangeable, so the stock is a count per size, with the sizes that
-    are left as the bits of one integer. A generator keeps what it yields out of stock until it is
-    resumed.
+    are left as the bits of one integer, and the rooms that they leave as those of another. A
+    generator keeps what it yields out of stock until it is resumed.
     """
 
     def __init__(self, sizes: Sequence[int], capacity: int, steps: int):
         self._capacity, self._steps, self._total = capacity, steps, sum(sizes)
         self._counts = np.bincount(np.array(sizes, np.int64), minlength=capacity + 1)
         self._in_stock = sum(1 << size for size in set(sizes))
+        self._rooms_left = sum(1 << (capacity - size) for size in set(sizes))
         self._incumbent = best_fit_decreasing(sizes, capacity)
 
     def run(self) -> list[Bin]:
         unavoidable = self._forced_waste()
         path: list[Bin] = []
-        branches = [self._fillings(0)]
+        branches, next_best_fit = [self._fillings(0)], len(self._incumbent) // 2
         while branches and self._steps > 0 and unavoidable <= self._allowed_waste():
             del path[len(branches) - 1 :]
             if (branch := next(branches[-1], None)) is None:
@@ -64,12 +66,18 @@ class _Search:
                 continue
             filling, wasted = branch
             path.append(filling)
-            if not self._in_stock:
-                self._incumbent = min(self._incumbent, path.copy(), key=len)
-            elif wasted + self._forced_waste() <= self._allowed_waste():
+            if len(path) == next_best_fit or not self._in_stock:
+                self._finish_by_best_fit(path)
+                next_best_fit = (len(path) + len(self._incumbent)) // 2 + 1
+            if self._in_stock and wasted + self._forced_waste() <= self._allowed_waste():
                 branches.append(self._fillings(wasted))
         return self._incumbent
 
+    def _finish_by_best_fit(self, path: list[Bin]) -> None:
+        remaining = np.repeat(np.arange(len(self._counts)), self._counts).tolist()
+        packing = path + best_fit_decreasing(remaining, self._capacity)
+        self._incumbent = min(self._incumbent, packing, key=len)
+
     def _allowed_waste(self) -> int:
         """The most room that a packing can leave empty and still beat the incumbent."""
         return (len(self._incumbent) - 1) * self._capacity - self._total
@@ -110,6 +118,8 @@ class _Search:
         """
         least = max(least, total - (items - 1) * self._largest())
         options = (self._in_stock & ((2 << total // items) - 1)) >> least << least
+        if items == 2:
+            options &= self._rooms_left >> (self._capacity - total)
         while options and self._steps > 0:
             size = options.bit_length() - 1
             options ^= 1 << size
@@ -142,3 +152,4 @@ class _Search:
         self._counts[size] = before + change
         if before == 0 or before == -change:
             self._in_stock ^= 1 << size
+            self._rooms_left ^= 1 << (self._capacity - size)
