@@ -16,6 +16,9 @@ from wordheft.llm.prefix_table import EditableText, MergeRules
 from wordheft.llm.queries import RANKS_FILE, bpe_encodings
 from wordheft.llm.tokenizer import vocabulary_path
 
+# Libraries differ in how new a version of Unicode they know, and so on what else is a letter.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -31,7 +34,7 @@ def library():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(tricky_texts | st.text(max_size=30), min_size=1, max_size=4))
+@given(st.lists(tricky_texts | st.text(ASSIGNED, max_size=30), min_size=1, max_size=4))
 def test_any_text_is_encoded_like_the_library_and_decoded_exactly(vocabulary, library, texts):
     ids = vocabulary.encode(as_ragged(texts)).to_lists()
     assert ids.to_pylist() == list(map(library, texts))
@@ -89,7 +92,7 @@ def test_odd_rows_make_the_round_trip(vocabulary, library, odd_docs, no_docs):
 
 def test_odd_ids_decode_to_nothing_or_null(spark, vocabulary, library):
     lists = [None, [], library("ok"), [5, None], [-1], [5, 10**6]]
-    table = spark.createDataFrame([(ids, "extra") for ids in lists], "ids array<int>, decoded string")
+    table = spark.createDataFrame([(ids, "x") for ids in lists], "ids array<int>, decoded string")
     decoded = [row.decoded for row in decode_ids(table.coalesce(1), vocabulary).collect()]
     assert decoded == [b"", b"", b"ok", None, None, None]
 

@@ -1,6 +1,7 @@
 """The toxicity model generalizes to unseen texts and spellings. The insults here are made up."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -44,9 +45,7 @@ def test_odd_rows_get_a_score_and_keep_their_columns(model, odd_docs, no_docs):
     assert len(rows) == len(odd_documents())
     assert all(0 <= row.score < 0.3 and row.predicted == 0 for row in rows)
     assert len({row.score for row in rows if not (row.text or "").strip()}) == 1
-    assert sorted(drop_toxic(odd_docs, model).collect(), key=str) == sorted(
-        odd_docs.collect(), key=str
-    )
+    assert Counter(drop_toxic(odd_docs, model).collect()) == Counter(odd_docs.collect())
     assert score_toxicity(no_docs, model).collect() == []
 
 

@@ -83,7 +83,8 @@ def frequent_digests(rows: DataFrame, counters: int | None = None) -> DataFrame:
     added = entries.groupBy("item").agg(F.sum("count").alias("count"))
 
     largest = added.orderBy(F.desc("count"), "item").limit(counters + 1)
-    merged = largest.agg(F.sort_array(F.collect_list(F.struct("count", "item")), False).alias("top"))
+    falling = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)
+    merged = largest.agg(falling.alias("top"))
     decrement = F.coalesce(F.get("top", counters)["count"], F.lit(0))
     survivors = F.filter("top", lambda counter: counter["count"] - decrement > 0)
     return merged.select(F.inline(survivors)).select(F.unhex("item").alias("digest"))

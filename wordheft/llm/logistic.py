@@ -56,7 +56,8 @@ class Logistic:
             expected = probability(design @ model.coefficients)
             slope = (examples.weights * (expected - examples.labels)) @ design
             curvature = (design.T * (examples.weights * expected * (1 - expected))) @ design
-            step = np.linalg.solve(curvature + np.diag(penalty), slope + penalty * model.coefficients)
+            slope += penalty * model.coefficients
+            step = np.linalg.solve(curvature + np.diag(penalty), slope)
             model.coefficients[:] -= step / max(np.abs(step).max() / 2, 1)
             if np.abs(step).max() < 1e-3:
                 break

@@ -60,7 +60,8 @@ def nearest_neighbours(
             return _FOUND.empty_table()
         index = ProjectedIndex(*_ids_and_matrix(shard.sort_by("vec_id")), projections, seed)
         query_ids, matrix = _ids_and_matrix(block)
-        ids, scores = zip(*(index.search(*query, k, stop_ratio) for query in zip(query_ids, matrix)))
+        results = (index.search(*query, k, stop_ratio) for query in zip(query_ids, matrix))
+        ids, scores = zip(*results)
         askers = np.repeat(query_ids, list(map(len, ids)))
         return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
@@ -108,7 +109,9 @@ class ProjectedIndex:
                     return ids, scores
                 count = min(batch, np.searchsorted(projected, radius, "right"))
                 now, rows, projected = rows[:count], rows[count:], projected[count:]
-                cosines = np.einsum("ij,j->i", self._vectors[now], query) / (self._norms[now] * norm)
+                # Unlike a matrix product, this gives equal rows equal results to the last bit.
+                dots = np.einsum("ij,j->i", self._vectors[now], query)
+                cosines = dots / (self._norms[now] * norm)
                 self.verified += count
                 contends = (cosines >= to_beat) & (self._ids[now] != query_id)
                 ids = np.concatenate((ids, self._ids[now[contends]]))

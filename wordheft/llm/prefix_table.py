@@ -59,8 +59,8 @@ class MergeRules:
         shorter prefix, that token's right half, and so on. The earliest of these that would merge
         with the candidate before it merges to its left yields the next, longer candidate.
         """
-        merges_by_right, right_half, lengths = self._merges_by_right, self._right_half, self._lengths
-        never = len(lengths)
+        merges_by_right, right_half = self._merges_by_right, self._right_half
+        lengths, never = self._lengths, len(self._lengths)
         for size, byte in enumerate(data, len(table)):
             token = self._byte_tokens[byte]
             while lengths[token] <= size and (merges := merges_by_right.get(token)):

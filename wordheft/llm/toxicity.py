@@ -46,7 +46,8 @@ def fit_toxicity(
 
     sample = sample.sort_by("doc_id")
     texts = Ragged.from_binary(sample["text"].combine_chunks())
-    return SubwordModel.fit(texts, sample["label"].to_numpy(), sample["weight"].to_numpy(), training)
+    targets, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    return SubwordModel.fit(texts, targets, weights, training)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
