@@ -129,8 +129,8 @@ def validate_stages(data_dir):
         kept = dict(valid)
         sums = added({doc: count} for (doc, _), (count, _) in kept.items())
         bad_docs = {doc for (doc, _), (_, size) in kept.items() if size != sums[doc]}
-        is_sound = len(kept) == len(own) and not bad_docs and stored_sizes(data_dir)[run] >= len(sums)
         faults = len(own) - len(valid), len(valid) - len(kept)
+        is_sound = not any(faults) and not bad_docs and stored_sizes(data_dir)[run] >= len(sums)
         yield run, len(own), *faults, len(sums), len(bad_docs), is_sound
 
 
@@ -320,7 +320,8 @@ def distinctive_words(data_dir):
         inside, outside = own.total(), overall.total() - own.total()
         for word, a in own.items():
             b, share = overall[word] - a, overall[word] / overall.total()
-            keyness = 2 * sum(n * log(n / (of * share)) for n, of in ((a, inside), (b, outside)) if n)
+            sides = (a, inside), (b, outside)
+            keyness = 2 * sum(n * log(n / (total * share)) for n, total in sides if n)
             if a * outside > b * inside and keyness >= 10.83:
                 yield corpus, word, a, b, keyness
 

@@ -63,7 +63,7 @@ def test_cleaned_scores_are_stored_anew_after_a_stop(spark, small_dir, awkward_d
     assert spark.read.parquet(str(tmp_path / "scores")).count() == len(expected)
 
 
-def test_resuming_from_sizes_replaces_its_lines_and_reports(spark, small_dir, awkward_dir, tmp_path):
+def test_resuming_from_sizes_replaces_all_outputs(spark, small_dir, awkward_dir, tmp_path):
     for data_dir in (small_dir, awkward_dir):
         stored_runs.resume_from_doc_sizes(spark, data_dir, str(tmp_path))
 

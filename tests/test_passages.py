@@ -10,8 +10,12 @@ from wordheft.plans.keywords import segment_documents
 def test_cuts_fall_on_changes_of_theme(spark, tmp_path):
     chance = random.Random(0)
     themes = {"mixed": ["sea"] * 40 + ["farm"] * 60 + ["sea"] * 32, "even": ["city"] * 90}
+
+    def line_about(theme: str) -> str:
+        return " ".join(f"{theme}{chance.randrange(30)} the" for _ in range(5))
+
     lines = [
-        ("all", name, 100 * n, " ".join(f"{theme}{chance.randrange(30)} the" for _ in range(5)), START)
+        ("all", name, 100 * n, line_about(theme), START)
         for name, own in themes.items()
         for n, theme in enumerate(own)
     ]

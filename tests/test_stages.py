@@ -56,9 +56,9 @@ def test_files_are_read_alike_in_one_split_and_in_many(spark, tmp_path, any_spli
 
 
 def test_a_negative_score_is_read_back(spark, tmp_path):
-    scores = spark.createDataFrame([("d", "a", -0.25), ("d", "b", -1e-9)], ["doc_id", "word", "score"])
-    write_scores(scores, str(tmp_path / "out"))
-    assert sorted(read_stage(spark, str(tmp_path / "out"), SCORE).collect()) == scores.collect()
+    rows = [("d", "a", -0.25), ("d", "b", -1e-9)]
+    write_scores(spark.createDataFrame(rows, ["doc_id", "word", "score"]), str(tmp_path / "out"))
+    assert sorted(read_stage(spark, str(tmp_path / "out"), SCORE).collect()) == rows
 
 
 def test_null_and_empty_corpora_stay_apart(spark, tmp_path):

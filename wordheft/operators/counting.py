@@ -68,7 +68,7 @@ def count_words_by(texts: DataFrame, keys: Sequence[str], profile: Profile = PLA
 def count_words_in_pieces(
     pieces: DataFrame, doc: Sequence[str], profile: Profile = PLAIN
 ) -> DataFrame:
-    """:func:`count_words` for documents in pieces. Those whose piece ``is_whole`` skip the shuffle."""
+    """:func:`count_words` for documents in pieces. A piece that ``is_whole`` is not shuffled."""
     in_rows = count_words(pieces.select(*doc, "is_whole", "text"), profile)
     counted = snapshot(in_rows, partial=F.count_if(~F.col("is_whole")))
     whole = counted.frame.where("is_whole").drop("is_whole")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordheft.settings import broadcast_bytes, rows_per_task, shuffle_partitions, use_safe_unions
+from wordheft.session import use_safe_unions
+from wordheft.settings import broadcast_bytes, rows_per_task, shuffle_partitions
 from wordheft.sources.scratch import Snapshot, snapshot, total_bytes
 
 # Floating-point sums can change when a lost task is redone, so they must not decide a salt.
@@ -68,7 +69,10 @@ def join_by_size(
 
 
 def stack(*tables: DataFrame) -> DataFrame:
-    """The union of tables by column name; a column that one of them lacks is null there."""
+    """The union of tables by column name; a column that one of them lacks is null there.
+
+    Every union in the library is made here, so that none escapes ``session.use_safe_unions``.
+    """
     use_safe_unions(tables[0].sparkSession)
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 

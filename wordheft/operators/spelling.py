@@ -33,14 +33,14 @@ def spelling_variants(docs: DataFrame, factor: int = 10, min_length: int = 4) ->
     held = snapshot(distinct_words(docs.select("doc_id", "text"))).frame
     vocabulary = snapshot(doc_frequencies(held)).frame
     ranked = with_running_totals(vocabulary, [], [F.desc("doc_freq"), "word"], place=F.lit(1))
-    words = parquet_snapshot(ranked).frame
+    words = parquet_snapshot(ranked.select("word", "doc_freq", "place")).frame
     common = words.where(F.col("doc_freq") >= factor)
 
     best = _patterns(common).groupBy("pattern").agg(F.min("place").alias("usual_place"))
     spelled = _patterns(words.where(F.length("word") >= min_length))
     choices = balanced_join(spelled, best, ["pattern"]).groupBy("place")
     chosen = join_by_size(words, choices.agg(F.min("usual_place").alias("usual_place")), ["place"])
-    usual = common.select("word", "doc_freq", "place").toDF("usual_word", "usual_freq", "usual_place")
+    usual = common.toDF("usual_word", "usual_freq", "usual_place")
     paired = balanced_join(chosen, usual, ["usual_place"]).where("place != usual_place")
     variants = snapshot(paired.where(F.col("usual_freq") >= factor * F.col("doc_freq")))
 

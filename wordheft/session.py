@@ -1,8 +1,14 @@
 """A Spark session with defaults that suit these jobs. The library works with any session."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
+_UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
 SETTINGS = {
+    # The one setting that results depend on; see use_safe_unions.
+    _UNION_PARTITIONING: "false",
     # Remove a checkpoint's files once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down iterative jobs.
@@ -15,3 +21,15 @@ SETTINGS = {
 def session_builder(app_name: str = "wordheft") -> SparkSession.Builder:
     """A builder with :data:`SETTINGS`; master, memory and folders come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def use_safe_unions(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere shuffle after a union where needed, and say so.
+
+    Spark 4.1 can plan on a union keeping the partitioning of its inputs and then run it without,
+    which silently splits groups. Plans run after the library has returned them, so the setting has
+    to stay. It is the only one that the library ever leaves changed.
+    """
+    if spark.conf.get(_UNION_PARTITIONING) != "false":
+        logging.getLogger(__name__).warning("switching off %s in this session", _UNION_PARTITIONING)
+        spark.conf.set(_UNION_PARTITIONING, "false")

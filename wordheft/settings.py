@@ -30,15 +30,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_safe_unions(spark: SparkSession) -> None:
-    """Make the session shuffle after a union where needed, as Spark did before version 4.1.
-
-    Spark 4.1 can plan on a union keeping the partitioning of its inputs and then run it without,
-    which silently splits groups.
-    """
-    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
-
-
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use settings for the length of a block, except those that the session has chosen itself."""

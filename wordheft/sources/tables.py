@@ -121,9 +121,9 @@ def folder_names(table: DataFrame, partition_by: Sequence[str]) -> dict[str, Col
     """
     names = {name: F.col(name) for name in partition_by}
     for name in _strings_among(table, partition_by):
-        escaped = F.regexp_replace(name, _RESERVED_FOLDERS, "$1_")
-        special = F.when(names[name] == "", _EMPTY_FOLDER).when(names[name].startswith("__"), escaped)
-        names[name] = special.otherwise(names[name]).alias(name)
+        value, escaped = F.col(name), F.regexp_replace(name, _RESERVED_FOLDERS, "$1_")
+        special = F.when(value == "", _EMPTY_FOLDER).when(value.startswith("__"), escaped)
+        names[name] = special.otherwise(value).alias(name)
     return names
 
 
