@@ -130,11 +130,13 @@ def test_near_copies_are_connected_without_listing_their_pairs(spark, tmp_path):
     assert len(set(components.values())) == 1
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("rows_per_task", [100, 10**6], ids=["in_passes", "in_one_task"])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, rows_per_task):
     nodes = random.Random(2).sample(range(-(10**6), 10**6), 402)
     chain, star, pair = nodes[:300], nodes[300:400], nodes[400:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), tuple(pair), tuple(pair)]
-    found = connected_components(spark.createDataFrame(edges, "x long, y long")).collect()
+    with settings.preferring(spark, {settings.ROWS_PER_TASK: str(rows_per_task)}):
+        found = connected_components(spark.createDataFrame(edges, "x long, y long")).collect()
     groups = {row.component: [] for row in found}
     for row in found:
         groups[row.component].append(row.node)

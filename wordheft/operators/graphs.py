@@ -1,12 +1,19 @@
 """Graph algorithms on edge tables with the ends ``x`` and ``y``."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordheft.operators.joins import balanced_join, stack
+from wordheft.settings import rows_per_task
 from wordheft.sources.scratch import LoopState, snapshot
+from wordheft.workers import ship_package
+
+# Uniting its two ends takes about as much memory per edge as this many plain rows.
+_ROWS_PER_EDGE = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -21,16 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges the nodes that pick the same neighbour by a fresh hash. The graph shrinks
     by a constant factor in expectation, so even a long chain takes logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). The
+    last passes would move few rows for many jobs, so a task finishes once the measured number of
+    edges allows it.
     """
     loop = LoopState()
     remaining = loop.advance(edges.select("x", "y"))
     mergers = []
-    for step in count():
+    while remaining.rows * _ROWS_PER_EDGE > rows_per_task(edges.sparkSession):
         neighbours = both_ways(remaining.frame).select(
             F.col("x").alias("node"), F.explode(F.array("x", "y")).alias("choice")
         )
-        pick = F.min_by("choice", _lot(F.col("choice"), step)).alias("component")
+        pick = F.min_by("choice", _lot(F.col("choice"), len(mergers))).alias("component")
         merger = snapshot(neighbours.groupBy("node").agg(pick))
         mergers.append(merger.frame)
 
@@ -41,10 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged = merged.withColumnRenamed("component", end)
         merged = merged.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
         remaining = loop.advance(merged.where("x != y").distinct())
-        if remaining.rows == 0:
-            break
 
-    components = mergers.pop()
+    components = snapshot(_components_in_one_task(remaining.frame)).frame
     for merger in reversed(mergers):
         onward = loop.advance(components.toDF("component", "final"))
         followed = balanced_join(merger, onward, ["component"], "left")
@@ -52,6 +59,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The root of each node once all these pairs are united, from the ``roots`` before that."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
+
+
 def follow_leaders(edges: DataFrame) -> DataFrame:
     """Choose leaders so that no two are neighbours and every other node has one for a neighbour.
 
@@ -77,6 +94,19 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
     return following
 
 
+def _components_in_one_task(edges: DataFrame) -> DataFrame:
+    ship_package(edges.sparkSession)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if ends := [batch.to_tensor().to_numpy() for batch in batches]:
+            nodes, numbers = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+            roots = unite(np.arange(len(nodes)), numbers[::2], numbers[1::2])
+            yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+    ends = edges.select(F.col("x").cast("long"), F.col("y").cast("long"))
+    return ends.coalesce(1).mapInArrow(label, "node long, component long")
+
+
 def _lot(node: Column, draw: int = 0) -> Column:
     """A shuffled order of 64-bit ids. The hash is a bijection on them, so there are no ties."""
     return F.xxhash64(F.lit(draw), node)
