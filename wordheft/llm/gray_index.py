@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from wordheft.llm.ragged import counting
+from wordheft.operators.graphs import unite
 
 _FANOUT = 4
 # The search keeps at most this many open (fingerprint, node) pairs per step.
@@ -67,7 +68,9 @@ class GrayIndex:
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In bounded batches, each pair of rows of a bucket that differ in so many bits or less."""
         leaves = np.arange(len(self._leaves))
-        work = [(len(self._levels) - 1, leaves, self._tree_of_leaf, np.zeros_like(leaves, np.uint8))]
+        # No leaf differs from the root above it.
+        nodes, distances = self._tree_of_leaf, np.zeros_like(leaves, np.uint8)
+        work = [(len(self._levels) - 1, leaves, nodes, distances)]
         while work:
             height, leaves, nodes, distances = work.pop()
             if len(leaves) > _FRONTIER:
@@ -95,16 +98,6 @@ def spanning_links(
     distinct, node_of_row = np.unique(fingerprints, return_inverse=True)
     roots = np.arange(len(distinct))
     for left, right in GrayIndex(fingerprints, buckets).close_pairs(max_distance):
-        roots = _united(roots, node_of_row[left], node_of_row[right])
+        roots = unite(roots, node_of_row[left], node_of_row[right])
     is_linked = roots != np.arange(len(distinct))
     return distinct[is_linked], distinct[roots[is_linked]]
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hang the larger root of each pair under the smaller until all pairs share their root."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-    return roots
