@@ -67,9 +67,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn ``labels.quality`` from at most ``per_class`` documents of each label, and the rest.
 
-    All other documents are the unlabelled pool. With each exchange a view may pass on another
-    ``guesses_per_exchange`` of them per label, if it gives that label at least ``confidence``.
-    They are chosen anew every time, so an early mistake need not last.
+    All other documents are the unlabelled pool, which is dealt to ``guesses_per_exchange`` lanes.
+    With each exchange a view may pass on one more of each lane per label, if it gives that label
+    at least ``confidence``. They are chosen anew every time, so an early mistake need not last.
     """
     ship_package(docs.sparkSession)
     measured = parquet_snapshot(_measured(docs))
@@ -85,7 +85,7 @@ def fit_quality(
     models, unseen = {}, {}
     for exchange in range(exchanges + 1):
         if exchange:
-            guesses = _surest_guesses(pool, models, confidence, exchange * guesses_per_exchange)
+            guesses = _surest_guesses(pool, models, confidence, guesses_per_exchange, exchange)
             for view in VIEWS:
                 taught = guesses.filter(pc.field("teacher") != view)
                 guessed[view] = _examples(taught, view) if taught.num_rows else labelled[view][:0]
@@ -148,9 +148,12 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def _surest_guesses(
-    pool: DataFrame, models: dict[str, Calibrated], confidence: float, per_label: int
+    pool: DataFrame, models: dict[str, Calibrated], confidence: float, lanes: int, per_lane: int
 ) -> pa.Table:
-    """For each view as ``teacher`` and each ``label``, the documents that it is surest of."""
+    """For each view as ``teacher``, ``label`` and lane, the documents that it is surest of.
+
+    Lanes spread the ranking over tasks. Copies share a lane, so they cannot crowd out the rest.
+    """
 
     @F.arrow_udf("array<double>")
     def log_odds(content: pa.Array, page: pa.Array) -> pa.Array:
@@ -161,9 +164,10 @@ def _surest_guesses(
     judged = pool.withColumn("opinions", log_odds(*VIEWS))
     judged = judged.select("doc_id", *VIEWS, F.explode(opinions).alias("teacher", "log_odds"))
     sure = judged.where(F.abs("log_odds") >= np.log(confidence / (1 - confidence)))
-    guesses = sure.withColumn("label", (F.col("log_odds") > 0).cast("int"))
-    surest = top_k(guesses, ["teacher", "label"], [F.abs("log_odds").desc(), "doc_id"], per_label)
-    order = [(name, "ascending") for name in ("teacher", "label", "rank_no")]
+    label, lane = (F.col("log_odds") > 0).cast("int"), F.pmod(F.xxhash64("content"), F.lit(lanes))
+    guesses, keys = sure.withColumns({"label": label, "lane": lane}), ["teacher", "label", "lane"]
+    surest = top_k(guesses, keys, [F.abs("log_odds").desc(), "doc_id"], per_lane)
+    order = [(name, "ascending") for name in (*keys, "rank_no")]
     return surest.withColumn("weight", F.lit(_GUESS_WEIGHT)).toArrow().sort_by(order)
 
 
