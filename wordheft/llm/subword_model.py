@@ -159,7 +159,7 @@ def _vector_scales(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _descend(
     shares: np.ndarray, labels: np.ndarray, weights: np.ndarray, training: Training
 ) -> list[np.ndarray]:
-    """Embeddings, output layer and bias after full-batch Adam steps on all three."""
+    """Embeddings, output layer and bias after ever smaller full-batch Adam steps on all three."""
     random = np.random.default_rng(training.seed)
     targets = np.eye(2)[labels]
     embeddings = np.zeros((shares.shape[1], training.dimensions), np.float32)
@@ -168,6 +168,7 @@ def _descend(
     parameters, penalty = [embeddings, output, bias], training.sparsity / max(len(labels), 1)
     means, squares = ([np.zeros_like(each) for each in parameters] for _ in range(2))
     for step in range(1, training.epochs + 1):
+        rate = training.learning_rate * (1 - (step - 1) / training.epochs)
         hidden = shares @ embeddings
         errors = (_softmax(hidden @ output + bias) - targets) * (weights / weights.sum())[:, None]
         backward = (errors @ output.T).astype(np.float32)
@@ -181,7 +182,7 @@ def _descend(
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-12
-            parameter -= training.learning_rate * mean / (1 - 0.9**step) / spread
+            parameter -= rate * mean / (1 - 0.9**step) / spread
     return parameters
 
 
