@@ -6,6 +6,12 @@ from collections.abc import Iterator
 import numpy as np
 
 
+def distances_to_boxes(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from a point to each box; 0 for a box that holds it."""
+    gaps = np.minimum(np.maximum(point, low), high) - point
+    return (gaps * gaps).sum(axis=1)
+
+
 class KdTree:
     """A complete tree of median splits along the widest side, kept like a binary heap.
 
@@ -15,16 +21,25 @@ class KdTree:
     def __init__(self, points: np.ndarray, leaf_size: int = 512):
         self._first_leaf = 1 << ((len(points) - 1) // max(leaf_size, 2)).bit_length()
         self._low, self._high = np.zeros((2, 2 * self._first_leaf, points.shape[1]))
+        self._split_side = np.zeros(self._first_leaf, np.int64)
         self._rows = {1: np.arange(len(points))}
         for node in range(1, 2 * self._first_leaf):
             own = points[self._rows[node]]
             self._low[node], self._high[node] = own.min(axis=0), own.max(axis=0)
             if node < self._first_leaf:
-                widest = np.argmax(self._high[node] - self._low[node])
+                widest = self._split_side[node] = np.argmax(self._high[node] - self._low[node])
                 ordered = self._rows.pop(node)[np.argsort(own[:, widest], kind="stable")]
                 self._rows[2 * node], self._rows[2 * node + 1] = np.array_split(ordered, 2)
         self._points = {leaf: points[rows] for leaf, rows in self._rows.items()}
 
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf to which the splits lead each of any points."""
+        nodes = np.ones(len(points), np.int64)
+        for _ in range(self._first_leaf.bit_length() - 1):
+            side = self._split_side[nodes]
+            nodes = 2 * nodes + (points[np.arange(len(points)), side] > self._high[2 * nodes, side])
+        return nodes
+
     def browse(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of rows with their squared distances, ascending throughout, until none is left.
 
@@ -55,7 +70,7 @@ class KdTree:
                 leaves.append(node)
                 continue
             children = slice(2 * node, 2 * node + 2)
-            gaps = np.minimum(np.maximum(query, self._low[children]), self._high[children]) - query
-            for child, distance in enumerate((gaps * gaps).sum(axis=1).tolist(), 2 * node):
+            distances = distances_to_boxes(query, self._low[children], self._high[children])
+            for child, distance in enumerate(distances.tolist(), 2 * node):
                 heapq.heappush(closed, (distance, child))
         return leaves

@@ -1,41 +1,38 @@
 """Approximate nearest neighbours by cosine, with a guaranteed chance of finding each true one.
 
-Unit vectors are projected onto a few Gaussian directions and indexed by a k-d tree. The squared
-distance of two projections, divided by that of their vectors, follows a chi-square law. A query
-verifies vectors in the order of their projected distance, and stops once that law makes it
-unlikely that anything nearer than its k-th best is still to come (Sun et al., "SRS: solving
-c-approximate nearest neighbor queries in high dimensional Euclidean space with a tiny index",
-VLDB 2014).
-
-All rows are indexed, in shards of bounded size. Each block of queries searches each shard, and
-Spark merges the shards' results.
+One k-d tree indexes low-dimensional projections of all vectors. Its top, fitted on a bounded
+sample, divides them into cells, and tasks build the rest for one shard of a cell at a time. A query
+first searches its own cell, as ``projected_index`` describes. The k-th best cosine found there sets
+the radius of the stopping test, and the query goes on to only those cells that reach into it.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordheft.llm.kd_tree import KdTree
+from wordheft.llm.kd_tree import KdTree, distances_to_boxes
+from wordheft.llm.projected_index import ProjectedIndex, Projection, as_matrix
+from wordheft.operators.joins import balanced_join, join_by_size, stack
 from wordheft.operators.ordering import first_row, top_k
-from wordheft.sources.scratch import Snapshot, parquet_snapshot
+from wordheft.sources.scratch import parquet_snapshot, snapshot
 from wordheft.workers import ship_package
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_FIRST_BATCH = 64
-# Squared distances below this are rounding noise between vectors of the same direction.
-_SAME_DIRECTION = 1e-12
+_SAMPLES_PER_CELL = 32
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    confidence: float = 0.97,
+    confidence: float = 0.98,
     projections: int = 16,
-    block_rows: int = 8192,
+    block_rows: int = 16_384,
+    sample_rows: int = 131_072,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -43,7 +40,8 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. ``score`` is the
     cosine of the original vectors in double precision, and ties go to the smaller id. Every true
     neighbour is found with probability ``confidence`` or more; at 1 the search is exact. A task
-    holds about ``block_rows`` vectors and as many queries.
+    holds about ``block_rows`` vectors and as many queries. The top of the tree is fitted on at most
+    ``sample_rows`` projections, which also bounds the number of cells.
 
     A query is never its own neighbour, and has fewer than ``k`` if there are no more. A row takes
     no part if its id is null, or its vector is null, zero, or holds a null or non-finite number.
@@ -51,27 +49,27 @@ def nearest_neighbours(
     vector counts. An empty table gives no rows.
     """
     ship_package(vectors.sparkSession)
-    indexed, asking = _usable(vectors), _usable(queries)
-    shards, blocks = (max(-(-side.rows // block_rows), 1) for side in (indexed, asking))
-    stop_ratio = chi_square_quantile(confidence, projections)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if shard.num_rows == 0 or block.num_rows == 0:
-            return _FOUND.empty_table()
-        index = ProjectedIndex(*_ids_and_matrix(shard.sort_by("vec_id")), projections, seed)
-        query_ids, matrix = _ids_and_matrix(block)
-        results = (index.search(*query, k, stop_ratio) for query in zip(query_ids, matrix))
-        ids, scores = zip(*results)
-        askers = np.repeat(query_ids, list(map(len, ids)))
-        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    def grouped(side: Snapshot, shard: Column, block: Column):
-        keys = {"length": F.size("embedding"), "shard": shard, "block": block}
-        return side.frame.withColumns(keys).groupBy(*keys)
-
-    cells = grouped(indexed, _one_of(shards), _each_of(blocks))
-    cells = cells.cogroup(grouped(asking, _each_of(shards), _one_of(blocks)))
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
+    search = _Search(Projection(projections, confidence, seed), k, block_rows)
+    top = search.top_of_tree(vectors, sample_rows)
+    # Ties go to the smaller id, so these few answer for any number of equal vectors.
+    eligible = top_k(_one_per_id(vectors), ["embedding"], ["vec_id"], k + 1).drop("rank_no")
+    indexed, asking = search.place(eligible, top), search.place(_one_per_id(queries), top)
+
+    cells = search.measure_cells(indexed)
+    shards = F.broadcast(cells.select("cell", "shards"))
+    own_shard = F.pmod(F.xxhash64("vec_id"), "shards")
+    indexed = indexed.join(shards, "cell").withColumn("shard", own_shard)
+    at_home = asking.join(shards, "cell").withColumn("shard", own_shard)
+    first = parquet_snapshot(search.run(indexed, at_home.withColumn("floor", F.lit(-math.inf))))
+
+    scores = first.frame.groupBy(F.col("query_id").alias("vec_id"))
+    floors = scores.agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    bounded = join_by_size(asking.withColumnRenamed("cell", "home"), floors, ["vec_id"], "left")
+    onward = search.route(bounded.fillna(-math.inf, "floor"), cells).join(shards, "cell")
+    onward = onward.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    elsewhere = onward.where((F.col("cell") != F.col("home")) | (F.col("shard") != own_shard))
+
+    found = stack(first.frame, search.run(indexed, elsewhere))
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
@@ -82,85 +80,116 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-class ProjectedIndex:
-    """The vectors of one shard, with a k-d tree over their projections."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self._ids, self._vectors = ids, vectors
-        self._norms = np.linalg.norm(vectors, axis=1)
-        self._directions = np.random.default_rng(seed).normal(size=(vectors.shape[1], projections))
-        self._tree = KdTree(vectors @ self._directions / self._norms[:, None])
-        self.verified = 0
-
-    def search(
-        self, query_id: int, query: np.ndarray, k: int, stop_ratio: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the best ``k`` met before the stopping test holds.
-
-        It holds when the next squared projected distance exceeds ``stop_ratio`` times the true
-        squared distance of the k-th best.
-        """
-        norm = np.linalg.norm(query)
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        to_beat, radius, batch = -np.inf, np.inf, _FIRST_BATCH
-        for rows, projected in self._tree.browse(query @ self._directions / norm):
-            while len(rows):
-                if projected[0] > radius:
-                    return ids, scores
-                count = min(batch, np.searchsorted(projected, radius, "right"))
-                now, rows, projected = rows[:count], rows[count:], projected[count:]
-                # Unlike a matrix product, this gives equal rows equal results to the last bit.
-                dots = np.einsum("ij,j->i", self._vectors[now], query)
-                cosines = dots / (self._norms[now] * norm)
-                self.verified += count
-                contends = (cosines >= to_beat) & (self._ids[now] != query_id)
-                ids = np.concatenate((ids, self._ids[now[contends]]))
-                scores = np.concatenate((scores, cosines[contends]))
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores, batch = ids[best], scores[best], batch + count
-                if len(ids) == k:
-                    to_beat = scores[-1]
-                    radius = stop_ratio * max(2 - 2 * to_beat, _SAME_DIRECTION)
-        return ids, scores
-
-
-def chi_square_quantile(probability: float, freedom: int) -> float:
-    """The value that a chi-square variable stays below with the given probability."""
-    if not 0 < probability <= 1:
-        raise ValueError("the probability must be above 0 and at most 1")
-    if probability == 1:
-        return math.inf
-    low, high = 0.0, 4.0 * freedom + 100
-    while high - low > 1e-9:
-        middle = (low + high) / 2
-        # The series of the regularized incomplete gamma function.
-        shapes = (freedom / 2 + term for term in range(int(middle) + 100))
-        logs = (shape * math.log(middle / 2) - math.lgamma(shape + 1) for shape in shapes)
-        below = sum(math.exp(log - middle / 2) for log in logs)
-        low, high = (middle, high) if below < probability else (low, middle)
-    return high
-
-
-def _usable(vectors: DataFrame) -> Snapshot:
+@dataclass(frozen=True)
+class _Search:
+    """The steps of a search, with the settings that they share."""
+
+    projection: Projection
+    k: int
+    block_rows: int
+
+    def top_of_tree(self, vectors: DataFrame, sample_rows: int) -> KdTree:
+        """A tree whose leaves each stand for a block of vectors, as far as the sample allows."""
+        rows = max(vectors.count(), 1)
+        wanted = min(_SAMPLES_PER_CELL * rows / self.block_rows, sample_rows)
+        drawn = _usable(vectors).where(F.pmod(F.xxhash64("vec_id"), F.lit(rows)) < wanted)
+        sample = drawn.select("vec_id", self._point()).limit(sample_rows).toArrow()
+        points = self._points(sample.sort_by("vec_id")["point"].combine_chunks())
+        origin = np.zeros((1, self.projection.dimensions))
+        return KdTree(points if len(points) else origin, _SAMPLES_PER_CELL)
+
+    def place(self, vectors: DataFrame, top: KdTree) -> DataFrame:
+        """Store the vectors with their projected ``point`` and its ``cell``."""
+
+        @F.arrow_udf("long")
+        def cell(points: pa.Array) -> pa.Array:
+            return pa.array(top.leaves_of(self._points(points)))
+
+        projected = vectors.select("*", self._point())
+        return parquet_snapshot(projected.withColumn("cell", cell("point"))).frame
+
+    def measure_cells(self, indexed: DataFrame) -> DataFrame:
+        """Each cell's box from ``low`` to ``high``, and the ``shards`` that its vectors need."""
+        sides = [F.col("point")[side] for side in range(self.projection.dimensions)]
+        cells = indexed.groupBy("cell").agg(
+            F.array(*map(F.min, sides)).alias("low"),
+            F.array(*map(F.max, sides)).alias("high"),
+            F.ceil(F.count("*") / self.block_rows).alias("shards"),
+        )
+        return snapshot(cells).frame
+
+    def route(self, queries: DataFrame, cells: DataFrame) -> DataFrame:
+        """A row for each query and ``cell`` whose box lies within the radius of its ``floor``."""
+        boxes = cells.toArrow()
+        numbers = boxes["cell"].to_numpy()
+        low, high = (self._points(boxes[corner].combine_chunks()) for corner in ("low", "high"))
+
+        @F.arrow_udf("array<long>")
+        def within_reach(points: pa.Array, floors: pa.Array) -> pa.Array:
+            reached = [
+                numbers[distances_to_boxes(point, low, high) <= self.projection.radius(floor)]
+                for point, floor in zip(self._points(points), floors.to_pylist())
+            ]
+            return pa.array(reached, pa.list_(pa.int64()))
+
+        routed = parquet_snapshot(queries.withColumn("cell", within_reach("point", "floor")))
+        return routed.frame.withColumn("cell", F.explode("cell"))
+
+    def run(self, indexed: DataFrame, visits: DataFrame) -> DataFrame:
+        """The best of each visit to a shard. A much visited shard is copied to several tasks."""
+
+        def search_shard(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+            if vectors.num_rows == 0 or queries.num_rows == 0:
+                return _FOUND.empty_table()
+            index = ProjectedIndex(*_ids_and_matrix(vectors.sort_by("vec_id")), self.projection)
+            query_ids, matrix = _ids_and_matrix(queries)
+            asked = query_ids, matrix, self.projection.points(matrix), queries["floor"].to_numpy()
+            ids, scores = zip(*(index.search(*query, self.k) for query in zip(*asked)))
+            askers = np.repeat(query_ids, list(map(len, ids)))
+            return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+
+        shard = ["cell", "shard"]
+        needed = F.ceil(F.count("*") / self.block_rows).alias("blocks")
+        blocks = snapshot(visits.groupBy(*shard).agg(needed))
+
+        def grouped(rows: DataFrame, block: Column, *more: str):
+            joined = balanced_join(rows, blocks, shard)
+            keyed = joined.withColumns({"length": F.size("embedding"), "block": block})
+            names = [*shard, "length", "block", "vec_id", "embedding", *more]
+            # Aliases keep Spark from confusing the columns that both sides take from one table.
+            return keyed.select([F.col(name).alias(name) for name in names]).groupBy(*names[:4])
+
+        shards = grouped(indexed, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        callers = grouped(visits, F.pmod(F.hash("vec_id"), "blocks"), "floor")
+        schema = "query_id long, vec_id long, score double"
+        return shards.cogroup(callers).applyInArrow(search_shard, schema)
+
+    def _point(self) -> Column:
+        @F.arrow_udf("array<double>")
+        def project(vectors: pa.Array) -> pa.Array:
+            lengths = vectors.value_lengths().to_numpy()
+            points = np.empty((len(vectors), self.projection.dimensions))
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                points[rows] = self.projection.points(as_matrix(vectors.take(rows)))
+            return pa.array(list(points), pa.list_(pa.float64()))
+
+        return project("embedding").alias("point")
+
+    def _points(self, lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy().reshape(-1, self.projection.dimensions)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     has_direction = F.exists("embedding", lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
-    return parquet_snapshot(first_row(usable, ["vec_id"], ["embedding"]))
+    return rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
 
 
-def _one_of(parts: int) -> Column:
-    """A part chosen by the id, so that copies of one vector spread over all of them."""
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return first_row(_usable(vectors), ["vec_id"], ["embedding"])
 
 
 def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors are scaled by a power of two, which keeps squares in range and changes no cosine."""
-    numbers = rows["embedding"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
-    matrix = numbers.reshape(rows.num_rows, -1)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return rows["vec_id"].to_numpy(), np.ldexp(matrix, -exponents)
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"].combine_chunks())
