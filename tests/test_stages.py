@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import stored_lines
 from tests.sql_check import run_sql
 from wordheft import SPLIT, read_stage, score_documents, write_scores, write_stage
-from wordheft.functions.layouts import LAYOUTS, SCORE, WORD_COUNT
+from wordheft.functions.layouts import LAYOUTS, SCORE, WORD_COUNT, ScoreLayout
 from wordheft.plans import exports, stored_runs
 from wordheft.sources import stages
 from wordheft.sources.tables import read_table, write_table
@@ -61,6 +61,14 @@ def test_a_negative_score_is_read_back(spark, tmp_path):
     assert sorted(read_stage(spark, str(tmp_path / "out"), SCORE).collect()) == rows
 
 
+@pytest.mark.parametrize("decimals", [0, 2, 16])
+def test_fixed_decimals_are_those_of_format_number(spark, decimals):
+    kinds = "array(rand(1), pow(rand(2), 9), id / 1000D % 3, id / 1024D % 3, -rand(3))"
+    scores = spark.range(50_000).selectExpr(f"explode({kinds}) AS score")
+    differs = ScoreLayout(decimals).value() != F.format_number("score", decimals)
+    assert scores.where(differs).isEmpty()
+
+
 def test_null_and_empty_corpora_stay_apart(spark, tmp_path):
     names = [None, "", "__EMPTY__", "__EMPTY___", "__HIVE_DEFAULT_PARTITION__", "__", "a+b"]
     rows = [(name, f"d{n}", "w", 1) for n, name in enumerate(names)]
