@@ -1,5 +1,7 @@
 """The command line."""
 
+import gzip
+
 import pytest
 
 from tests.brute_force import stored_lines
@@ -27,6 +29,12 @@ def test_scoring_folders_and_comparing_the_results(tmp_path, capsys):
     assert "score: 2 differences" in capsys.readouterr().out
 
 
+def test_unpacking_on_request(tmp_path):
+    (folder,) = lay_out(tmp_path / "in", {"c/doc.gz": gzip.compress(b"word")})
+    assert main(["score-folders", folder, "--unpack", "--output", f"{tmp_path}/out"]) == 0
+    assert stored_lines(tmp_path / "out/score/corpus=c") == ["doc.gz@word\t0.0000000000000000"]
+
+
 def test_scoring_a_table_replaces_earlier_output(spark, awkward_dir, tmp_path):
     output = f"--output={tmp_path}"
     assert main(["score-table", f"{awkward_dir}/corpus_docs.parquet", "--by=corpus", output]) == 0

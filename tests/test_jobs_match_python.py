@@ -1,7 +1,9 @@
 """Jobs give the rows, and store the outputs, that plain Python works out for them."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_jobs
@@ -91,3 +93,38 @@ def test_rescoring_replaces_the_stored_scores(spark, richer_dir, awkward_dir, tm
     stored = spark.read.parquet(str(tmp_path / "scores")).select("doc_id", "word", "score")
     scores = plain_jobs.scores_after_changes(awkward_dir)
     assert_same(stored.collect(), [(doc, *item) for doc in scores for item in scores[doc].items()])
+
+
+@pytest.mark.parametrize(
+    "name", ["score_corpora", "write_stage", "write_scores", "resume_from_word_counts"]
+)
+def test_a_rerun_on_empty_tables_leaves_no_earlier_row(spark, awkward_dir, tmp_path, name):
+    def stored_rows() -> int:
+        tables = map(pq.read_metadata, tmp_path.glob("out/**/*.parquet"))
+        texts = map(Path.read_bytes, tmp_path.glob("out/**/*.txt"))
+        return sum(table.num_rows for table in tables) + sum(text.count(b"\n") for text in texts)
+
+    jobs()[name](spark, awkward_dir, str(tmp_path / "out"))
+    assert stored_rows() > 0
+    assert jobs()[name](spark, write_tables(tmp_path / "empty"), str(tmp_path / "out")).isEmpty()
+    assert stored_rows() == 0
+
+
+def test_jobs_store_their_reports_and_tables(spark, awkward_dir, tmp_path):
+    def stored(name: str, table: str, *columns: str) -> list:
+        jobs()[name](spark, awkward_dir, str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name / table)).select(*columns).collect()
+
+    docs = plain_jobs.docs_of(awkward_dir)
+    refused = [(doc["doc_id"],) for doc in docs if doc["file_name"] in ("", "a@b", "tab\tname")]
+    assert_same(stored("write_stage", "refused", "doc_id"), refused)
+    assert stored_lines(tmp_path / "write_stage/stages/layout=icf/corpus=single") == [
+        "all@doc1\t1/1",
+        "alone@doc1\t1/1",
+    ]
+    feed = read_rows(awkward_dir, "doc_changes")
+    rejected = {(row["change_id"],) for row in feed if row["change_kind"] not in ("put", "delete")}
+    assert_same(set(stored("apply_doc_changes", "rejected", "change_id")), rejected)
+    assert_same(stored("merge_postings", "index", "*"), plain_jobs.merge_postings(awkward_dir))
+    corpora = {(line["corpus"],) for line in plain_jobs.lines_of(awkward_dir)}
+    assert_same(stored("approx_vocabulary_sizes", "sketches", "corpus"), corpora)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -95,7 +96,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="wordheft-"))
+        context.setCheckpointDir(shared or _local_folder().name)
     return context.getCheckpointDir()
 
 
@@ -118,6 +119,12 @@ def total_bytes(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(['8L', *values])}), 0) AS size_bytes")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder of a local session, until this process ends."""
+    return tempfile.TemporaryDirectory(prefix="wordheft-", ignore_cleanup_errors=True)
+
+
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16 + coalesce(octet_length({value}), 0)"
