@@ -55,6 +55,10 @@ class Vocabulary:
         """The bytes of each list of ids, or null if it holds a null or an id without a token."""
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         rows = Ragged.from_lengths(ids.flatten().fill_null(-1).to_numpy(), lengths)
+        decoded = [self._decode_slab(slab) for _, slab in rows.slabs()]
+        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+
+    def _decode_slab(self, rows: Ragged) -> pa.Array:
         in_range = (rows.values >= 0) & (rows.values < len(self._tokens))
         spelled = self._tokens.take(np.where(in_range, rows.values, 0))
         decoded = Ragged(spelled.values, spelled.offsets[rows.offsets]).to_binary()
@@ -69,17 +73,23 @@ class Vocabulary:
         return ChunkCache(lambda chunks: list(map(rules.encode, chunks)))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and the ``ids`` of the whole ``text``; other columns are ignored."""
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
+    """``doc_id`` and the ``ids`` of the whole ``text``; other columns are ignored.
+
+    With ``round_trip`` the same task adds ``decoded`` as :func:`decode_ids` would, which saves a
+    second Python process per core.
+    """
     shared = _share(docs, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in Ragged.from_binary(batch["text"]).slabs():
                 ids = shared.value.encode(texts).to_lists()
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
+                decoded = {"decoded": shared.value.decode(ids)} if round_trip else {}
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
 
-    return spread(ids_and_texts(docs)).mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
+    return spread(ids_and_texts(docs)).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -6,7 +6,7 @@ Where SQL can state a result, a DuckDB statement of it stands beside the query,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordheft.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from wordheft.llm.byte_bpe import Vocabulary, encode_texts
 from wordheft.llm.exact_dedup import mark_exact_copies
 from wordheft.llm.labels import is_held_out
 from wordheft.llm.neighbours import nearest_neighbours
@@ -109,8 +109,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its multilingual BPE ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_file(vocabulary_path(RANKS_FILE))
-    encoded = encode_texts(read_whole(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    docs = read_whole(spark, data_dir, "documents")
+    return encode_texts(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
