@@ -39,7 +39,7 @@ class Training:
 
     dimensions: int = 8
     vocabulary: int = 1024
-    min_evidence: float = 10.0
+    min_evidence: float = 20.0
     sparsity: float = 0.6
     epochs: int = 150
     learning_rate: float = 0.1
@@ -59,13 +59,20 @@ class SubwordModel:
     def fit(
         cls, texts: Ragged, labels: np.ndarray, weights: np.ndarray, training: Training
     ) -> SubwordModel:
-        """Minimize the weighted cross-entropy of labels 0 and 1 on whole UTF-8 texts."""
-        buckets = _telling_buckets(texts, labels, training)
+        """Minimize the weighted cross-entropy of labels 0 and 1 on whole UTF-8 texts.
+
+        Copies of a text count once, and an n-gram has to occur in two texts with label 1.
+        """
+        _, firsts = np.unique(texts.distinct()[1], return_index=True)
+        texts, labels, weights = texts.take(firsts), labels[firsts], weights[firsts]
+        buckets, log_ratios = _telling_buckets(texts, labels, training)
         shares = _bag_shares(texts, buckets)
-        scales = _vector_scales(shares, labels)
-        shares *= scales
+        # Each vector is learned in a unit of its own: the larger, the rarer under label 0.
+        units = log_ratios**2 * (np.count_nonzero(shares[labels == 1], axis=0) > 1)
+        units = (_TYPICAL_BAG * units / units.max(initial=1)).astype(np.float32)
+        shares *= units
         embeddings, output, bias = _descend(shares, labels, weights, training)
-        return cls(buckets, embeddings * scales[:, None], output, bias)
+        return cls(buckets, embeddings * units[:, None], output, bias)
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """The probability of label 1 for each text; without words it follows from the bias."""
@@ -113,28 +120,31 @@ def _subwords(texts: Ragged) -> tuple[Ragged, Ragged]:
     return words, Ragged.from_lengths(buckets, per_word)
 
 
-def _bags(texts: Ragged) -> Iterator[np.ndarray]:
-    """The buckets of all n-grams of each text, with repeats."""
+def _bags(texts: Ragged, each_word_once: bool = False) -> Iterator[np.ndarray]:
+    """The buckets of all n-grams of each text."""
     for _, slab in texts.slabs(_TEXT_BYTES_PER_STEP):
         words, grams = _subwords(slab)
-        spelled = grams.take(words.values)
-        yield from Ragged(spelled.values, spelled.offsets[words.offsets])
-
-
-def _telling_buckets(texts: Ragged, labels: np.ndarray, training: Training) -> np.ndarray:
-    """The n-grams whose presence in a text speaks most clearly for label 1."""
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for label, bag in zip(labels, _bags(texts)):
-        # Indexed addition counts a repeated bucket once.
-        holders[label][bag] += 1
-    candidates = np.flatnonzero(holders[1] > 1)
-    class_sizes = np.bincount(labels, minlength=2)[:, None]
-    observed = np.stack((holders[:, candidates], class_sizes - holders[:, candidates]))
-    expected = observed.sum(axis=1, keepdims=True) * class_sizes / max(len(labels), 1)
-    ratios = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1)) * (ratios[0, 1] > 1)
-    best = np.argsort(-evidence, kind="stable")[: training.vocabulary]
-    return candidates[best[evidence[best] >= training.min_evidence]]
+        yield from (grams.take(np.unique(own) if each_word_once else own).values for own in words)
+
+
+def _telling_buckets(
+    texts: Ragged, labels: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that speak most clearly for label 1, and the log of how much commoner they are.
+
+    Each different word of a text is one use, so a stem shows in a few texts if it has many forms.
+    """
+    uses = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    for label, bag in zip(labels, _bags(texts, each_word_once=True)):
+        np.add.at(uses[label], bag, np.int32(1))
+    candidates, totals = np.flatnonzero(uses[1] > 1), uses.sum(axis=1, keepdims=True) + 1
+    observed = uses[:, candidates]
+    expected = observed.sum(axis=0) * (totals / totals.sum())
+    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
+    under_0, under_1 = np.log((observed + 1) / totals)
+    telling = np.flatnonzero((evidence >= training.min_evidence) & (under_1 - under_0 > 1))
+    best = telling[np.argsort(-evidence[telling], kind="stable")[: training.vocabulary]]
+    return candidates[best], (under_1 - under_0)[best]
 
 
 def _bag_shares(texts: Ragged, buckets: np.ndarray) -> np.ndarray:
@@ -148,14 +158,6 @@ def _bag_shares(texts: Ragged, buckets: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _vector_scales(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The unit in which each vector is learned: larger, the rarer its n-gram is under label 0."""
-    holders = [np.count_nonzero(shares[labels == label], axis=0) + 1 for label in (0, 1)]
-    zeros, ones = np.bincount(labels, minlength=2) + 1
-    strength = np.log(holders[1] * zeros / (holders[0] * ones)) ** 2
-    return (_TYPICAL_BAG * strength / strength.max(initial=1)).astype(np.float32)
-
-
 def _descend(
     shares: np.ndarray, labels: np.ndarray, weights: np.ndarray, training: Training
 ) -> list[np.ndarray]:
