@@ -1,10 +1,12 @@
 """Prefix tables give the ids of the tiktoken library, from scratch and after any edit."""
 
 import base64
+import unicodedata
 from collections import Counter
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,11 +16,9 @@ from wordheft.llm.byte_bpe import Vocabulary, decode_ids, encode_revisions, enco
 from wordheft.llm.chunk_cache import SPLIT_PATTERN
 from wordheft.llm.prefix_table import EditableText, MergeRules
 from wordheft.llm.queries import RANKS_FILE, bpe_encodings
+from wordheft.llm.splitting import all_characters
 from wordheft.llm.tokenizer import vocabulary_path
 
-# Libraries differ in how new a version of Unicode they know, and so on what else is a letter.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
-
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -34,13 +34,22 @@ def library():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(tricky_texts | st.text(ASSIGNED, max_size=30), min_size=1, max_size=4))
+@given(st.lists(tricky_texts | st.text(max_size=30), min_size=1, max_size=4))
 def test_any_text_is_encoded_like_the_library_and_decoded_exactly(vocabulary, library, texts):
     ids = vocabulary.encode(as_ragged(texts)).to_lists()
     assert ids.to_pylist() == list(map(library, texts))
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_recently_assigned_characters_split_as_in_the_library(vocabulary, library):
+    letters_and_numbers = regex.findall(r"[\p{L}\p{N}]", all_characters())
+    recent = [each for each in letters_and_numbers if unicodedata.category(each) == "Cn"]
+    # After a letter or number the contraction is one match; a symbol takes the apostrophe away.
+    texts = [f"{each}'s" for each in ["a", "%", *recent]]
+    encoded = vocabulary.encode(as_ragged(texts)).to_lists().to_pylist()
+    assert sum(ids != library(text) for text, ids in zip(texts, encoded)) == 0
+
+
 def test_one_table_holds_the_encoding_of_every_prefix(vocabulary, library):
     word = "aaaaaaaaaabababababinternationalizationthethethethe"
     table = vocabulary.rules.extend([], word.encode())

@@ -10,11 +10,8 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
-import regex
+from wordheft.llm.splitting import splitter
 
-from wordheft.llm.chunk_cache import SPLIT_PATTERN
-
-_PIECES = regex.compile(SPLIT_PATTERN)
 # To settle where a match ends, the pattern looks at no more than this many further characters.
 _LOOKAHEAD = 2
 _NO_TOKEN = -1
@@ -31,6 +28,7 @@ class MergeRules:
         singles = {token[0]: rank for rank, token in enumerate(tokens) if len(token) == 1}
         if len(singles) < 256:
             raise ValueError("the vocabulary lacks some single bytes")
+        self.splitter = splitter()
         self._byte_tokens = [singles[byte] for byte in range(256)]
         self._lengths = list(map(len, tokens))
         self._longest = max(self._lengths)
@@ -47,7 +45,7 @@ class MergeRules:
     def encode(self, text: str) -> list[int]:
         """The tokens of a text, each match of the split pattern by itself."""
         ids: list[int] = []
-        for piece in _PIECES.findall(text):
+        for piece in self.splitter.findall(text):
             ids += self.tokens(self.extend([], piece.encode()))
         return ids
 
@@ -124,7 +122,7 @@ class EditableText:
         edit_end = start + len(insert)
         first = max(bisect_right(bounds, start - _LOOKAHEAD) - 1, 0)
         beyond, sizes, tables = len(self._sizes), [], []
-        for match in _PIECES.finditer(text, bounds[first]):
+        for match in self._rules.splitter.finditer(text, bounds[first]):
             begin, end = match.span()
             old_end = end - edit_end + stop
             at_begin, at_end = bisect_right(bounds, begin) - 1, bisect_right(bounds, old_end) - 1
