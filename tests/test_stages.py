@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import stored_lines
-from tests.sql_check import run_sql
+from tests.lost_tasks import losing_tasks
+from tests.sql_check import assert_same_rows, run_sql
 from wordheft import SPLIT, read_stage, score_documents, write_scores, write_stage
 from wordheft.functions.layouts import LAYOUTS, SCORE, WORD_COUNT, ScoreLayout
 from wordheft.plans import exports, stored_runs
@@ -132,6 +133,27 @@ def test_published_scores_are_sorted_across_files(spark, awkward_dir, tmp_path,
     assert stored_lines(tmp_path / "fixed_decimals") == fixed
 
 
+def test_published_scores_survive_lost_tasks(spark, awkward_dir, cramped):
+    with losing_tasks(spark) as killed:
+        published = exports.write_scores(spark, awkward_dir)
+        assert_same_rows(published, run_sql(exports.WRITE_SCORES_SQL, awkward_dir))
+    assert killed
+
+
+@pytest.mark.parametrize(
+    ("docs", "keys"),
+    [
+        ([], ""),
+        ([(1, "a Z"), (10, "a"), (-1, "b"), (None, "0"), (2, None)], "-1@b 10@a 1@Z 1@a @0"),
+    ],
+)
+def test_published_scores_of_odd_ids_and_of_no_documents(spark, tmp_path, docs, keys):
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    table.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    published = exports.write_scores(spark, str(tmp_path)).select("line_no", "pair_key")
+    assert sorted(published.collect()) == list(enumerate(keys.split(), 1))
+
+
 def test_sorted_scores_come_in_the_order_of_the_joined_key(spark, awkward_dir):
     rows = exports.sort_scores(spark, awkward_dir).collect()
     keys = [f"{row.doc_id}@{row.word}".encode() for row in rows]

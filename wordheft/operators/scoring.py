@@ -84,10 +84,20 @@ def score_documents(docs: DataFrame, profile: Profile = PLAIN, by: Sequence[str]
     The result keeps the other columns and adds ``word``, ``word_count``, ``doc_size``,
     ``doc_freq``, ``num_docs``, ``tf``, ``icf`` and ``score``. One pass over the text builds the
     vocabulary and another counts and weighs, since cutting text again costs less than storing
-    or shuffling the count matrix. Only a vocabulary too large to broadcast needs the counts twice,
-    for its common and its rare words, and then they are stored.
+    or shuffling the count matrix.
     """
-    vocabulary, counts = snapshot(build_vocabulary(docs, profile, by)), count_words(docs, profile)
+    return weigh_documents(docs, snapshot(build_vocabulary(docs, profile, by)), profile, by)
+
+
+def weigh_documents(
+    docs: DataFrame, vocabulary: Snapshot, profile: Profile = PLAIN, by: Sequence[str] = ()
+) -> DataFrame:
+    """The second pass of :func:`score_documents`, given the documents' own vocabulary.
+
+    If that fits a broadcast, every score stays in the partition of its document. A larger one
+    needs the counts twice, for its common and its rare words, and then they are stored.
+    """
+    counts = count_words(docs, profile)
     if not fits_broadcast(vocabulary):
         counts = parquet_snapshot(counts).frame
     return weigh(counts, vocabulary, profile, by)
