@@ -18,12 +18,14 @@ from wordheft.llm.ragged import Ragged, split_texts
 
 GRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 21
-# Zero vectors in every bag, so that one doubtful word cannot decide a very short text.
-BAG_PADDING = 600
+# Zero vectors in every bag, so that one doubtful word cannot decide a very short text, and a few
+# insults weigh not much less in a long text than in a short one.
+BAG_PADDING = 3000
 
 _SEPARATORS = bytes(range(33)) + string.punctuation.encode()
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_TYPICAL_BAG = 1000
+# The n-grams of a page of prose, with the padding. Steps are scaled by it to make up for averaging.
+_TYPICAL_BAG = 8000
 _TEXT_BYTES_PER_STEP = 512 * 1024
 
 
