@@ -1,6 +1,7 @@
 """The cosine join, graph algorithms and dense vectors, against brute force."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -72,6 +73,26 @@ def test_pruning_by_the_kth_best_stays_exact(spark, families_dir, name):
     assert_same_rows(getattr(similarity, name)(spark, families_dir), expected)
 
 
+def bridged_templates() -> list[str]:
+    """Near copies of two made-up templates that share no word, and a few texts that hold both."""
+    short, long = [f"short{n}" for n in range(12)], [f"long{n}" for n in range(16)]
+    bridges = [short + long[:at] + long[at + 4 :] for at in range(0, 16, 4)]
+    fewer = random.Random(0).sample(list(combinations(long, 14)), 100)
+    return list(map(" ".join, [*combinations(short, 9), *fewer, *bridges]))
+
+
+@pytest.mark.parametrize(
+    "name, corpora", [("nearest_documents", "aa"), ("cross_corpus_matches", "ab")]
+)
+def test_bridged_templates_keep_their_own_neighbours(spark, tmp_path, name, corpora):
+    homes = (corpora * 160).ljust(624, "a")
+    docs = corpus_of(bridged_templates() + [None] * 300)
+    rows = [(row[0], home, *row[2:]) for row, home in zip(docs, homes, strict=True)]
+    data_dir = write_tables(tmp_path, corpus_docs=rows)
+    expected = run_sql(getattr(similarity, f"{name.upper()}_SQL"), data_dir)
+    assert_same_rows(getattr(similarity, name)(spark, data_dir), expected)
+
+
 def test_doubling_a_family_less_than_triples_the_pairs_compared(spark):
     def compared(size: int) -> int:
         docs = spark.createDataFrame(list(enumerate(near_copies(size, 1600))), ["doc_id", "text"])
