@@ -93,6 +93,21 @@ def test_bridged_templates_keep_their_own_neighbours(spark, tmp_path, name, corp
     assert_same_rows(getattr(similarity, name)(spark, data_dir), expected)
 
 
+def test_rough_neighbours_notice_misses_that_a_few_members_hide(spark, tmp_path):
+    # The lowest hashes, which a small sample would draw, go to members whose guesses are right.
+    by_hash = [row.id for row in spark.range(624).orderBy(F.xxhash64("id")).collect()]
+    docs = corpus_of(bridged_templates() + [None] * 300)
+    rows = [(doc_id, *row[1:]) for doc_id, row in zip(by_hash, docs, strict=True)]
+    data_dir = write_tables(tmp_path, corpus_docs=rows)
+    ids, matrix = unit_matrix(data_dir)
+    cosines = (matrix @ matrix.T - np.eye(len(ids))).round(9)
+    nearest = np.argsort(-cosines, kind="stable")[:, :5]
+    truth = {(ids[at], ids[other]) for at, others in enumerate(nearest) for other in others}
+    found = similarity.approx_nearest_documents(spark, data_dir).select("doc_id", "neighbor_id")
+    recall = len(truth & set(found.collect())) / len(truth)
+    assert recall >= 0.9
+
+
 def test_doubling_a_family_less_than_triples_the_pairs_compared(spark):
     def compared(size: int) -> int:
         docs = spark.createDataFrame(list(enumerate(near_copies(size, 1600))), ["doc_id", "text"])
