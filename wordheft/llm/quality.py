@@ -11,8 +11,9 @@ Every row is scored by itself, so null or repeated ids and repeated rows make no
 empty table gives an empty result. Without any label every score is 0.5, which keeps all.
 """
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ from wordheft.workers import ship_package
 THRESHOLD = 0.5
 VIEWS = ("content", "page")
 
+# What a document that a view is sure of counts for, if one with a true label counts for 1.
 _GUESS_WEIGHT = 0.2
 
 
@@ -70,6 +72,9 @@ def fit_quality(
     All other documents are the unlabelled pool, which is dealt to ``guesses_per_exchange`` lanes.
     With each exchange a view may pass on one more of each lane per label, if it gives that label
     at least ``confidence``. They are chosen anew every time, so an early mistake need not last.
+
+    Like the true labels, those passed on are weighted by the documents that they stand for, so
+    their say does not fade as the table grows. Together they never outweigh the true labels.
     """
     ship_package(docs.sparkSession)
     measured = parquet_snapshot(_measured(docs))
@@ -88,7 +93,7 @@ def fit_quality(
             guesses = _surest_guesses(pool, models, confidence, guesses_per_exchange, exchange)
             for view in VIEWS:
                 taught = guesses.filter(pc.field("teacher") != view)
-                guessed[view] = _examples(taught, view) if taught.num_rows else labelled[view][:0]
+                guessed[view] = _pseudo_labels(taught, view, labelled[view])
         for view in VIEWS:
             models[view], unseen[view] = Calibrated.fit(labelled[view], guessed[view])
     measured.release()
@@ -153,6 +158,7 @@ def _surest_guesses(
     """For each view as ``teacher``, ``label`` and lane, the documents that it is surest of.
 
     Lanes spread the ranking over tasks. Copies share a lane, so they cannot crowd out the rest.
+    Those chosen share the ``weight`` of all documents that their teacher is sure have that label.
     """
 
     @F.arrow_udf("array<double>")
@@ -168,7 +174,22 @@ def _surest_guesses(
     guesses, keys = sure.withColumns({"label": label, "lane": lane}), ["teacher", "label", "lane"]
     surest = top_k(guesses, keys, [F.abs("log_odds").desc(), "doc_id"], per_lane)
     order = [(name, "ascending") for name in (*keys, "rank_no")]
-    return surest.withColumn("weight", F.lit(_GUESS_WEIGHT)).toArrow().sort_by(order)
+    chosen = surest.toArrow().sort_by(order)
+
+    available = {row[:2]: row[2] for row in guesses.groupBy("teacher", "label").count().collect()}
+    kinds = list(zip(chosen["teacher"].to_pylist(), chosen["label"].to_pylist()))
+    taken = Counter(kinds)
+    weights = [_GUESS_WEIGHT * available[kind] / taken[kind] for kind in kinds]
+    return chosen.append_column("weight", pa.array(weights, pa.float64()))
+
+
+def _pseudo_labels(taught: pa.Table, view: str, labelled: Examples) -> Examples:
+    """Guesses as examples, scaled down if a vast pool would let its errors drown ``labelled``."""
+    if taught.num_rows == 0:
+        return labelled[:0]
+    guessed = _examples(taught, view)
+    scale = min(labelled.weights.sum() / guessed.weights.sum(), 1.0)
+    return replace(guessed, weights=guessed.weights * scale)
 
 
 def _examples(rows: pa.Table, view: str) -> Examples:
