@@ -1,13 +1,15 @@
 """Bin completion is optimal on small inputs, and packed documents lose no token."""
 
 import random
+from collections import Counter
 from functools import cache
 from itertools import chain
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import assert_valid_packing
-from tests.llm.odd_rows import odd_documents
+from tests.llm.odd_rows import odd_documents, prose
 from wordheft.llm.bin_completion import best_fit_decreasing, complete_bins
 from wordheft.llm.packing import join_sequences, pack_documents
 from wordheft.llm.queries import packed_sequences
@@ -81,6 +83,15 @@ def test_a_document_of_exactly_one_sequence_is_not_cut(spark, tokenizer):
     assert sorted(pieces.collect()) == [(1, 0, 8), (2, 0, 1), (2, 1, 8)]
 
 
+def test_a_few_long_documents_are_placed_by_several_tasks(spark, tokenizer, library_ids):
+    books = [(n, prose(n, 1500)) for n in range(40)]
+    docs = spark.createDataFrame(books, "doc_id long, text string").repartition(10)
+    packed = pack_documents(docs, tokenizer, capacity=64).cache()
+    assert_valid_packing(packed.collect(), [(n, library_ids(text)) for n, text in books], 64)
+    per_task = Counter(packed.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < per_task.total() / 2
+
+
 def test_an_empty_table(no_docs, tokenizer):
     assert pack_documents(no_docs, tokenizer).collect() == []
 

@@ -14,7 +14,9 @@ from wordheft.llm.chunk_cache import TOKEN_ID
 from wordheft.llm.ragged import Ragged, counting
 from wordheft.llm.tables import ids_and_texts
 from wordheft.llm.tokenizer import Tokenizer
+from wordheft.operators.joins import stack
 from wordheft.settings import shuffle_partitions
+from wordheft.sources.scratch import snapshot
 from wordheft.sources.tables import spread
 from wordheft.workers import ship_package
 
@@ -38,7 +40,8 @@ def pack_documents(
     document, ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and
     ``offset`` in the sequence.
 
-    One shuffle deals the pieces evenly to tasks, so that each sees the whole range of lengths,
+    The pieces are stored once. A full one is a sequence by itself and stays in its partition. One
+    shuffle deals the short ones evenly to tasks, so that each sees the whole range of lengths,
     however the input is ordered. A task takes ``group_pieces`` short pieces at a time, packs them
     by best fit, and improves on that by bin completion for up to ``steps_per_piece`` steps each.
     These two limits can cost some padding but never a piece.
@@ -67,9 +70,12 @@ def pack_documents(
                 yield _widened(batch, in_transit)
             next_sequence += int(sequences.max()) + 1
 
-    # Each group may end in a half-empty sequence, so a small table is not spread over many.
-    tasks = min(docs.count() // group_pieces + 1, shuffle_partitions(spark))
-    dealt = spread(ids_and_texts(docs)).mapInArrow(cut, _PIECE).repartition(tasks)
+    is_short = F.col("length") < capacity
+    pieces = spread(ids_and_texts(docs)).mapInArrow(cut, _PIECE)
+    stored = snapshot(pieces, short=F.count_if(is_short))
+    # Each group may end in a half-empty sequence, so a few short pieces are not spread over many.
+    tasks = min(stored.totals["short"] // group_pieces + 1, shuffle_partitions(spark))
+    dealt = stack(stored.frame.where(is_short).repartition(tasks), stored.frame.where(~is_short))
     # A fixed order makes a repeated task place every piece where the lost one did.
     ordered = dealt.sortWithinPartitions(F.xxhash64("doc_id", "piece"), "doc_id", "start", "ids")
     return ordered.mapInArrow(place, f"{_PIECE}, sequence_id long, offset long")
