@@ -33,6 +33,10 @@ def format_chats(
     ``trained_role``, without any marker. A conversation is one row, unless it has more than
     ``turns_per_part`` turns; then it is cut into consecutive parts, so no task holds all of it.
 
+    Joined in order, the parts are the text of the uncut conversation. One that begins within a
+    message begins with the separator and names that message's role in ``continued_role``, which is
+    otherwise null. A message counts in the part where it starts.
+
     A null role or text is empty. Turns without a number come last, turns with the same number
     follow each other by role and text, and repeated rows all count. The rows without ``conv_id``
     form one conversation. Other columns are ignored, and an empty table gives no rows.
@@ -46,31 +50,49 @@ def format_chats(
     )
     order = ["unnumbered", "turn", "role", "text"]
     keys = ["conv_id", "part", "n_parts"]
-    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    collected = _in_parts(rows, order, turns_per_part).groupBy(*keys).agg(in_order)
-    merged = collected.select(*keys, _messages(F.col("turns")).alias("messages"))
+    shift, parts = F.col("shift"), _in_parts(rows, order, turns_per_part)
+    collected = parts.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(shift == 0, F.struct(*order)))).alias("turns"),
+        F.max(F.when(shift == 1, F.col("role"))).alias("role_before"),
+        F.max(F.when(shift == -1, F.col("role"))).alias("role_after"),
+    )
+    merged = collected.withColumn("messages", _messages(F.col("turns")))
+    continues = F.element_at("messages", 1)["role"].eqNullSafe(F.col("role_before"))
+    runs_on = F.element_at("messages", -1)["role"].eqNullSafe(F.col("role_after"))
+
+    def fragments(message: Column, number: Column) -> Column:
+        is_first, is_last = number == 0, number + 1 == F.size("messages")
+        return _fragments(message, trained_role, ~(is_first & continues), ~(is_last & runs_on))
+
     rendered = merged.select(
         *keys,
-        F.size("messages").alias("n_messages"),
-        F.flatten(F.transform("messages", lambda it: _fragments(it, trained_role))).alias("bits"),
+        (F.size("messages") - continues.cast("int")).alias("n_messages"),
+        F.flatten(F.transform("messages", fragments)).alias("bits"),
+        F.when(continues, F.col("role_before")).alias("continued_role"),
     )
     return rendered.select(
         *keys,
         "n_messages",
         F.array_join("bits.text", "").alias("text"),
         _loss_spans(F.col("bits")).alias("loss_spans"),
+        "continued_role",
     )
 
 
-def parse_turns(text: Column) -> Column:
-    """The original turns of a formatted text, as an array of ``role`` and ``text``."""
+def parse_turns(text: Column, continued_role: Column | None = None) -> Column:
+    """The original turns of a formatted text, as an array of ``role`` and ``text``.
+
+    If a part begins within a message, those turns get ``continued_role``, or null without it.
+    """
 
     def parsed(message: Column) -> Column:
-        header = F.substring_index(message, "\n", 1)
+        header, opens = F.substring_index(message, "\n", 1), message.startswith(START)
         role = _replace(F.substr(header, F.lit(len(START) + 1)), _LINE_BREAK_IN_ROLE, "\n")
-        body = F.split(F.substr(message, F.length(header) + 2), re.escape(SEPARATOR))
+        role = F.when(opens, _unescaped(role)).otherwise(continued_role)
+        skipped = F.when(opens, F.length(header) + 1).otherwise(len(SEPARATOR))
+        body = F.split(F.substr(message, skipped + 1), re.escape(SEPARATOR))
         texts = F.transform(body, _unescaped)
-        return F.struct(_unescaped(role).alias("role"), texts.alias("texts"))
+        return F.struct(role.alias("role"), texts.alias("texts"))
 
     def unmerged(message: Column) -> Column:
         role = message["role"].alias("role")
@@ -94,7 +116,7 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     the masked texts with nothing between them. SHA-256 cannot be computed in parts, so here, and
     only here, the parts of a long conversation meet in one row.
     """
-    parsed = formatted.withColumn("turns", parse_turns(F.col("text")))
+    parsed = formatted.withColumn("turns", parse_turns(F.col("text"), F.col("continued_role")))
     lines = F.transform("turns", lambda it: F.format_string("%s\n%s\n", it["role"], it["text"]))
     parts = parsed.select(
         "conv_id",
@@ -125,10 +147,14 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, order: list[str], turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only long conversations are numbered, by many tasks."""
+    """Add ``part`` and ``n_parts``. Only long conversations are numbered, by many tasks.
+
+    A turn beside a cut also shows its role to the part across it, in a row without text whose
+    ``shift`` is 1 for the next part or -1 for the one before. For the turns themselves it is 0.
+    """
     n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
     long = snapshot(rows.groupBy("conv_id").agg(n_parts).where("n_parts > 1"))
-    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long"), "shift": F.lit(0)}
     if long.rows == 0:
         return rows.withColumns(whole)
 
@@ -137,7 +163,12 @@ def _in_parts(rows: DataFrame, order: list[str], turns_per_part: int) -> DataFra
     keyed = parquet_snapshot(to_cut.withColumn("row_key", F.monotonically_increasing_id())).frame
     numbered = with_running_totals(keyed, ["conv_id"], [*order, "row_key"], place=F.lit(1))
     cut = numbered.withColumn("part", F.expr(f"(place - 1) DIV {turns_per_part}"))
-    return stack(short.withColumns(whole), cut.drop("row_key", "place"))
+    part, place, shift = F.col("part"), F.col("place"), F.col("shift")
+    back = F.when(((place - 1) % turns_per_part == 0) & (part > 0), -1)
+    forth = F.when((place % turns_per_part == 0) & (part + 1 < F.col("n_parts")), 1)
+    shown = cut.withColumn("shift", F.explode(F.array_compact(F.array(F.lit(0), back, forth))))
+    shown = shown.withColumns({"part": part + shift, "text": F.when(shift == 0, F.col("text"))})
+    return stack(short.withColumns(whole), shown.drop("row_key", "place"))
 
 
 def _messages(turns: Column) -> Column:
@@ -156,18 +187,22 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _fragments(message: Column, trained_role: str) -> Column:
-    """The strings that make up a message, each with whether it is under the loss mask."""
+def _fragments(message: Column, trained_role: str, opens: Column, closes: Column) -> Column:
+    """The strings that make up a message, each with whether it is under the loss mask.
+
+    It has a header only if it ``opens`` in this part, and an end only if it ``closes`` there.
+    """
 
     def fragment(text: Column, in_loss: Column = F.lit(False)) -> Column:
         return F.struct(text.alias("text"), in_loss.alias("in_loss"))
 
     def with_closing_marker(text: Column, number: Column) -> Column:
-        marker = F.when(number + 1 < F.size(message["texts"]), SEPARATOR).otherwise(END)
+        marker = F.when(number + 1 < F.size(message["texts"]), SEPARATOR).otherwise(end)
         return F.array(fragment(_escaped(text), message["role"] == trained_role), fragment(marker))
 
     role = _replace(_escaped(message["role"]), "\n", _LINE_BREAK_IN_ROLE)
-    header = fragment(F.concat(F.lit(START), role, F.lit("\n")))
+    header = fragment(F.when(opens, F.concat(F.lit(START), role, F.lit("\n"))).otherwise(SEPARATOR))
+    end = F.when(closes, END).otherwise("")
     return F.concat(F.array(header), F.flatten(F.transform(message["texts"], with_closing_marker)))
 
 
