@@ -4,6 +4,7 @@ import random
 
 from tests.awkward_tables import START, write_tables
 from tests.plain_jobs import grouped, lines_of
+from tests.traffic import measured_traffic
 from wordheft.plans.keywords import segment_documents
 
 
@@ -41,3 +42,15 @@ def test_every_odd_line_is_in_exactly_one_passage(spark, awkward_dir):
             own, offsets = offsets[: row.line_count], offsets[row.line_count :]
             assert (row.passage_no, row.first_offset, row.last_offset) == (number, own[0], own[-1])
         assert offsets == []
+
+
+def test_a_long_document_is_cut_without_copying_its_words_into_every_window(spark, tmp_path):
+    def line(n: int) -> str:
+        return " ".join([f"theme{n // 32}"] * 4 + [f"own{n}-{i}" for i in range(36)])
+
+    lines = [("all", "long", n, line(n), START) for n in range(1088)]
+    data_dir = write_tables(tmp_path, corpus_lines=lines)
+    with measured_traffic(spark) as shuffled:
+        passages = sorted(segment_documents(spark, data_dir).collect())
+    assert [row.first_offset for row in passages] == list(range(0, len(lines), 32))
+    assert 0 < shuffled.rows < 5 * 40 * len(lines)

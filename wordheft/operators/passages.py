@@ -8,20 +8,23 @@ Computational Linguistics 1997). No step needs a whole document in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordheft.functions.profiles import PLAIN
 from wordheft.functions.rounding import COSINE_DECIMALS, in_last_places
-from wordheft.operators.counting import count_documents, count_words_by, join_doc_freq
+from wordheft.operators.counting import count_words, join_doc_freq
 from wordheft.operators.joins import balanced_join, join_by_size
 from wordheft.operators.keywords import top_keywords
 from wordheft.operators.ordering import with_running_totals
-from wordheft.operators.scoring import rarities
-from wordheft.sources.scratch import snapshot
+from wordheft.operators.scoring import build_vocabulary
+from wordheft.settings import shuffle_partitions
+from wordheft.sources.scratch import parquet_snapshot, snapshot
 
 # A passage begins only where the cosine is below this share of the document's mean.
 _DIP = 0.5
+# So many consecutive blocks are compared with their neighbours in the same task.
+_STRETCH = 512
 
 
 def find_passages(
@@ -33,58 +36,116 @@ def find_passages(
     and ``passage_name``, its weightiest ``words``. Each side of a cut is judged by ``window``
     blocks, so a document with fewer than twice as many is one passage. Rarity is taken over blocks.
     """
-    block = [*doc, "block"]
-    sized = lines.withColumn("length", F.size(PLAIN.words(F.col("text"))))
-    placed = with_running_totals(sized, doc, ["byte_offset"], end=F.col("length"))
-    placed = snapshot(placed.withColumn("start", F.expr(f"(end - length) DIV {block_words}"))).frame
-    extents = placed.groupBy(*doc, "start").agg(
-        F.min("byte_offset").alias("first_offset"),
-        F.max("byte_offset").alias("last_offset"),
-        F.count("*").alias("line_count"),
-        F.sum("length").alias("word_total"),
-    )
-    # A very long line skips some starts, so the blocks are numbered anew.
-    blocks = snapshot(with_running_totals(extents, doc, ["start"], block=F.lit(1)))
+    blocks = _blocks(lines, doc, block_words)
+    texts, extents = blocks.select("block", "text"), blocks.drop("text")
+    rare = join_doc_freq(count_words(texts), build_vocabulary(texts))
+    weight = (F.col("word_count") * F.col("icf")).alias("weight")
+    weights = parquet_snapshot(rare.select("block", "word", weight))
 
-    counts = count_words_by(placed, [*doc, "start"])
-    counts = snapshot(join_by_size(counts, blocks.select(*block, "start"), [*doc, "start"])).frame
-    rare = join_doc_freq(counts, rarities(counts, count_documents(blocks.frame)))
-    weights = rare.select(*block, "word", (F.col("word_count") * F.col("icf")).alias("weight"))
+    cuts = _dips(_cohesion(weights.frame, extents, doc, window), doc, window)
+    marked = join_by_size(extents, cuts.select("block", F.lit(1).alias("opens")), ["block"], "left")
+    opens = F.when(F.col("start") == 0, 1).otherwise(F.coalesce("opens", F.lit(0)))
+    numbered = snapshot(with_running_totals(marked, [], ["block"], passage=opens)).frame
 
-    cuts = _dips(_cohesion(weights, doc, window), doc, window).withColumn("opens", F.lit(1))
-    opens = F.when(F.col("block") == 1, 1).otherwise(F.coalesce("opens", F.lit(0)))
-    marked = snapshot(join_by_size(blocks.frame, cuts, block, "left")).frame
-    numbered = snapshot(with_running_totals(marked, doc, ["block"], passage_no=opens))
-
-    passage = [*doc, "passage_no"]
-    summed = join_by_size(weights, numbered, block).groupBy(*passage, "word")
-    keywords = top_keywords(summed.agg(F.sum("weight").alias("score")), passage, words)
-    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
-    names = keywords.groupBy(*passage).agg(F.array_join(in_order, " ").alias("passage_name"))
-    passages = numbered.frame.groupBy(*passage).agg(
+    owned = join_by_size(weights.frame, numbered.select("block", "passage"), ["block"])
+    names = snapshot(_names(owned, numbered, words))
+    weights.release()
+    passages = numbered.groupBy(*doc, "passage").agg(
         F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"),
         F.sum("line_count").alias("line_count"),
         F.sum("word_total").alias("word_total"),
     )
-    return join_by_size(passages, names, passage, "left").fillna("", "passage_name")
-
-
-def _cohesion(weights: DataFrame, doc: Sequence[str], window: int) -> DataFrame:
-    """The ``cosine`` across the start of each block that has a full window on both sides."""
-    step, weight = F.col("step"), F.col("weight")
-    near = weights.withColumn("step", F.explode(F.sequence(F.lit(1 - window), F.lit(window))))
-    sides = near.groupBy(*doc, (F.col("block") + step).alias("block"), "word").agg(
-        F.sum(F.when(step > 0, weight).otherwise(0)).alias("before"),
-        F.sum(F.when(step <= 0, weight).otherwise(0)).alias("after"),
-        F.min(step).alias("least"),
-        F.max(step).alias("most"),
+    in_documents = with_running_totals(passages, doc, ["passage"], passage_no=F.lit(1))
+    named = join_by_size(in_documents, names, ["passage"], "left").fillna("", "passage_name")
+    return named.select(*doc, "passage_no", *passages.columns[len(doc) + 1 :], "passage_name")
+
+
+def _blocks(lines: DataFrame, doc: Sequence[str], block_words: int) -> DataFrame:
+    """Each block's extent and, in any order, the ``text`` of its lines.
+
+    ``block`` counts on through all documents, so rows of words need not carry a document's name.
+    The first block of a document has ``start`` 0.
+    """
+    sized = lines.withColumn("length", F.size(PLAIN.words(F.col("text"))))
+    placed = with_running_totals(sized, doc, ["byte_offset"], end=F.col("length"))
+    start = F.expr(f"(end - length) DIV {block_words}").alias("start")
+    with_words = F.collect_list(F.when(F.col("length") > 0, F.col("text")))
+    gathered = parquet_snapshot(
+        placed.groupBy(*doc, start).agg(
+            F.min("byte_offset").alias("first_offset"),
+            F.max("byte_offset").alias("last_offset"),
+            F.count("*").alias("line_count"),
+            F.sum("length").alias("word_total"),
+            F.array_join(with_words, " ").alias("text"),
+        )
     )
-    gaps = sides.groupBy(*doc, "block").agg(
-        F.expr("try_divide(sum(before * after), sqrt(sum(before * before) * sum(after * after)))"),
-        F.max("most") - F.min("least") == 2 * window - 1,
+    # A very long line skips some starts, so the blocks are numbered anew.
+    key = [*doc, "start"]
+    numbers = with_running_totals(gathered.frame.select(*key), [], key, block=F.lit(1))
+    blocks = parquet_snapshot(join_by_size(gathered.frame, numbers, key))
+    gathered.release()
+    return blocks.frame
+
+
+def _names(weights: DataFrame, blocks: DataFrame, words: int) -> DataFrame:
+    """Each ``passage_name``. The words of a passage are dealt to one task per stretch it fills."""
+    lanes = blocks.groupBy("passage").agg(F.ceil(F.count("*") / _STRETCH).alias("lanes"))
+    laned = balanced_join(weights, lanes.where("lanes > 1"), ["passage"], "left")
+    lane = F.pmod(F.xxhash64("word"), F.coalesce("lanes", F.lit(1))).alias("lane")
+    dealt = laned.select("passage", lane, "word", "weight").repartition("passage", "lane")
+    summed = dealt.groupBy("passage", "lane", "word").agg(F.sum("weight").alias("score"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    keywords = top_keywords(summed, ["passage"], words)
+    return keywords.groupBy("passage").agg(F.array_join(in_order, " ").alias("passage_name"))
+
+
+def _dots_with_earlier(weights: DataFrame, reach: int) -> DataFrame:
+    """``dots`` of each ``block``: its dot products with itself and the ``reach`` before it."""
+    own, block = F.expr(f"block DIV {_STRETCH}"), F.col("block")
+    needed_in = F.explode(F.sequence(own, F.expr(f"(block + {reach}) DIV {_STRETCH}")))
+    dealt = weights.withColumn("stretch", needed_in)
+    dealt = dealt.repartition(shuffle_partitions(weights.sparkSession), "stretch")
+    uses = Window.partitionBy("stretch", "word").orderBy("block")
+    lags = range(1, reach + 1)
+    paired = dealt.select(
+        "*",
+        *((block - F.lag("block", lag).over(uses)).alias(f"distance_{lag}") for lag in lags),
+        *(F.lag("weight", lag).over(uses).alias(f"weight_{lag}") for lag in lags),
+    )
+
+    def weight_at(distance: int) -> Column:
+        cases = (f"WHEN distance_{lag} = {distance} THEN weight_{lag}" for lag in lags[:distance])
+        return F.expr(f"CASE {' '.join(cases)} ELSE 0 END" if distance else "weight")
+
+    dots = [F.sum(F.col("weight") * weight_at(distance)) for distance in range(reach + 1)]
+    per_block = paired.where(F.col("stretch") == own).groupBy("stretch", "block")
+    return per_block.agg(F.array(dots).alias("dots")).drop("stretch")
+
+
+def _cohesion(weights: DataFrame, blocks: DataFrame, doc: Sequence[str], window: int) -> DataFrame:
+    """The ``cosine`` across the start of each block that has a full window on both sides.
+
+    A dot product of two windows is the sum of those of their blocks, so the words of a block are
+    not copied into every window that holds it.
+    """
+    dots = _dots_with_earlier(weights, 2 * window - 1).join(blocks.select(*doc, "block"), "block")
+    step = F.col("step")
+    near = dots.withColumn("step", F.explode(F.sequence(F.lit(1 - window), F.lit(window))))
+
+    def total(nearest: Column | int, furthest: Column) -> Column:
+        distances = range(1, 2 * window)
+        chosen = (F.when(F.lit(d).between(nearest, furthest), F.col("dots")[d]) for d in distances)
+        return sum(dot.otherwise(0) for dot in chosen)
+
+    before = F.sum(F.when(step > 0, F.col("dots")[0] + 2 * total(1, window - step)))
+    after = F.sum(F.when(step <= 0, F.col("dots")[0] + 2 * total(1, -step)))
+    across = F.sum(F.when(step <= 0, total(1 - step, window - step)))
+    gaps = near.groupBy(*doc, (F.col("block") + step).alias("block")).agg(
+        F.try_divide(across, F.sqrt(before * after)).alias("cosine"),
+        (F.max(step) - F.min(step) == 2 * window - 1).alias("is_full"),
     )
-    return gaps.toDF(*doc, "block", "cosine", "is_full").where("is_full AND cosine IS NOT NULL")
+    return gaps.where("is_full AND cosine IS NOT NULL")
 
 
 def _dips(cohesion: DataFrame, doc: Sequence[str], window: int) -> DataFrame:
