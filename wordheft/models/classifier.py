@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordheft.functions.rounding import COSINE_DECIMALS, falling
 from wordheft.operators.counting import count_documents, count_words
 from wordheft.operators.joins import balanced_join, join_by_size
+from wordheft.operators.links import EdgeBlocks
 from wordheft.operators.ordering import first_row
 from wordheft.operators.scoring import build_vocabulary, weigh
 from wordheft.operators.vectors import unit_vectors
@@ -76,12 +77,14 @@ class CentroidClassifier:
         vectors = unit_vectors(weigh(counts, self.vocabulary, is_foreign=True))
         is_own = F.col("topic").eqNullSafe(F.col("given_topic"))
         of_others = F.col("centre") - F.when(is_own, F.col("weight")).otherwise(0.0)
-        dots = (
-            balanced_join(vectors, self.centres, ["word"])
-            .groupBy("doc_id", "topic", is_own.alias("is_own"))
-            .agg(F.sum(F.col("weight") * of_others).alias("dot"))
-            .where(F.col("dot") > 0)
-        )
+        entries = snapshot(vectors.select("doc_id", "given_topic", "word", "weight"))
+        with EdgeBlocks(entries.frame, ["doc_id"], rows=entries.rows) as blocks:
+            dots = snapshot(
+                blocks.join(self.centres.frame, ["word"], is_unique=False)
+                .groupBy("doc_id", "topic", is_own.alias("is_own"))
+                .agg(F.sum(F.col("weight") * of_others).alias("dot"))
+                .where(F.col("dot") > 0)
+            ).frame
         own_part = F.when(F.col("is_own"), 2 * F.col("dot") + 1).otherwise(0.0)
         cosine = F.col("dot") / F.sqrt(F.col("squared_norm") - own_part)
         cosines = balanced_join(dots, self.topics, ["topic"]).withColumn("cosine", cosine)

@@ -44,7 +44,7 @@ def fit_latent_space(docs: DataFrame, dimensions: int, tolerance: float = 0.08)
     """
     vocabulary = term_vocabulary(docs)
     matrix = snapshot(term_vectors(docs, vocabulary).drop("doc_freq"))
-    with document_term_links(matrix.frame, max_degree=matrix.rows) as (up, down):
+    with document_term_links(matrix.frame, rows=matrix.rows) as (up, down):
         values, directions = _lanczos(matrix.frame, up, down, dimensions, tolerance)
         of_terms = snapshot(_product(directions, len(values), up)).frame
     singular = np.sqrt(values)

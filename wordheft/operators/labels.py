@@ -81,8 +81,8 @@ def spread_labels(
     seeds = balanced_join(labels.frame, slots, ["topic"]).select("doc_id", "bundle", *one_hot)
     reached = seeds.limit(0)
     with (
-        Links(to_words, ["doc_id"], ["term"], matrix.rows) as up,
-        Links(to_docs, ["term"], ["doc_id"], matrix.rows) as down,
+        Links(to_words, ["doc_id"], ["term"]) as up,
+        Links(to_docs, ["term"], ["doc_id"]) as down,
     ):
         for _ in range(steps):
             of_words = up.multiply(stack(seeds, reached), columns, ["bundle"])
