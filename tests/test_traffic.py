@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.traffic import measured_traffic
 from wordheft import settings
 from wordheft.models.classifier import CentroidClassifier
+from wordheft.operators.links import document_term_links
 from wordheft.sources.scratch import snapshot
 
 DOCS, WORDS_PER_DOC, TOPICS = 640, 10, 32
@@ -50,3 +51,12 @@ def test_held_out_predictions_shuffle_one_sum_per_document_and_topic(spark, docs
     with measured_traffic(spark) as shuffled:
         assert len(model.predict_held_out(docs, labels).collect()) == DOCS
     assert 0 < shuffled.rows < 3 * DOCS * TOPICS
+
+
+def test_products_within_groups_shuffle_no_edges(spark, docs, entries):
+    halves = entries.frame.withColumn("half", F.col("doc_id") % 2)
+    with document_term_links(halves, ["half"]) as (up, down):
+        product = down.multiply(up.multiply(docs.selectExpr("doc_id", "1 AS v"), ["v"]), ["v"])
+        with measured_traffic(spark) as shuffled:
+            assert len(product.collect()) == DOCS
+    assert 0 < shuffled.rows < 4 * DOCS
