@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.traffic import measured_traffic
 from wordheft import settings
 from wordheft.models.classifier import CentroidClassifier
+from wordheft.models.latent import fit_latent_space
 from wordheft.operators.links import document_term_links
 from wordheft.sources.scratch import snapshot
 
@@ -60,3 +61,9 @@ def test_products_within_groups_shuffle_no_edges(spark, docs, entries):
         with measured_traffic(spark) as shuffled:
             assert len(product.collect()) == DOCS
     assert 0 < shuffled.rows < 4 * DOCS
+
+
+def test_latent_passes_shuffle_one_row_per_document(spark, docs):
+    with measured_traffic(spark) as shuffled:
+        assert len(fit_latent_space(docs, 16, tolerance=9).singular_values) == 16
+    assert 0 < shuffled.size_bytes < 2_000_000

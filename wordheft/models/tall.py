@@ -16,13 +16,15 @@ def gram(matrix: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             rows = batch["row"].flatten().to_numpy().reshape(-1, width)
             total += rows.T @ rows
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+        upper = np.ravel_multi_index(np.triu_indices(width), total.shape)
+        yield pa.record_batch({"cell": upper, "value": total.ravel()[upper]})
 
     partials = matrix.select("row").mapInArrow(partial, "cell bigint, value double")
     cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     products = np.zeros(width * width)
     products[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return products.reshape(width, width)
+    upper = products.reshape(width, width)
+    return upper + np.triu(upper, 1).T
 
 
 def times(matrix: DataFrame, factor: np.ndarray) -> DataFrame:
