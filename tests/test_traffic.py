@@ -10,6 +10,7 @@ from wordheft import settings
 from wordheft.models.classifier import CentroidClassifier
 from wordheft.models.latent import fit_latent_space
 from wordheft.operators.links import document_term_links
+from wordheft.operators.separation import topic_separation
 from wordheft.sources.scratch import snapshot
 
 DOCS, WORDS_PER_DOC, TOPICS = 640, 10, 32
@@ -67,3 +68,11 @@ def test_latent_passes_shuffle_one_row_per_document(spark, docs):
     with measured_traffic(spark) as shuffled:
         assert len(fit_latent_space(docs, 16, tolerance=9).singular_values) == 16
     assert 0 < shuffled.size_bytes < 2_000_000
+
+
+def test_separation_shuffles_one_sum_per_document_and_topic(spark, entries):
+    topic = f"string(doc_id % {TOPICS}) topic"
+    scores = entries.frame.selectExpr("'a' weighting", topic, "doc_id", "term word", "weight score")
+    with measured_traffic(spark) as shuffled:
+        assert len(topic_separation(scores).collect()) == TOPICS
+    assert 0 < shuffled.rows < 3 * DOCS * TOPICS

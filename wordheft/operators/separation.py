@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordheft.functions.rounding import COSINE_DECIMALS, in_last_places
 from wordheft.operators.joins import balanced_join
+from wordheft.operators.links import EdgeBlocks
 from wordheft.sources.scratch import snapshot
 
 _GROUP = ["weighting", "topic"]
@@ -22,12 +23,15 @@ def topic_separation(scores: DataFrame) -> DataFrame:
     weight = (score / F.sqrt(F.sum(score * score).over(own))).alias("weight")
     vectors = snapshot(scores.where(score != 0).select(*_GROUP, "doc_id", "word", weight)).frame
     sizes = vectors.groupBy(*_GROUP).agg(F.count_distinct("doc_id").alias("members"))
-    sums = vectors.groupBy(*_GROUP, "word").agg(F.sum("weight").alias("total"))
 
     is_own = F.col("topic") == F.col("other")
-    met = balanced_join(vectors, sums.withColumnRenamed("topic", "other"), ["weighting", "word"])
     of_others = F.col("total") - F.when(is_own, F.col("weight")).otherwise(0)
-    dots = met.groupBy(*_GROUP, "doc_id", "other").agg(F.sum(of_others * met.weight).alias("dot"))
+    dot = F.sum(of_others * F.col("weight")).alias("dot")
+    with EdgeBlocks(vectors, ["doc_id"], _GROUP) as blocks:
+        sums = blocks.frame.groupBy(*_GROUP, "word").agg(F.sum("weight").alias("total"))
+        sums = sums.withColumnRenamed("topic", "other")
+        met = blocks.join(sums, ["weighting", "word"], is_unique=False)
+        dots = snapshot(met.groupBy(*_GROUP, "doc_id", "other").agg(dot)).frame
     dots = balanced_join(dots, sizes.withColumnRenamed("topic", "other"), ["weighting", "other"])
     closeness = F.col("dot") / F.greatest(F.col("members") - is_own.cast("int"), F.lit(1))
     # A word's weights all have one sign, so a topic that shares no word is at the least, 0.
