@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.traffic import measured_traffic
 from wordheft import settings
 from wordheft.models.classifier import CentroidClassifier
+from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.latent import fit_latent_space
 from wordheft.operators.links import document_term_links
 from wordheft.operators.separation import topic_separation
@@ -76,3 +77,10 @@ def test_separation_shuffles_one_sum_per_document_and_topic(spark, entries):
     with measured_traffic(spark) as shuffled:
         assert len(topic_separation(scores).collect()) == TOPICS
     assert 0 < shuffled.rows < 3 * DOCS * TOPICS
+
+
+def test_cluster_iterations_shuffle_a_few_rows_per_document(spark, docs, entries):
+    members = docs.selectExpr("doc_id", "1 AS twins")
+    with measured_traffic(spark) as shuffled:
+        SphericalKMeans(2, free_steps=2, tolerance=None).fit(entries, members)
+    assert 0 < shuffled.rows < 3 * ENTRIES
