@@ -12,6 +12,7 @@ from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.latent import fit_latent_space
 from wordheft.operators.links import document_term_links
 from wordheft.operators.separation import topic_separation
+from wordheft.operators.spelling import spelling_variants
 from wordheft.sources.scratch import snapshot
 
 DOCS, WORDS_PER_DOC, TOPICS = 640, 10, 32
@@ -84,3 +85,15 @@ def test_cluster_iterations_shuffle_a_few_rows_per_document(spark, docs, entries
     with measured_traffic(spark) as shuffled:
         SphericalKMeans(2, free_steps=2, tolerance=None).fit(entries, members)
     assert 0 < shuffled.rows < 3 * ENTRIES
+
+
+def test_patterns_that_fit_no_common_word_are_not_shuffled(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=20)) for _ in range(1030)]
+    common, rare = words[:30], words[30:]
+    texts = [" ".join(common)] * 10 + [" ".join(rare + [f"{word}s" for word in common])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    with measured_traffic(spark) as shuffled:
+        found = {row.word: row.usual_word for row in spelling_variants(docs).collect()}
+    assert found == {f"{word}s": word for word in common}
+    assert 0 < shuffled.rows < 30 * len(rare)

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordheft.operators.counting import distinct_words, doc_frequencies
-from wordheft.operators.joins import balanced_join, join_by_size
+from wordheft.operators.joins import balanced_join, fits_broadcast, join_by_size
 from wordheft.operators.ordering import with_running_totals
-from wordheft.sources.scratch import parquet_snapshot, snapshot
+from wordheft.settings import broadcast_bytes
+from wordheft.sources.scratch import Snapshot, parquet_snapshot, snapshot
 from wordheft.workers import ship_package
 
 # A polynomial hash modulo this Mersenne prime is wide enough for any number of patterns.
 _MODULUS, _BASE, _HASH_BYTES = 2**127 - 1, 0x5851F42D4C957F2D14057B7EF767814F, 16
 # Numbers that no character has.
 _ANY_CHARACTER, _EITHER_ORDER = 0x110001, 0x110002
+# So full a mask lets about three in a hundred unknown patterns pass.
+_PATTERNS_PER_MASK, _MASK_ROW_BYTES = 8, 24
 
 
 def spelling_variants(docs: DataFrame, factor: int = 10, min_length: int = 4) -> DataFrame:
@@ -36,9 +39,10 @@ def spelling_variants(docs: DataFrame, factor: int = 10, min_length: int = 4) ->
     words = parquet_snapshot(ranked.select("word", "doc_freq", "place")).frame
     common = words.where(F.col("doc_freq") >= factor)
 
-    best = _patterns(common).groupBy("pattern").agg(F.min("place").alias("usual_place"))
+    best = snapshot(_patterns(common).groupBy("pattern").agg(F.min("place").alias("usual_place")))
     spelled = _patterns(words.where(F.length("word") >= min_length))
-    choices = balanced_join(spelled, best, ["pattern"]).groupBy("place")
+    # A pattern fits no more words than there are characters, so none is hot.
+    choices = join_by_size(_sieved(spelled, best), best, ["pattern"]).groupBy("place")
     chosen = join_by_size(words, choices.agg(F.min("usual_place").alias("usual_place")), ["place"])
     usual = common.toDF("usual_word", "usual_freq", "usual_place")
     paired = balanced_join(chosen, usual, ["usual_place"]).where("place != usual_place")
@@ -71,6 +75,22 @@ def edit_patterns(word: str) -> Iterator[int]:
             yield before + (low * _EITHER_ORDER + high * _BASE) * power + whole - sums[at + 2]
 
 
+def _sieved(rows: DataFrame, known: Snapshot) -> DataFrame:
+    """The rows whose ``pattern`` is known, and a few others, found without shuffling them.
+
+    Each known pattern sets three bits in one mask of a table that always fits a broadcast.
+    """
+    if fits_broadcast(known):
+        return rows
+    room = broadcast_bytes(rows.sparkSession) // _MASK_ROW_BYTES
+    slots = max(min(known.rows // _PATTERNS_PER_MASK, room), 1)
+    slot = F.pmod(F.xxhash64("pattern"), F.lit(slots))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(pattern, {n}) & 63)" for n in range(3)))
+    masks = known.frame.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("mask"))
+    marked = rows.withColumn("slot", slot).join(F.broadcast(masks), "slot")
+    return marked.where(F.col("mask").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def _patterns(words: DataFrame) -> DataFrame:
     return words.select("place", F.explode_outer(_hashed_patterns(F.col("word"))).alias("pattern"))
 
