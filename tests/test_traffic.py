@@ -10,6 +10,7 @@ from wordheft import settings
 from wordheft.models.classifier import CentroidClassifier
 from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.latent import fit_latent_space
+from wordheft.operators.centrality import word_rank
 from wordheft.operators.links import document_term_links
 from wordheft.operators.separation import topic_separation
 from wordheft.operators.spelling import spelling_variants
@@ -97,3 +98,11 @@ def test_patterns_that_fit_no_common_word_are_not_shuffled(spark):
         found = {row.word: row.usual_word for row in spelling_variants(docs).collect()}
     assert found == {f"{word}s": word for word in common}
     assert 0 < shuffled.rows < 30 * len(rare)
+
+
+def test_word_rank_shuffles_a_few_rows_per_word_and_step(spark, docs):
+    corpora = docs.withColumn("corpus", F.col("doc_id") % 8)
+    with measured_traffic(spark) as shuffled:
+        ranked = word_rank(corpora, ["corpus"], steps=10).collect()
+    assert sum(row.centrality for row in ranked) == pytest.approx(8)
+    assert 0 < shuffled.rows < 5 * ENTRIES
