@@ -106,3 +106,10 @@ def test_word_rank_shuffles_a_few_rows_per_word_and_step(spark, docs):
         ranked = word_rank(corpora, ["corpus"], steps=10).collect()
     assert sum(row.centrality for row in ranked) == pytest.approx(8)
     assert 0 < shuffled.rows < 5 * ENTRIES
+
+
+def test_closest_topics_shuffle_one_sum_per_document_and_topic(spark, docs, labels):
+    model = CentroidClassifier.train(docs, labels)
+    with measured_traffic(spark) as shuffled:
+        assert len(model.closest_topics(docs).collect()) == DOCS
+    assert 0 < shuffled.rows < 3 * DOCS * TOPICS
