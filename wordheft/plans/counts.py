@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordheft.functions.profiles import CLEANED
 from wordheft.operators import counting, scoring
-from wordheft.operators.counting import LINE_DOC
+from wordheft.operators.counting import LINE_DOC, LINE_STRETCH
 from wordheft.plans import sql
 from wordheft.sources.scratch import snapshot
 from wordheft.sources.tables import read_table, read_texts
@@ -36,8 +36,9 @@ DOC_SIZES_SQL = f"""
 
 def with_doc_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of documents that come as lines, each row with its document's size."""
-    lines = counting.unique_lines(read_table(spark, data_dir, "corpus_lines"))
-    counts = snapshot(counting.count_words_by(lines, LINE_DOC)).frame
+    lines, tasks = counting.in_stretches(read_table(spark, data_dir, "corpus_lines"))
+    partial = counting.count_words_by(counting.unique_lines(lines, LINE_STRETCH), LINE_STRETCH)
+    counts = snapshot(counting.add_up_stretches(partial, tasks)).frame
     return counting.with_doc_size(counts, LINE_DOC)
 
 
