@@ -21,3 +21,10 @@ def test_sized_counts_take_more_tasks_for_more_text(spark, cramped, long_dir):
     with measured_traffic(spark) as traffic:
         assert_same_rows(counts.with_doc_size(spark, long_dir), expected)
     assert traffic.most_tasks >= 20
+
+
+def test_frequencies_take_more_tasks_for_more_text(spark, cramped, long_dir):
+    expected = run_sql(counts.DOC_FREQUENCIES_SQL, long_dir)
+    with measured_traffic(spark) as traffic:
+        assert_same_rows(counts.doc_frequencies(spark, long_dir), expected)
+    assert traffic.most_tasks >= 20

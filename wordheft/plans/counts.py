@@ -60,9 +60,11 @@ def doc_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only distinct pairs of document and word count, so repeated lines need no removing.
     """
-    lines = read_texts(spark, data_dir, "corpus_lines", *LINE_DOC)
+    lines = read_table(spark, data_dir, "corpus_lines")
     sizes = counting.count_documents(lines.select(*LINE_DOC).distinct(), ["corpus"])
-    return scoring.rarities(counting.count_words_by(lines, LINE_DOC), sizes, by=["corpus"])
+    dealt, tasks = counting.in_stretches(lines)
+    counts = counting.add_up_stretches(counting.count_words_by(dealt, LINE_STRETCH), tasks)
+    return scoring.rarities(counts, sizes, by=["corpus"])
 
 
 DOC_FREQUENCIES_SQL = f"""
