@@ -10,6 +10,7 @@ from wordheft import settings
 from wordheft.models.classifier import CentroidClassifier
 from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.latent import fit_latent_space
+from wordheft.models.topics import TopicModel
 from wordheft.operators.centrality import word_rank
 from wordheft.operators.links import document_term_links
 from wordheft.operators.separation import topic_separation
@@ -81,6 +82,12 @@ def test_separation_shuffles_one_sum_per_document_and_topic(spark, entries):
     assert 0 < shuffled.rows < 3 * DOCS * TOPICS
 
 
+def test_topic_iterations_leave_the_counts_in_place(spark, docs):
+    with measured_traffic(spark) as shuffled, pytest.raises(RuntimeError, match="did not settle"):
+        TopicModel(2, tolerance=0, max_steps=3).fit(docs)
+    assert 0 < shuffled.rows < 9 * ENTRIES
+
+
 def test_cluster_iterations_shuffle_a_few_rows_per_document(spark, docs, entries):
     members = docs.selectExpr("doc_id", "1 AS twins")
     with measured_traffic(spark) as shuffled:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.themes import word_lists
 from wordheft.operators.counting import count_words
-from wordheft.operators.joins import balanced_join, join_by_size
+from wordheft.operators.joins import join_by_size
+from wordheft.operators.links import EdgeBlocks
 from wordheft.operators.scoring import weigh
 from wordheft.operators.vectors import term_vocabulary, unit_vectors
 from wordheft.sources.scratch import LoopState, Snapshot, snapshot
@@ -59,16 +60,18 @@ class TopicModel:
         rarity = F.least(F.col("icf"), F.lit(1.0)) + _LEAST_RARITY
         damped = F.col("word_count") * rarity * F.col("doc_freq") / (F.col("doc_freq") + 2)
         scores = weigh(count_words(docs), vocabulary).withColumn("word_count", damped)
-        counts = snapshot(scores.select("doc_id", "term", "word_count", "doc_freq", "score")).frame
+        counts = snapshot(scores.select("doc_id", "term", "word_count", "doc_freq", "score"))
 
         loop = LoopState()
-        tally, before = self._tally(self._initial_split(counts), loop), math.inf
-        for _ in range(self.max_steps):
-            tally = self._tally(self._split(counts, tally), loop)
-            likelihood = tally.totals["likelihood"] or 0.0
-            if abs(likelihood - before) < self.tolerance:
-                return self._describe(docs, vocabulary, tally, words)
-            before = likelihood
+        tally, before = self._tally(self._initial_split(counts.frame), loop), math.inf
+        entries = counts.frame.select("doc_id", "term", "word_count")
+        with EdgeBlocks(entries, ["doc_id"], rows=counts.rows) as blocks:
+            for _ in range(self.max_steps):
+                tally = self._tally(self._split(blocks, tally), loop)
+                likelihood = tally.totals["likelihood"] or 0.0
+                if abs(likelihood - before) < self.tolerance:
+                    return self._describe(docs, vocabulary, tally, words)
+                before = likelihood
         raise RuntimeError(f"the topics did not settle within {self.max_steps} iterations")
 
     def _initial_split(self, counts: DataFrame) -> DataFrame:
@@ -80,10 +83,10 @@ class TopicModel:
         odds = F.array([own * _INITIAL_FOCUS + (1 - _INITIAL_FOCUS) / self.k for own in focus])
         return join_by_size(counts, clusters, ["doc_id"], "left").withColumn("odds", odds)
 
-    def _split(self, counts: DataFrame, tally: Snapshot) -> DataFrame:
+    def _split(self, counts: EdgeBlocks, tally: Snapshot) -> DataFrame:
         """Add to every count the ``odds`` that each topic has produced it."""
-        known = join_by_size(counts, _of_docs(tally), ["doc_id"])
-        known = balanced_join(known, _of_terms(tally), ["term"], load="holders")
+        known = counts.join(_of_docs(tally).frame, ["doc_id"])
+        known = counts.join(_of_terms(tally).frame, ["term"], edges=known)
         sized = known.withColumn("topic_sizes", F.lit(self._topic_sizes(tally)))
         return sized.withColumn("odds", self._odds)
 
@@ -93,7 +96,6 @@ class TopicModel:
         groups = shares.groupingSets([["doc_id"], ["term"]], "doc_id", "term")
         count = F.col("word_count")
         tally = groups.agg(
-            F.count("*").alias("holders"),
             self._expected_tokens.alias("tokens"),
             F.sum(count).alias("words"),
             # The odds add up to a word's probability times a constant of its document.
@@ -166,4 +168,4 @@ def _of_docs(tally: Snapshot) -> Snapshot:
 
 def _of_terms(tally: Snapshot) -> Snapshot:
     tokens = F.col("tokens").alias("term_tokens")
-    return tally.where("term IS NOT NULL").select("term", "holders", tokens)
+    return tally.where("term IS NOT NULL").select("term", tokens)
