@@ -12,6 +12,7 @@ from wordheft.models.kmeans import SphericalKMeans
 from wordheft.models.latent import fit_latent_space
 from wordheft.models.topics import TopicModel
 from wordheft.operators.centrality import word_rank
+from wordheft.operators.labels import spread_labels
 from wordheft.operators.links import document_term_links
 from wordheft.operators.separation import topic_separation
 from wordheft.operators.spelling import spelling_variants
@@ -120,3 +121,10 @@ def test_closest_topics_shuffle_one_sum_per_document_and_topic(spark, docs, labe
     with measured_traffic(spark) as shuffled:
         assert len(model.closest_topics(docs).collect()) == DOCS
     assert 0 < shuffled.rows < 3 * DOCS * TOPICS
+
+
+def test_spreading_shuffles_a_few_rows_per_document_and_step(spark, docs, labels):
+    with measured_traffic(spark) as shuffled:
+        strengths = spread_labels(docs, labels.where(f"doc_id < {TOPICS}"), steps=2)
+    assert strengths.count() == (DOCS - TOPICS) * TOPICS
+    assert 0 < shuffled.rows < 6 * ENTRIES

@@ -12,7 +12,7 @@ from wordheft.operators.counting import (
     doc_frequencies,
 )
 from wordheft.operators.joins import balanced_join, join_by_size, stack
-from wordheft.operators.links import Links
+from wordheft.operators.links import EdgeBlocks, Links
 from wordheft.operators.ordering import top_k, with_running_totals
 from wordheft.operators.scoring import weigh
 from wordheft.operators.vectors import term_vocabulary
@@ -81,8 +81,8 @@ def spread_labels(
     seeds = balanced_join(labels.frame, slots, ["topic"]).select("doc_id", "bundle", *one_hot)
     reached = seeds.limit(0)
     with (
-        Links(to_words, ["doc_id"], ["term"]) as up,
-        Links(to_docs, ["term"], ["doc_id"]) as down,
+        Links(EdgeBlocks(to_words, ["doc_id"], rows=matrix.rows), ["doc_id"], ["term"]) as up,
+        Links(EdgeBlocks(to_docs, ["doc_id"]), ["term"], ["doc_id"]) as down,
     ):
         for _ in range(steps):
             of_words = up.multiply(stack(seeds, reached), columns, ["bundle"])
