@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wordheft.functions.profiles import CLEANED, PLAIN
 from wordheft.functions.rounding import falling
 from wordheft.operators import counting, keywords
-from wordheft.operators.counting import LINE_DOC
+from wordheft.operators.counting import LINE_DOC, LINE_STRETCH
 from wordheft.operators.ordering import top_k
 from wordheft.operators.passages import find_passages
+from wordheft.operators.piles import PILE, Piles, piled_lines
 from wordheft.operators.scoring import rarities, score_documents, weigh
 from wordheft.plans import sql
 from wordheft.sources.scratch import snapshot
@@ -142,5 +143,10 @@ def segment_documents(
     spark: SparkSession, data_dir: str, block_words: int = 40, window: int = 3
 ) -> DataFrame:
     """Cut documents that come as lines into named passages, where their word weights shift."""
-    lines = counting.unique_lines(read_table(spark, data_dir, "corpus_lines"))
-    return find_passages(lines, LINE_DOC, block_words, window)
+    return find_passages(_unique_lines(spark, data_dir), LINE_DOC, block_words, window)
+
+
+def _unique_lines(spark: SparkSession, data_dir: str) -> Piles:
+    """Repeated deliveries of a line meet in its pile, so dropping them needs no further shuffle."""
+    piles = piled_lines(read_table(spark, data_dir, "corpus_lines"))
+    return Piles(counting.unique_lines(piles.frame, [PILE, *LINE_STRETCH]), piles.count)
