@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.awkward_tables import START, corpus_of, write_tables
+from tests.brute_force import unit_matrix
 from tests.traffic import measured_traffic
-from wordheft import settings
-from wordheft.plans import keywords
+from wordheft import SimilarityIndex, settings
+from wordheft.plans import keywords, similarity
 from wordheft.sources.scratch import snapshot
 
 DOCS, WORDS_PER_DOC, WORDS_PER_LINE = 120, 400, 100
@@ -49,3 +51,23 @@ def run_within(rows: float, spark, job, data_dir: str, **options):
 def test_passages_are_found_without_shuffling_words(spark, wordy_dir):
     found = run_within(ENTRIES / 2, spark, keywords.segment_documents, wordy_dir, window=1)
     assert sum(row.line_count for row in found.collect()) == ENTRIES // WORDS_PER_LINE + 6
+
+
+def test_rough_neighbours_of_many_documents_need_no_search_of_all_pairs(
+    spark, tmp_path, monkeypatch
+):
+    chance = random.Random(0)
+    texts = [
+        " ".join([f"group{n // 4}-{i}" for i in chance.sample(range(4), 3)] + [f"common{n % 7}"])
+        for n in range(2100)
+    ]
+    data_dir = write_tables(tmp_path, corpus_docs=corpus_of(texts))
+    monkeypatch.delattr(SimilarityIndex, "_compared")
+    with settings.preferring(spark, {settings.ROWS_PER_TASK: "4000"}):
+        found = similarity.approx_nearest_documents(spark, data_dir).collect()
+    _, matrix = unit_matrix(data_dir)
+    cosines = matrix @ matrix.T - np.eye(len(texts))
+    own, _, others, given = map(np.array, zip(*found))
+    np.testing.assert_allclose(given, cosines[own, others], rtol=1e-9)
+    assert len(set(zip(own, others))) == len(found)
+    assert (given >= 0.3).sum() >= 0.9 * (cosines >= 0.3).sum()
