@@ -9,6 +9,7 @@ from tests.awkward_tables import START, corpus_of, write_tables
 from tests.brute_force import unit_matrix
 from tests.traffic import measured_traffic
 from wordheft import SimilarityIndex, settings
+from wordheft.operators import tiles
 from wordheft.plans import keywords, similarity
 from wordheft.sources.scratch import snapshot
 
@@ -71,3 +72,13 @@ def test_rough_neighbours_of_many_documents_need_no_search_of_all_pairs(
     np.testing.assert_allclose(given, cosines[own, others], rtol=1e-9)
     assert len(set(zip(own, others))) == len(found)
     assert (given >= 0.3).sum() >= 0.9 * (cosines >= 0.3).sum()
+
+
+def test_blocks_of_different_corpora_are_not_compared(spark):
+    entries = spark.range(80_000).selectExpr(
+        "id AS doc_id", "int(id % 50) AS scope", "id % 50 AS term", "1D AS weight", "1D AS rest"
+    )
+    with settings.preferring(spark, {settings.ROWS_PER_TASK: "20000"}):
+        blocks = tiles.pack_blocks(entries, 80_000, 0.1)
+    assert blocks.count() >= 4
+    assert tiles.tiles_of(blocks, None).count() < 2 * blocks.count()
