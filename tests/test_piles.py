@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.awkward_tables import START, corpus_of, write_tables
@@ -10,6 +11,7 @@ from tests.brute_force import unit_matrix
 from tests.traffic import measured_traffic
 from wordheft import SimilarityIndex, settings
 from wordheft.operators import tiles
+from wordheft.operators.products import centre_products
 from wordheft.plans import keywords, similarity
 from wordheft.sources.scratch import snapshot
 
@@ -82,3 +84,24 @@ def test_blocks_of_different_corpora_are_not_compared(spark):
         blocks = tiles.pack_blocks(entries, 80_000, 0.1)
     assert blocks.count() >= 4
     assert tiles.tiles_of(blocks, None).count() < 2 * blocks.count()
+
+
+def test_products_with_centres_are_exact_and_shuffle_no_rows_of_terms(spark):
+    chance = np.random.default_rng(0)
+    matrix = chance.random((DOCS, 4000)) * (chance.random((DOCS, 4000)) < np.linspace(0, 0.4, 4000))
+    doc_ids, terms = np.nonzero(matrix)
+    table = pa.table({"doc_id": doc_ids, "term": terms, "weight": matrix[doc_ids, terms]})
+    entries, ids = snapshot(spark.createDataFrame(table)), np.arange(DOCS)
+    docs = spark.range(DOCS).selectExpr(
+        "id AS doc_id", "id < 20 AS theme", "int(id % 3) AS cluster_no", "1 + id % 2 AS twins"
+    )
+    with (
+        settings.preferring(spark, {settings.ROWS_PER_TASK: "5000"}),
+        measured_traffic(spark) as shuffled,
+        centre_products(entries, docs, ["theme"]) as products,
+    ):
+        found = products.with_dots(products.docs, 3).select("doc_id", "dot_0", "dot_1", "dot_2")
+        dots = np.array(sorted(found.collect()))[:, 1:]
+    together = np.equal.outer(ids < 20, ids < 20) * (1 + ids % 2)
+    np.testing.assert_allclose(dots, (matrix @ matrix.T * together) @ np.eye(3)[ids % 3], rtol=1e-9)
+    assert 0 < shuffled.rows < entries.rows / 10

@@ -1,10 +1,11 @@
-"""Spherical k-means on sparse vectors, with the centres kept in a table.
+"""Spherical k-means on sparse vectors, with the centres spread over the cluster.
 
 Centres are as wide as the vocabulary, so they are never collected or broadcast. One iteration
 sums the members' vectors per word and sends the sums back to the documents.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from wordheft.functions.rounding import COSINE_DECIMALS, in_last_places
 from wordheft.operators.joins import balanced_join, join_by_size
-from wordheft.operators.links import Links, document_term_links
 from wordheft.operators.ordering import top_k
-from wordheft.sources.scratch import LoopState, Snapshot
+from wordheft.operators.piles import held
+from wordheft.operators.products import BLOCK, CentreProducts, centre_products
+from wordheft.sources.scratch import LoopState, Snapshot, parquet_snapshot
 
 
 @dataclass(frozen=True)
@@ -41,20 +43,19 @@ class SphericalKMeans:
         cluster, with the number of equal documents each stands for as ``twins``. Each of its
         groups of ``by`` is clustered alone, and uses all clusters if it can.
         """
-        entries = vectors.frame
-        if by:
-            entries = join_by_size(entries, docs.select(*by, "doc_id"), ["doc_id"])
         members = self._deal(docs.select(*by, "doc_id", "twins"), by)
-        with document_term_links(entries, by, vectors.rows) as (up, down):
-            iteration = _Iteration(self.k, by, up, down)
+        columns = members.columns
+        with centre_products(vectors, members, by) as products, ExitStack() as cache:
+            iteration, members = _Iteration(self.k, by, products, cache), products.docs
             for step in range(self.free_steps):
                 members = iteration.move(iteration.measure(members, step), iteration.best_without)
             if self.tolerance is None:
-                return members
+                return members.select(*columns)
             for step in range(self.free_steps, self.max_steps):
                 measured = iteration.measure(members, step)
                 if iteration.restless_share(measured) <= self.tolerance:
-                    return measured.select(*members.columns, iteration.own_cosine.alias("cosine"))
+                    settled = measured.select(*columns, iteration.own_cosine.alias("cosine"))
+                    return parquet_snapshot(settled).frame
                 members = iteration.move(measured, iteration.best)
         raise RuntimeError(f"k-means did not settle within {self.max_steps} iterations")
 
@@ -70,31 +71,27 @@ class SphericalKMeans:
 class _Iteration:
     """The steps of one iteration, with their expressions built only once."""
 
-    def __init__(self, k: int, by: Sequence[str], up: Links, down: Links):
-        self._clusters, self._by, self._up, self._down = range(k), by, up, down
+    def __init__(self, k: int, by: Sequence[str], products: CentreProducts, cache: ExitStack):
+        self._clusters, self._by, self._products, self._cache = range(k), by, products, cache
         self._state = LoopState()
 
     def measure(self, members: DataFrame, step: int) -> DataFrame:
         """Add the ``dot`` product with each centre, and all ``squared_norms`` and ``keepers``."""
-        centres = self._up.send(members.drop(*self._by), **self._contributions)
-        dots = self._down.send(centres, **self._products)
-        placed = dots.join(members, "doc_id")
+        placed = self._products.with_dots(members, len(self._clusters))
+        self._cache.close()
+        self._cache.enter_context(held(placed))
         placed = placed.withColumn("lot", F.xxhash64("doc_id", F.lit(str(step))))
+        totals = placed.groupBy(*self._by).agg(*(v.alias(name) for name, v in self._totals.items()))
         if self._by:
-            placed = self._state.advance(placed).frame
-            totals = (total.alias(name) for name, total in self._totals.items())
-            return balanced_join(placed, placed.groupBy(*self._by).agg(*totals), self._by)
-        measured = self._state.advance(placed, **self._totals)
-        kinds = {"squared_norms": "array<double>", "keepers": "array<bigint>"}
-        return measured.frame.withColumns(
-            {name: F.lit(measured.totals[name]).cast(kind) for name, kind in kinds.items()}
-        )
+            return balanced_join(placed, totals, self._by)
+        return placed.crossJoin(F.broadcast(totals))
 
     def move(self, measured: DataFrame, choice: Column) -> DataFrame:
         """Reassign all documents but each cluster's keeper, drawn by lot, so none runs empty."""
         kept = F.when(F.expr("lot = keepers[cluster_no]"), F.col("cluster_no"))
         cluster_no = kept.otherwise(choice).alias("cluster_no")
-        return measured.select(*self._by, "doc_id", "twins", cluster_no)
+        moved = measured.select(*self._by, "doc_id", "twins", cluster_no, BLOCK)
+        return self._state.advance(moved).frame
 
     def restless_share(self, measured: DataFrame) -> float:
         """The share of documents that are closer to another centre than to their own."""
@@ -116,14 +113,6 @@ class _Iteration:
         """The cosine between the document and its cluster's centre."""
         return F.array(*(self._cosine(no, F.lit(0)) for no in self._clusters))[F.col("cluster_no")]
 
-    @cached_property
-    def _contributions(self) -> dict[str, Column]:
-        return {f"dot_{no}": F.col("weight") * self._twins_in(no) for no in self._clusters}
-
-    @cached_property
-    def _products(self) -> dict[str, Column]:
-        return {name: F.col(name) * F.col("weight") for name in self._contributions}
-
     @cached_property
     def _totals(self) -> dict[str, Column]:
         # A centre's dot products with its members add up to its squared length.
