@@ -12,7 +12,7 @@ from tests.traffic import measured_traffic
 from wordheft import SimilarityIndex, settings
 from wordheft.operators import tiles
 from wordheft.operators.products import centre_products
-from wordheft.plans import keywords, similarity
+from wordheft.plans import keywords, similarity, topics
 from wordheft.sources.scratch import snapshot
 
 DOCS, WORDS_PER_DOC, WORDS_PER_LINE = 120, 400, 100
@@ -105,3 +105,8 @@ def test_products_with_centres_are_exact_and_shuffle_no_rows_of_terms(spark):
     together = np.equal.outer(ids < 20, ids < 20) * (1 + ids % 2)
     np.testing.assert_allclose(dots, (matrix @ matrix.T * together) @ np.eye(3)[ids % 3], rtol=1e-9)
     assert 0 < shuffled.rows < entries.rows / 10
+
+
+def test_clustering_shuffles_fewer_rows_than_there_are_entries(spark, wordy_dir):
+    found = run_within(ENTRIES / 2, spark, topics.cluster_documents, wordy_dir, k=2)
+    assert sorted(row.doc_id for row in found.collect()) == list(range(DOCS))

@@ -1,5 +1,6 @@
 """Themes of a corpus: flat clusters, and a tree of ever narrower ones."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 from wordheft.models.kmeans import SphericalKMeans
 from wordheft.operators.joins import balanced_join, join_by_size, stack
 from wordheft.operators.keywords import top_words
+from wordheft.operators.piles import PILE
 from wordheft.operators.vectors import group_twins, term_vectors, term_vocabulary, without_twins
+from wordheft.settings import rows_per_task, shuffle_partitions
 from wordheft.sources.scratch import Snapshot, snapshot
 
 ROOT_THEME = "0"
 
+# Fewer entries than these are not worth a task.
+_LEAST_ENTRIES = 50_000
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -37,11 +43,13 @@ class _DistinctVectors:
 
     def __init__(self, docs: DataFrame):
         self.vocabulary = term_vocabulary(docs)
-        vectors = snapshot(term_vectors(docs, self.vocabulary).drop("doc_freq"))
+        vectors = snapshot(term_vectors(docs, self.vocabulary).drop("doc_freq", PILE))
         members = group_twins(vectors.frame)
         self._members = members.frame.select("doc_id", "vector_id")
         self.entries = replace(vectors, frame=without_twins(vectors.frame, members))
         self.docs = members.frame.where("doc_id = vector_id").select("doc_id", "twins")
+        needed = math.ceil(vectors.rows / max(rows_per_task(docs.sparkSession), _LEAST_ENTRIES))
+        self._tasks = max(needed, shuffle_partitions(docs.sparkSession))
 
     def for_all_twins(self, placed: DataFrame) -> DataFrame:
         """Give every document the row of the vector that stands for it."""
@@ -50,16 +58,17 @@ class _DistinctVectors:
         return spread.drop("vector_id", "twins")
 
     def centres(self, placed: Snapshot, group: str) -> DataFrame:
-        """The summed ``weight`` of each group and ``term``."""
+        """The summed ``weight`` of each group and ``term``, dealt by term for all later steps."""
         members = placed.select("doc_id", "twins", group)
         entries = join_by_size(self.entries.frame, members, ["doc_id"])
         total = F.sum(F.col("weight") * F.col("twins"))
-        return entries.groupBy(group, "term").agg(total.alias("weight"))
+        sums = entries.groupBy(group, "term").agg(total.alias("weight"))
+        return sums.repartition(self._tasks, "term")
 
     def with_words(self, terms: DataFrame) -> DataFrame:
         """Replace ``term`` with its ``word`` and add the word's ``icf``."""
-        words = self.vocabulary.select("term", "word", "icf")
-        return balanced_join(terms, words, ["term"]).drop("term")
+        words = self.vocabulary.frame.select("term", "word", "icf").repartition(self._tasks, "term")
+        return terms.join(words.hint("shuffle_hash"), "term").drop("term")
 
 
 def cluster_documents(docs: DataFrame, k: int, words: int = 10) -> Clustering:
