@@ -8,11 +8,12 @@ import pytest
 
 from tests.awkward_tables import START, corpus_of, write_tables
 from tests.brute_force import unit_matrix
+from tests.sql_check import assert_same_rows, run_sql
 from tests.traffic import measured_traffic
 from wordheft import SimilarityIndex, settings
 from wordheft.operators import tiles
 from wordheft.operators.products import centre_products
-from wordheft.plans import keywords, similarity, topics
+from wordheft.plans import exports, keywords, similarity, topics
 from wordheft.sources.scratch import snapshot
 
 DOCS, WORDS_PER_DOC, WORDS_PER_LINE = 120, 400, 100
@@ -110,3 +111,8 @@ def test_products_with_centres_are_exact_and_shuffle_no_rows_of_terms(spark):
 def test_clustering_shuffles_fewer_rows_than_there_are_entries(spark, wordy_dir):
     found = run_within(ENTRIES / 2, spark, topics.cluster_documents, wordy_dir, k=2)
     assert sorted(row.doc_id for row in found.collect()) == list(range(DOCS))
+
+
+def test_published_scores_are_not_shuffled(spark, wordy_dir):
+    found = run_within(ENTRIES / 2, spark, exports.write_scores, wordy_dir)
+    assert_same_rows(found, run_sql(exports.WRITE_SCORES_SQL, wordy_dir))
