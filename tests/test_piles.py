@@ -12,9 +12,12 @@ from tests.sql_check import assert_same_rows, run_sql
 from tests.traffic import measured_traffic
 from wordheft import SimilarityIndex, settings
 from wordheft.operators import tiles
+from wordheft.operators.background import Background
 from wordheft.operators.products import centre_products
 from wordheft.plans import exports, keywords, similarity, topics
+from wordheft.sources.folders import watch_folders
 from wordheft.sources.scratch import snapshot
+from wordheft.streaming.scores import FileScoreStream
 
 DOCS, WORDS_PER_DOC, WORDS_PER_LINE = 120, 400, 100
 ENTRIES = DOCS * WORDS_PER_DOC
@@ -116,3 +119,20 @@ def test_clustering_shuffles_fewer_rows_than_there_are_entries(spark, wordy_dir)
 def test_published_scores_are_not_shuffled(spark, wordy_dir):
     found = run_within(ENTRIES / 2, spark, exports.write_scores, wordy_dir)
     assert_same_rows(found, run_sql(exports.WRITE_SCORES_SQL, wordy_dir))
+
+
+def test_a_batch_of_files_takes_few_tasks_and_no_broadcast_of_the_background(
+    spark, tmp_path, capsys
+):
+    files = 40 + 4 * spark.sparkContext.defaultParallelism
+    (folder := tmp_path / "root" / "all").mkdir(parents=True)
+    for n in range(files):
+        (folder / f"doc{n}").write_text("the word")
+    vocabulary = spark.createDataFrame([("the", 5)], "word string, doc_freq long")
+    job = FileScoreStream(spark, str(tmp_path / "out"), Background.from_vocabulary(vocabulary, 9))
+    with measured_traffic(spark) as work:
+        assert job.catch_up(watch_folders(spark, str(folder.parent))).count() == 2 * files
+    assert work.most_tasks < files
+    batch = spark.createDataFrame([(f"file:{folder}/doc0", 8)], "path string, size long")
+    job.changed_rows(batch)["scores"].explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -9,6 +9,7 @@ from wordheft.operators.background import Background
 from wordheft.operators.counting import count_words, count_words_in_pieces
 from wordheft.operators.joins import balanced_join
 from wordheft.operators.search import search_terms
+from wordheft.settings import preferring
 from wordheft.sources.folders import CorpusFiles
 from wordheft.sources.scratch import snapshot
 from wordheft.sources.tables import spread
@@ -33,10 +34,23 @@ class ScoreStream(RevisingJob):
 class FileScoreStream(ScoreStream):
     """Appends the scores of every file that ``watch_folders`` reports, once, whatever its size."""
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        # A file source lists with the settings of this session, not with the stream's copy of it.
+        cores = self.spark.sparkContext.defaultParallelism
+        listing = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            "spark.sql.sources.ignoreDataLocality": "true",
+        }
+        with preferring(self.spark, listing):
+            return super().catch_up(stream)
+
     def changed_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
         doc = ("corpus", "doc_id")
-        counts = count_words_in_pieces(CorpusFiles(batch).pieces(), doc)
-        return {"scores": self._background.weigh(counts).select(*doc, "word", "score")}
+        # Spark plans a task for every few files, though only their names are read.
+        listing = batch.coalesce(self.spark.sparkContext.defaultParallelism)
+        counts = count_words_in_pieces(CorpusFiles(listing).pieces(), doc)
+        scores = self._background.weigh(counts, is_repeated=True)
+        return {"scores": scores.select(*doc, "word", "score")}
 
 
 class AlertStream(RevisingJob):
