@@ -136,3 +136,8 @@ def test_a_batch_of_files_takes_few_tasks_and_no_broadcast_of_the_background(
     batch = spark.createDataFrame([(f"file:{folder}/doc0", 8)], "path string, size long")
     job.changed_rows(batch)["scores"].explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_similar_pairs_shuffle_the_entries_only_into_their_blocks(spark, wordy_dir):
+    found = run_within(1.5 * ENTRIES, spark, similarity.similar_document_pairs, wordy_dir)
+    assert_same_rows(found, run_sql(similarity.SIMILAR_DOCUMENT_PAIRS_SQL, wordy_dir))
