@@ -141,3 +141,16 @@ def test_a_batch_of_files_takes_few_tasks_and_no_broadcast_of_the_background(
 def test_similar_pairs_shuffle_the_entries_only_into_their_blocks(spark, wordy_dir):
     found = run_within(1.5 * ENTRIES, spark, similarity.similar_document_pairs, wordy_dir)
     assert_same_rows(found, run_sql(similarity.SIMILAR_DOCUMENT_PAIRS_SQL, wordy_dir))
+
+
+def test_groups_store_the_entries_once(spark, wordy_dir, monkeypatch):
+    stored = []
+
+    def noting(table):
+        stored.append(snapshot(table))
+        return stored[-1]
+
+    monkeypatch.setattr("wordheft.operators.similarity.snapshot", noting)
+    found = run_within(1.5 * ENTRIES, spark, similarity.similarity_groups, wordy_dir)
+    assert_same_rows(found, run_sql(similarity.SIMILARITY_GROUPS_SQL, wordy_dir))
+    assert sum(table.rows for table in stored) < 1.5 * ENTRIES
