@@ -11,12 +11,14 @@ from tests.brute_force import unit_matrix
 from tests.sql_check import assert_same_rows, run_sql
 from tests.traffic import measured_traffic
 from wordheft import SimilarityIndex, settings
+from wordheft.models.classifier import CentroidClassifier
 from wordheft.operators import tiles
 from wordheft.operators.background import Background
 from wordheft.operators.products import centre_products
 from wordheft.plans import exports, keywords, similarity, topics
 from wordheft.sources.folders import watch_folders
 from wordheft.sources.scratch import snapshot
+from wordheft.sources.tables import read_table
 from wordheft.streaming.scores import FileScoreStream
 
 DOCS, WORDS_PER_DOC, WORDS_PER_LINE = 120, 400, 100
@@ -154,3 +156,13 @@ def test_groups_store_the_entries_once(spark, wordy_dir, monkeypatch):
     found = run_within(1.5 * ENTRIES, spark, similarity.similarity_groups, wordy_dir)
     assert_same_rows(found, run_sql(similarity.SIMILARITY_GROUPS_SQL, wordy_dir))
     assert sum(table.rows for table in stored) < 1.5 * ENTRIES
+
+
+def test_closest_topics_are_found_without_shuffling_words(spark, wordy_dir):
+    def classify(spark, data_dir: str):
+        docs = read_table(spark, data_dir, "corpus_docs").select("doc_id", "text")
+        labels = docs.where("doc_id IN (0, 2)").selectExpr("doc_id", "string(doc_id) AS topic")
+        return CentroidClassifier.train(docs, labels).closest_topics(docs)
+
+    found = sorted(run_within(ENTRIES / 2, spark, classify, wordy_dir).collect())
+    assert [row.topic for row in found[:4]] == ["0", "0", "2", "2"]

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordheft.functions.rounding import COSINE_DECIMALS, falling
-from wordheft.operators.counting import count_documents, count_words
+from wordheft.operators.counting import count_documents
 from wordheft.operators.joins import balanced_join, join_by_size
-from wordheft.operators.links import EdgeBlocks
 from wordheft.operators.ordering import first_row
-from wordheft.operators.scoring import build_vocabulary, weigh
-from wordheft.operators.vectors import unit_vectors
+from wordheft.operators.piles import PILE, Piles
+from wordheft.operators.scoring import build_vocabulary
+from wordheft.operators.vectors import piled_vectors
 from wordheft.sources.filesystem import literal_glob
 from wordheft.sources.scratch import Snapshot, snapshot
 from wordheft.sources.tables import write_table
@@ -36,7 +36,7 @@ class CentroidClassifier:
         """Learn rarities from all documents and centres from those that ``labels`` names."""
         vocabulary = snapshot(build_vocabulary(docs))
         labelled = join_by_size(docs.select("doc_id", "text"), labels, ["doc_id"])
-        vectors = unit_vectors(weigh(count_words(labelled), vocabulary))
+        vectors = piled_vectors(Piles.of_documents(labelled), vocabulary)
         centres = snapshot(vectors.groupBy("topic", "word").agg(F.sum("weight").alias("centre")))
         norms = centres.frame.groupBy("topic").agg(
             F.sum(F.col("centre") * F.col("centre")).alias("squared_norm")
@@ -73,18 +73,17 @@ class CentroidClassifier:
         return judged.select("doc_id", "given_topic", predicted)
 
     def _closest(self, docs: DataFrame) -> DataFrame:
-        counts = count_words(docs.select("doc_id", "given_topic", "text"))
-        vectors = unit_vectors(weigh(counts, self.vocabulary, is_foreign=True))
+        piles = Piles.of_documents(docs.select("doc_id", "given_topic", "text"))
+        vectors = piled_vectors(piles, self.vocabulary)
         is_own = F.col("topic").eqNullSafe(F.col("given_topic"))
         of_others = F.col("centre") - F.when(is_own, F.col("weight")).otherwise(0.0)
-        entries = snapshot(vectors.select("doc_id", "given_topic", "word", "weight"))
-        with EdgeBlocks(entries.frame, ["doc_id"], rows=entries.rows) as blocks:
-            dots = snapshot(
-                blocks.join(self.centres.frame, ["word"], is_unique=False)
-                .groupBy("doc_id", "topic", is_own.alias("is_own"))
-                .agg(F.sum(F.col("weight") * of_others).alias("dot"))
-                .where(F.col("dot") > 0)
-            ).frame
+        dots = snapshot(
+            piles.join(vectors, piles.look_up(self.centres.frame), ["word"], is_unique=False)
+            .groupBy(PILE, "doc_id", "topic", is_own.alias("is_own"))
+            .agg(F.sum(F.col("weight") * of_others).alias("dot"))
+            .where(F.col("dot") > 0)
+            .drop(PILE)
+        ).frame
         own_part = F.when(F.col("is_own"), 2 * F.col("dot") + 1).otherwise(0.0)
         cosine = F.col("dot") / F.sqrt(F.col("squared_norm") - own_part)
         cosines = balanced_join(dots, self.topics, ["topic"]).withColumn("cosine", cosine)
