@@ -166,3 +166,8 @@ def test_closest_topics_are_found_without_shuffling_words(spark, wordy_dir):
 
     found = sorted(run_within(ENTRIES / 2, spark, classify, wordy_dir).collect())
     assert [row.topic for row in found[:4]] == ["0", "0", "2", "2"]
+
+
+def test_keywords_are_chosen_without_shuffling_words(spark, wordy_dir):
+    found = run_within(ENTRIES / 4, spark, keywords.top_keywords, wordy_dir)
+    assert_same_rows(found, run_sql(keywords.TOP_KEYWORDS_SQL, wordy_dir))
