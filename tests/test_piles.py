@@ -171,3 +171,8 @@ def test_closest_topics_are_found_without_shuffling_words(spark, wordy_dir):
 def test_keywords_are_chosen_without_shuffling_words(spark, wordy_dir):
     found = run_within(ENTRIES / 4, spark, keywords.top_keywords, wordy_dir)
     assert_same_rows(found, run_sql(keywords.TOP_KEYWORDS_SQL, wordy_dir))
+
+
+def test_key_lines_are_chosen_without_shuffling_words(spark, wordy_dir):
+    found = run_within(ENTRIES / 4, spark, keywords.key_lines, wordy_dir)
+    assert_same_rows(found, run_sql(keywords.KEY_LINES_SQL, wordy_dir))

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordheft.functions.profiles import PLAIN, Profile
 from wordheft.functions.rounding import falling
 from wordheft.functions.words import neighbouring_words
-from wordheft.operators.counting import count_documents, count_words, with_doc_size
-from wordheft.operators.joins import balanced_join
+from wordheft.operators.counting import count_documents, count_words
+from wordheft.operators.joins import balanced_join, stack
 from wordheft.operators.ordering import first_row, top_k
-from wordheft.operators.scoring import build_vocabulary, rarities, weigh
+from wordheft.operators.piles import PILE, Piles, held, piled_lines
+from wordheft.operators.scoring import build_vocabulary, weigh
+from wordheft.operators.tokens import tokenize
 from wordheft.sources.scratch import snapshot
 
 
@@ -44,30 +46,71 @@ def score_phrases(docs: DataFrame, min_docs: int = 2, profile: Profile = PLAIN)
     return scores.withColumnsRenamed({"word": "phrase", "word_count": "phrase_count"})
 
 
-def key_lines(lines: DataFrame, doc: Sequence[str], by: Sequence[str], k: int) -> DataFrame:
+def key_lines(lines: DataFrame | Piles, doc: Sequence[str], by: Sequence[str], k: int) -> DataFrame:
     """Each document's ``k`` lines of highest mean word score, as ``weight``.
 
-    A refrain counts toward the scores every time, but is tokenized and offered only once, at
-    its first ``byte_offset``.
+    A refrain counts toward the scores every time, but is offered only once, at its first
+    ``byte_offset``. Lines are weighed in their piles. Word counts are shuffled only for documents
+    that are split over several.
     """
-    line = [*doc, "byte_offset"]
-    texts = snapshot(
-        lines.groupBy(*doc, "text").agg(
-            F.min("byte_offset").alias("byte_offset"), F.count("*").alias("repeats")
-        )
-    ).frame
-    in_lines = count_words(texts)
-    occurrences = F.sum(F.col("word_count") * F.col("repeats")).alias("word_count")
-    counts = snapshot(in_lines.groupBy(*doc, "word").agg(occurrences)).frame
-    vocabulary = rarities(counts, count_documents(texts.select(*doc).distinct(), by), by=by)
-    scores = weigh(with_doc_size(counts, doc), vocabulary, by=by)
-    scores = scores.select(*doc, "word", "score", F.col("word_count").alias("uses"))
-
-    mean_score = F.sum(F.col("score") * F.col("word_count")) / F.sum("word_count")
-    scored = balanced_join(in_lines, scores, [*doc, "word"], load="uses")
-    weights = scored.groupBy(*line).agg(mean_score.alias("weight"))
-    best = top_k(weights, doc, [falling("weight"), "byte_offset"], k)
-    return texts.join(best, line).drop("repeats")
+    piles = piled_lines(lines, doc)
+    texts = piles.frame.groupBy(PILE, *doc, "text").agg(
+        F.min("byte_offset").alias("byte_offset"), F.count("*").alias("repeats")
+    )
+    with held(texts):
+        parts = snapshot(_document_parts(texts, doc)).frame
+        texts = piles.join(texts, piles.dealt(parts.drop("is_first")), doc)
+        scored = _scored_tokens(piles, texts, count_documents(parts.where("is_first"), by), by)
+        weights = scored.groupBy(PILE, "doc_no", "byte_offset").agg(F.avg("score").alias("weight"))
+        order = [falling("weight"), "byte_offset"]
+        best = top_k(weights, ["doc_no", PILE], order, k)
+        chosen = piles.join(texts, piles.dealt(best), ["doc_no", "byte_offset"])
+        columns = [*doc, "byte_offset", "text", "weight", "rank_no"]
+        chosen = snapshot(chosen.select(*columns, "is_split")).frame
+    # One of a document's best lines is also among the best of the pile where it first occurs.
+    offered = first_row(chosen.where("is_split"), [*doc, "text"], ["byte_offset"])
+    return stack(chosen.where("NOT is_split"), top_k(offered, doc, order, k)).select(*columns)
+
+
+def _document_parts(texts: DataFrame, doc: Sequence[str]) -> DataFrame:
+    """A row per document and pile that holds some of it, with a ``doc_no`` and its ``doc_size``."""
+    words = F.sum(F.size(PLAIN.words(F.col("text"))) * F.col("repeats"))
+    parts = texts.groupBy(PILE, *doc).agg(words.alias("words"))
+    parts = snapshot(parts.withColumn("part", F.monotonically_increasing_id())).frame
+    whole = Window.partitionBy(*doc)
+    return parts.select(
+        PILE,
+        *doc,
+        F.min("part").over(whole).alias("doc_no"),
+        F.sum("words").over(whole).alias("doc_size"),
+        (F.count("*").over(whole) > 1).alias("is_split"),
+        (F.min("part").over(whole) == F.col("part")).alias("is_first"),
+    )
+
+
+def _scored_tokens(
+    piles: Piles, texts: DataFrame, sizes: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Every word of every line, with its ``score`` in the whole document."""
+    tokens = tokenize(texts)
+    whole = Window.partitionBy("doc_no", "word")
+    split = tokens.where("is_split").groupBy(PILE, *by, "doc_no", "word")
+    split = split.agg(F.sum("repeats").alias("uses")).repartition(piles.count, "doc_no", "word")
+    counts_here = (F.min(PILE).over(whole) == F.col(PILE)).cast("long")
+    totals = {"doc_freq": counts_here, "uses": F.sum("uses").over(whole)}
+    split = snapshot(split.withColumns(totals)).frame
+
+    holders = tokens.where("NOT is_split").groupBy(PILE, *by, "word")
+    holders = holders.agg(F.count_distinct("doc_no").alias("doc_freq"))
+    others = split.groupBy(PILE, *by, "word").agg(F.sum("doc_freq").alias("doc_freq"))
+    rarities = piles.rarities(stack(holders, others), sizes, by=by).drop("doc_freq", "num_docs")
+
+    known = piles.join(tokens, rarities, [*by, "word"])
+    uses = piles.dealt(split.select(PILE, "doc_no", "word", "uses"))
+    known = piles.join(known, uses, ["doc_no", "word"], "left")
+    in_pile = F.sum("repeats").over(Window.partitionBy("doc_no", "word", PILE))
+    counted = known.withColumn("word_count", F.coalesce("uses", in_pile))
+    return counted.withColumn("score", PLAIN.tf() * F.col("icf"))
 
 
 def keyword_pairs(keywords: DataFrame, num_docs: int, min_docs: int) -> DataFrame:

@@ -76,8 +76,7 @@ PHRASE_SCORES_SQL = f"""
 
 def key_lines(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Summarize each document by the distinct lines whose words weigh most on average."""
-    lines = counting.unique_lines(read_table(spark, data_dir, "corpus_lines"))
-    best = keywords.key_lines(lines, LINE_DOC, ["corpus"], k)
+    best = keywords.key_lines(_unique_lines(spark, data_dir), LINE_DOC, ["corpus"], k)
     return best.select(*LINE_DOC, "rank_no", "byte_offset", "text", "weight")
 
 
